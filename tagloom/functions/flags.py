@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.functions.literals import array_of
 from tagloom.schema import quoted
 
 
@@ -25,7 +26,7 @@ def to_digits(flags: Column) -> Column:
 
 def label_at(labels: Sequence[str], place: Column) -> Column:
     """The name of the label at a place, counted from 0."""
-    return F.lit(list(labels)).cast("array<string>")[place]
+    return array_of(labels)[place]
 
 
 def set_places(flags: Column) -> Column:

@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.functions.literals import array_of
+
 NO_BIN = 0
 
 
@@ -36,11 +38,11 @@ class LengthBins:
         longest = self.edges[-1] + shift
         by_length = [sum(n >= edge + shift for edge in self.edges) for n in range(longest + 1)]
         # One lookup, so that a costly length expression is evaluated once.
-        return F.lit(by_length)[F.least(length, F.lit(longest))]
+        return array_of(by_length, "int")[F.least(length, F.lit(longest))]
 
     def name(self, number: Column) -> Column:
         """The name of a numbered bin, null for ``NO_BIN``."""
-        return F.get(F.lit(self.names), number - 1)
+        return F.get(array_of(self.names), number - 1)
 
 
 DEFAULT_BINS = LengthBins()

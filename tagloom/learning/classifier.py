@@ -13,6 +13,7 @@ from tagloom.learning.training_set import training_set
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.labelled import with_flag_list
 from tagloom.schema import label_columns
+from tagloom.session import concurrently
 
 
 class MultiLabelSvm(Estimator):
@@ -58,6 +59,8 @@ class TextModel(Model):
         return self.linear.labels
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.featurizer.lexicon is not None:
+            concurrently(dataset.sparkSession, [self.featurizer.lexicon.preload, self.linear.preload])
         return self.linear.transform(self.featurizer.transform(dataset)).drop("vector")
 
 

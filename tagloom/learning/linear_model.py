@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom import schema
 from tagloom.functions.hashing import DEFAULT_WIDTH
+from tagloom.functions.literals import array_of
 from tagloom.kernels.vectors import margins
 from tagloom.operators.features import vector_cells
 from tagloom.operators.row_keys import ROW_KEY, attach_by_row
@@ -44,7 +45,7 @@ class LinearModel(Model):
         self.intercepts = [float(intercept) for intercept in intercepts]
         self.label_numbers = list(label_numbers or range(len(labels)))
         self.coefficients = coefficients.where(
-            F.col("category").isin(self.labels) & (F.col("weight") != 0)
+            F.array_contains(array_of(labels), F.col("category")) & (F.col("weight") != 0)
         )
         self._broadcast_limit = broadcast_limit
 
@@ -72,8 +73,7 @@ class LinearModel(Model):
 
     def placed_weights(self) -> DataFrame:
         """The weights with each label's ``place`` in the model's lists in place of its name."""
-        names = F.lit(self.labels).cast("array<string>")
-        place = (F.array_position(names, F.col("category")) - 1).cast("int")
+        place = (F.array_position(array_of(self.labels), F.col("category")) - 1).cast("int")
         return self.coefficients.select(place.alias("place"), "bucket_no", "weight")
 
     def weights_and_intercepts(self) -> DataFrame:
@@ -93,6 +93,10 @@ class LinearModel(Model):
         intercepts = np.add(self.intercepts, other.intercepts)
         return LinearModel(self.labels, intercepts, weights, label_numbers=self.label_numbers)
 
+    def preload(self) -> None:
+        """Broadcast the weights now instead of at their first use."""
+        _ = self._lookup
+
     def release(self) -> None:
         """Free the broadcast weights. Results of earlier ``transform`` calls become unusable."""
         lookup = vars(self).pop("_lookup", None)
@@ -111,8 +115,8 @@ class LinearModel(Model):
     @cached_property
     def _lookup(self) -> Broadcast | None:
         """The weights as a broadcast matrix of labels by used buckets, if that is small enough."""
-        n_buckets = self.coefficients.select("bucket_no").distinct().count()
-        if len(self.labels) * n_buckets > self._broadcast_limit:
+        n_weights, last_bucket = self.coefficients.agg(F.count("*"), F.max("bucket_no")).first()
+        if n_weights and len(self.labels) * min(n_weights, last_bucket + 1) > self._broadcast_limit:
             return None
         places, buckets, values = (c.to_numpy() for c in self.placed_weights().toArrow().columns)
         known, columns = np.unique(buckets, return_inverse=True)
@@ -132,7 +136,7 @@ class LinearModel(Model):
             )
 
         totals = F.transform(
-            F.lit(self.intercepts),
+            array_of(self.intercepts, "double"),
             lambda intercept, place: intercept + F.zeroifnull(F.col("_sums")[place]),
         )
         return attach_by_row(vectors, products).withColumn("margins", totals).drop("_sums")

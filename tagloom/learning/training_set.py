@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tagloom.functions import flags
 from tagloom.kernels import gradients
 from tagloom.kernels.blocks import Block, Problems
-from tagloom.kernels.gradients import GradientSum
+from tagloom.kernels.gradients import GradientSum, settle_worker
 from tagloom.operators.features import vector_cells
+from tagloom.session import concurrently
 from tagloom.sources import scratch
 
 MIN_CELLS_PER_TASK = 300_000
@@ -34,15 +35,12 @@ class TrainingSet:
     def __init__(self, examples: DataFrame, labels: Sequence[str], partitions: int | None):
         self.spark = examples.sparkSession
         self.labels = list(labels)
-        self._folds = examples.groupBy("fold").agg(
-            F.count("*").alias("n_rows"),
-            F.sum(F.size("vector.buckets")).alias("n_cells"),
-            flags.sums("actual", len(labels)).alias("counts"),
-        ).collect()
-        self.n_rows = sum(fold.n_rows for fold in self._folds)
         self.has_base_margins = "base_margins" in examples.columns
+        summaries = _fold_sizes(examples, len(labels)).collect, _shared_buckets(examples).toArrow
+        self._folds, shared = concurrently(self.spark, summaries)
+        self.n_rows = sum(fold.n_rows for fold in self._folds)
         self.partitions = partitions or self._partitions_for(sum(f.n_cells for f in self._folds))
-        self._describe_columns(examples)
+        self._describe_columns(shared.sort_by("bucket_no"))
         self._shared = self.spark.sparkContext.broadcast(self.buckets)
         self._blocks = _packed(examples.repartition(self.partitions), self._shared)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -79,6 +77,7 @@ class TrainingSet:
         weights = self.spark.sparkContext.broadcast(np.ascontiguousarray(points.T))
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             total = GradientSum(*shape)
             for block in Block.read_all(batches):
                 loss, gradient = block.loss_and_gradient(weights.value, problems)
@@ -110,24 +109,29 @@ class TrainingSet:
         worthwhile = min(cores, n_cells // MIN_CELLS_PER_TASK)
         return max(2, worthwhile, math.ceil(n_cells / MAX_CELLS_PER_TASK))
 
-    def _describe_columns(self, examples: DataFrame) -> None:
-        value = F.col("value")
-        shared = (
-            vector_cells(examples)
-            .groupBy("bucket_no")
-            .agg(F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
-            .where(F.col("n") > 1)
-            .toArrow()
-            .sort_by("bucket_no")
-        )
+    def _describe_columns(self, shared: pa.Table) -> None:
         n_rows = max(self.n_rows, 1)
         sums, squares = shared["sum"].to_numpy(), shared["squares"].to_numpy()
         self.buckets = shared["bucket_no"].to_numpy()
         self.means = np.append(0, sums / n_rows).astype(np.float32)
-        self.spreads = np.append(n_rows, np.maximum(squares - sums**2 / n_rows, 0)).astype(np.float32)
+        self.spreads = np.append(n_rows, squares - sums**2 / n_rows).clip(0).astype(np.float32)
         self.private_share = max(1 - squares.sum() / n_rows, 0)
 
 
+def _fold_sizes(examples: DataFrame, n_labels: int) -> DataFrame:
+    return examples.groupBy("fold").agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.size("vector.buckets")).alias("n_cells"),
+        flags.sums("actual", n_labels).alias("counts"),
+    )
+
+
+def _shared_buckets(examples: DataFrame) -> DataFrame:
+    value = F.col("value")
+    sums = F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
+    return vector_cells(examples).groupBy("bucket_no").agg(F.count("*").alias("n"), *sums).where("n > 1")
+
+
 def _packed(examples: DataFrame, shared: Broadcast) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,10 +4,11 @@ None of them builds the joined pairs. Each side is counted on its own and the co
 multiplied, so a heavily repeated id costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags, packed
+from tagloom.functions.literals import array_of
 from tagloom.operators.prepare import (
     clean_messages,
     count_copies,
@@ -29,7 +30,7 @@ def _spellings(categories: DataFrame, n_labels: int) -> DataFrame:
     return valid_rows(categories, n_labels).select("id", names)
 
 
-def _item_names():
+def _item_names() -> Column:
     return F.posexplode(F.split("names", packed.SEPARATOR)).alias("label_no", "found")
 
 
@@ -71,7 +72,7 @@ def name_mismatches(
         .where(F.col("found") != F.col("expected"))
         .groupBy("label_no", "found", "expected")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"))
-        .withColumn("moved", F.col("found").isin(expected))
+        .withColumn("moved", F.array_contains(array_of(expected), F.col("found")))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags
+from tagloom.functions.literals import array_of
 from tagloom.schema import MESSAGE_COLUMNS, label_columns, quoted
 
 
@@ -27,7 +28,7 @@ def widen(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def for_every_label(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Complete counts that have a few rows per ``category`` with a zero row for absent labels."""
-    names = F.explode(F.lit(list(labels)).cast("array<string>")).alias("category")
+    names = F.explode(array_of(labels)).alias("category")
     every_label = counts.sparkSession.range(1, numPartitions=1).select(names)
     return every_label.join(F.broadcast(counts), "category", "left").fillna(0)
 

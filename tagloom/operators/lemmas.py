@@ -50,12 +50,15 @@ class Lexicon:
         """
         noun, irregular = F.col("lemma"), F.col("irregular")
         nouns = self.nouns.where(noun != "").select(noun)
-        spellings = [noun] + [
-            F.when(noun.endswith(singular), F.regexp_replace(noun, rf"{singular}\z", plural))
+        plurals = [
+            F.expr(
+                f"CASE WHEN endswith(lemma, '{singular}') "
+                f"THEN left(lemma, length(lemma) - {len(singular)}) || '{plural}' END"
+            )
             for plural, singular in ENDINGS
         ]
         regular = (
-            nouns.select(noun, F.posexplode(F.array(*spellings)).alias("rank", "form"))
+            nouns.select(noun, F.posexplode(F.array(noun, *plurals)).alias("rank", "form"))
             .where(F.col("form").isNotNull())
             .withColumns({"irregular": F.lit(False), "known": F.lit(True)})
         )
@@ -94,6 +97,10 @@ class Lexicon:
 
         return rows.withColumn(output, lemmas(words))
 
+    def preload(self) -> None:
+        """Broadcast the lookup table now instead of at its first use."""
+        _ = self._lookup
+
     @cached_property
     def _lookup(self) -> Broadcast | None:
         changes = self.changes().select("form", "lemma").limit(self._broadcast_limit + 1).toArrow()

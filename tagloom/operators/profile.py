@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import flags
 from tagloom.functions.lengths import DEFAULT_BINS, NO_BIN, LengthBins
+from tagloom.functions.literals import array_of
 from tagloom.functions.ratios import percentage
 from tagloom.functions.text import word_count
 from tagloom.operators.labelled import with_flag_list
@@ -132,7 +133,7 @@ def label_length_share(
 
     ``position`` is the chart order: by label name, and the longest messages first.
     """
-    alphabet_place = F.array_position(F.lit(sorted(labels)), F.col("category"))
+    alphabet_place = F.array_position(array_of(sorted(labels)), F.col("category"))
     position = alphabet_place * len(bins.names) - F.col("bin_no") + 1
     return (
         _count_per_label(_for_every_bin(counts, len(labels), bins), labels)

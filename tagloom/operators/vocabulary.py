@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import flags
 from tagloom.functions.hashing import bucket_of, term_hash
+from tagloom.functions.literals import array_of
 from tagloom.functions.text import ascii_words
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.labelled import for_every_label, with_flag_list
@@ -85,7 +86,7 @@ def hash_collisions(
     texts: DataFrame, featurizer: TextFeaturizer, widths: Sequence[int] = COLLISION_WIDTHS
 ) -> DataFrame:
     """For each feature width, how the corpus's distinct terms crowd into buckets."""
-    each_width = F.explode(F.lit(list(widths))).alias("width")
+    each_width = F.explode(array_of(widths, "int")).alias("width")
     load = F.col("load")
     crowding = (
         term_occurrences(texts, featurizer)
@@ -110,7 +111,7 @@ def telling_lemmas(table: DataFrame, featurizer: TextFeaturizer, k: int = 10) ->
     """Per label, the ``k`` lemmas whose share of its rows most exceeds their share of the rest."""
     labels = label_columns(table)
     totals = table_counts(table).first()
-    with_label = F.lit(totals.counts).cast("array<bigint>")[F.col("label_no")]
+    with_label = array_of(totals.counts, "bigint")[F.col("label_no")]
     without_label = totals.n_rows - with_label
     n_set, n_unset = F.col("n_set"), F.col("n_unset")
     # The score times its denominator: whole numbers, so that equal fractions really tie.

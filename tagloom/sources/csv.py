@@ -35,22 +35,32 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV files with a numeric ``id`` first and text after it.
 
-    Missing-value markers become null. A wrong header, a wrong number of fields or an id that is
-    no integer fails the read. Files are not split between tasks while ``multi_line`` is on, so
-    turn it off for huge files whose fields hold no line breaks.
+    Missing-value markers and absent trailing fields become null. A wrong header, a field too many
+    or an id that is no integer fails the read. Files are not split between tasks while
+    ``multi_line`` is on, so turn it off for huge files whose fields hold no line breaks.
     """
     key, *texts = columns
     raw = (
-        spark.read.schema(", ".join(f"{name} STRING" for name in columns))
-        .options(**_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
+        spark.read.schema(", ".join(f"{name} STRING" for name in [*columns, "_misfit"]))
+        .options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+        .option("columnNameOfCorruptRecord", "_misfit")
+        # Left unset, this makes the parser swallow NUL characters next to quotes.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(path)
     )
-    written = null_if_missing(F.col(key))
-    complaint = F.raise_error(F.concat(F.lit(f"{path}: {key} is not an integer: "), written))
-    return raw.select(
-        F.when(_is_bad_id(written), complaint).otherwise(_as_id(written)).alias(key),
-        *[null_if_missing(F.col(name)).alias(name) for name in texts],
+    written, misfit = null_if_missing(F.col(key)), F.col("_misfit")
+    is_short = misfit.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{len(texts)}}}+[\r\n]*+\z")
+
+    def failure(problem: str, found: Column) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{path}: {problem}: "), found))
+
+    checked_key = (
+        F.when(~is_short, failure("the record does not fit the header", misfit))
+        .when(_is_bad_id(written), failure(f"{key} is not an integer", written))
+        .otherwise(_as_id(written))
     )
+    values = [null_if_missing(F.col(name)).alias(name) for name in texts]
+    return raw.select(checked_key.alias(key), *values)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -18,9 +18,13 @@ def beside(path: str, suffix: str) -> str:
     return f"{path.rstrip('/')}_{suffix}"
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,7 +55,7 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return 0
-    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+    return len(system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tagloom import schema
 from tagloom.functions.missing import MISSING_MARKERS
-from tagloom.session import overridden
 from tagloom.sources import scratch
 from tagloom.sources.csv import read_csv, write_csv
 from tagloom.sources.tables import check_apart, read_table, write_table
@@ -39,13 +38,13 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_from_another_writer(spark, tmp_path, line_end):
-    rows = [(1, 'a, "b"\nc\\', " x ", "NA"), (2, "", "None ", "news"), ("NA", "no id", "", "")]
+    rows = [(1, 'a, "b"\nc\\', " x ", "NA"), (2, "", "None ", "news"), ("NA", "no id,\nshort")]
     with open(tmp_path / "in.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([schema.MESSAGE_COLUMNS, (), *rows])
     assert set(bag(read_csv(spark, f"{tmp_path}/in.csv", schema.MESSAGE_COLUMNS))) == {
         (1, 'a, "b"\nc\\', " x ", None),
         (2, None, "None ", "news"),
-        (None, "no id", None, None),
+        (None, "no id,\nshort", None, None),
     }
 
 
@@ -98,13 +97,12 @@ def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     assert table.read().count() == 9
 
 
-def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark, tmp_path):
-    (tmp_path / "other").mkdir()
-    with overridden(spark, {scratch.SETTING: str(tmp_path)}):
-        with scratch.temporary_folder(spark, "work") as folder:
-            assert Path(folder).parent == tmp_path
-            assert scratch.materialize(spark.range(4), folder).count() == 4
-    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+    neighbour = Path(scratch.new_folder(spark, "neighbour").removeprefix("file:"))
+    with scratch.temporary_folder(spark, "work") as folder:
+        assert scratch.materialize(spark.range(4), folder).count() == 4
+    assert folder.startswith(spark.conf.get(scratch.SETTING, spark.sparkContext.getCheckpointDir()))
+    assert neighbour.exists() and not Path(folder.removeprefix("file:")).exists()
 
 
 def test_a_cluster_needs_a_shared_scratch_folder():
