@@ -33,10 +33,6 @@ class Problems:
     c: np.ndarray
     l1: bool
 
-    def take(self, chosen) -> "Problems":
-        """The problems that an index array or slice picks."""
-        return Problems(self.label_no[chosen], self.held_out[chosen], self.c[chosen], self.l1)
-
 
 def _slabs(targets: np.ndarray, sources: np.ndarray, values: np.ndarray) -> list[tuple]:
     """A sparse matrix as padded rectangles of rows of similar length, which NumPy can multiply."""

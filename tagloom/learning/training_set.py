@@ -3,18 +3,19 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions import flags
 from tagloom.kernels import gradients
 from tagloom.kernels.blocks import Block, Problems
 from tagloom.kernels.gradients import GradientSum, settle_worker
 from tagloom.operators.features import vector_cells
+from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently
 from tagloom.sources import scratch
 
@@ -24,37 +25,51 @@ SUM_FAN_IN = 16
 MAX_COLLECTED_CELLS = 2**25
 
 
+@dataclass(frozen=True)
+class Summary:
+    """What is known about the rows that a fit learns from.
+
+    ``means`` and ``spreads`` have an entry per weight. ``private_share`` is the part of an average
+    row's squared length that lies in buckets which no other row uses.
+    """
+
+    n_rows: int
+    label_shares: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+    private_share: float
+
+
 class TrainingSet:
     """Labelled vectors, packed into cached blocks that many fits can share.
 
     The rows stay on the executors. What is gathered here is bounded by the feature width and the
-    numbers of labels and folds: which buckets several rows use, their means and spreads, and the
-    label counts. Use ``training_set`` to make one.
+    numbers of labels and folds: sums per bucket and counts per label. ``training_set`` makes one.
     """
 
     def __init__(self, examples: DataFrame, labels: Sequence[str], partitions: int | None):
         self.spark = examples.sparkSession
         self.labels = list(labels)
         self.has_base_margins = "base_margins" in examples.columns
-        summaries = _fold_sizes(examples, len(labels)).collect, _shared_buckets(examples).toArrow
-        self._folds, shared = concurrently(self.spark, summaries)
-        self.n_rows = sum(fold.n_rows for fold in self._folds)
-        self.partitions = partitions or self._partitions_for(sum(f.n_cells for f in self._folds))
-        self._describe_columns(shared.sort_by("bucket_no"))
+        per_fold, per_bucket = label_counts(examples, len(labels), "fold"), _bucket_sums(examples)
+        self._folds, self._sums = concurrently(self.spark, [per_fold.collect, per_bucket.toArrow])
+        self._summaries = {}
+        uses = np.bincount(self._sums["bucket_no"], self._sums["n_rows"])
+        self.buckets = np.flatnonzero(uses > 1).astype(np.int32)
+        self.partitions = partitions or self._partitions_for(int(uses.sum()))
         self._shared = self.spark.sparkContext.broadcast(self.buckets)
-        self._blocks = _packed(examples.repartition(self.partitions), self._shared)
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks = _packed(examples.repartition(self.partitions), self._shared).persist()
 
     @property
     def n_columns(self) -> int:
-        """The length of a weight vector: the intercept and the shared buckets."""
+        """The length of a weight vector: the intercept and the buckets that several rows use."""
         return 1 + len(self.buckets)
 
-    def label_shares(self, held_out: int) -> np.ndarray:
-        """Each label's share of the rows outside a fold."""
-        used = [fold for fold in self._folds if fold.fold != held_out]
-        counts = sum((np.array(fold.counts) for fold in used), np.zeros(len(self.labels)))
-        return counts / max(sum(fold.n_rows for fold in used), 1)
+    def summary(self, held_out: int) -> Summary:
+        """Statistics of the rows outside a fold."""
+        if held_out not in self._summaries:
+            self._summaries[held_out] = self._summarize(held_out)
+        return self._summaries[held_out]
 
     def map_blocks(
         self, visit: Callable[[Block], Iterator[pa.RecordBatch]], schema: str
@@ -87,12 +102,12 @@ class TrainingSet:
         def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield GradientSum(*shape).add_batches(batches).to_batch()
 
+        totals, n_totals = self._blocks.mapInArrow(add_blocks, gradients.SCHEMA), self.partitions
+        while n_totals > 1 and n_totals * points.size > MAX_COLLECTED_CELLS:
+            n_totals = math.ceil(n_totals / SUM_FAN_IN)
+            totals = totals.repartitionById(n_totals, F.spark_partition_id())
+            totals = totals.mapInArrow(add_totals, gradients.SCHEMA)
         try:
-            totals, n_totals = self._blocks.mapInArrow(add_blocks, gradients.SCHEMA), self.partitions
-            while n_totals > 1 and n_totals * points.size > MAX_COLLECTED_CELLS:
-                n_totals = math.ceil(n_totals / SUM_FAN_IN)
-                totals = totals.repartitionById(n_totals, F.spark_partition_id())
-                totals = totals.mapInArrow(add_totals, gradients.SCHEMA)
             total = GradientSum(*shape).add_batches(totals.toArrow().to_batches())
         finally:
             weights.destroy()
@@ -109,29 +124,35 @@ class TrainingSet:
         worthwhile = min(cores, n_cells // MIN_CELLS_PER_TASK)
         return max(2, worthwhile, math.ceil(n_cells / MAX_CELLS_PER_TASK))
 
-    def _describe_columns(self, shared: pa.Table) -> None:
-        n_rows = max(self.n_rows, 1)
-        sums, squares = shared["sum"].to_numpy(), shared["squares"].to_numpy()
-        self.buckets = shared["bucket_no"].to_numpy()
-        self.means = np.append(0, sums / n_rows).astype(np.float32)
-        self.spreads = np.append(n_rows, squares - sums**2 / n_rows).clip(0).astype(np.float32)
-        self.private_share = max(1 - squares.sum() / n_rows, 0)
-
-
-def _fold_sizes(examples: DataFrame, n_labels: int) -> DataFrame:
-    return examples.groupBy("fold").agg(
+    def _summarize(self, held_out: int) -> Summary:
+        folds = [fold for fold in self._folds if fold.fold != held_out]
+        n_rows = sum(fold.n_rows for fold in folds)
+        counts = sum((np.array(fold.counts) for fold in folds), np.zeros(len(self.labels)))
+        used = self._sums["fold"].to_numpy() != held_out
+        sums, squares = (
+            np.bincount(self._sums["bucket_no"], used * self._sums[name].to_numpy())[self.buckets]
+            for name in ("sum", "squares")
+        )
+        divisor = max(n_rows, 1)
+        return Summary(
+            n_rows,
+            label_shares=counts / divisor,
+            means=np.append(0, sums / divisor).astype(np.float32),
+            spreads=np.append(n_rows, squares - sums**2 / divisor).clip(0).astype(np.float32),
+            private_share=max(1 - float(squares.sum()) / divisor, 0),
+        )
+
+
+def _bucket_sums(examples: DataFrame) -> DataFrame:
+    value = F.col("value")
+    cells = vector_cells(examples, "fold").groupBy("bucket_no", "fold")
+    return cells.agg(
         F.count("*").alias("n_rows"),
-        F.sum(F.size("vector.buckets")).alias("n_cells"),
-        flags.sums("actual", n_labels).alias("counts"),
+        F.sum(value).alias("sum"),
+        F.sum(value * value).alias("squares"),
     )
 
 
-def _shared_buckets(examples: DataFrame) -> DataFrame:
-    value = F.col("value")
-    sums = F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
-    return vector_cells(examples).groupBy("bucket_no").agg(F.count("*").alias("n"), *sums).where("n > 1")
-
-
 def _packed(examples: DataFrame, shared: Broadcast) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,15 +172,15 @@ def training_set(
     lost with an executor are rebuilt without repeating the text steps.
     """
     present = examples.columns
-    columns = [
+    needed = examples.select(
         (F.col("id") if "id" in present else F.lit(None)).cast("bigint").alias("id"),
-        (F.col("fold") if "fold" in present else F.lit(0)).alias("fold"),
+        (F.col("fold") if "fold" in present else F.lit(0)).cast("int").alias("fold"),
         "vector",
         "actual",
         *(["base_margins"] if "base_margins" in present else []),
-    ]
+    )
     with scratch.temporary_folder(examples.sparkSession, "vectors") as folder:
-        training = TrainingSet(scratch.materialize(examples.select(columns), folder), labels, partitions)
+        training = TrainingSet(scratch.materialize(needed, folder), labels, partitions)
         try:
             yield training
         finally:
