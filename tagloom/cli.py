@@ -39,7 +39,7 @@ def _delivery_options(parser: ArgumentParser) -> None:
     parser.add_argument("--label-count", type=int, default=schema.N_LABELS, metavar="N")
     parser.add_argument("--format", choices=prepare.FORMATS, default="csv")
     parser.add_argument(
-        "--single-line", action="store_true", help="no field has a line break, so files may be split"
+        "--single-line", action="store_true", help="no field has a line break: files may be split"
     )
 
 

@@ -46,7 +46,7 @@ class Delivery:
 
 @contextmanager
 def _opened(spark: SparkSession, delivery: Delivery) -> Iterator[list[DataFrame]]:
-    """The two inputs. CSV is parsed once, up front, so bad files fail before anything is written."""
+    """The two inputs. CSV is parsed once, up front, so bad files fail before any output."""
     if delivery.format == "parquet":
         yield [
             read_table(spark, delivery.messages, schema.MESSAGES),

@@ -12,19 +12,19 @@ corpus are private. With shortfall ``r``, a row pulls on its features with the f
 """
 
 import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tagloom.kernels.vectors import entries, places_in
+from tagloom.kernels.sparse import Slabs, add_product, narrowed, to_slabs
+from tagloom.kernels.vectors import cells, places_in
 
 NO_FOLD = -1
-_SLAB_GROWTH = 1.25
-_CELLS_PER_STEP = 2**18
 
 
-@dataclass(frozen=True)
+@dataclass
 class Problems:
     """Binary problems that share a pass. Each array has one entry per problem."""
 
@@ -34,33 +34,6 @@ class Problems:
     l1: bool
 
 
-def _slabs(targets: np.ndarray, sources: np.ndarray, values: np.ndarray) -> list[tuple]:
-    """A sparse matrix as padded rectangles of rows of similar length, which NumPy can multiply."""
-    order = np.argsort(targets, kind="stable")
-    sources, values = sources[order].astype(np.int32), values[order].astype(np.float32)
-    lengths = np.bincount(targets)
-    starts = np.cumsum(lengths) - lengths
-    grades = np.ceil(np.log(lengths) / np.log(_SLAB_GROWTH))
-    slabs = []
-    for grade in np.unique(grades):
-        members = np.flatnonzero(grades == grade)
-        steps = np.arange(lengths[members].max())
-        filled = steps < lengths[members, None]
-        cells = starts[members, None] + steps * filled
-        slabs.append((members.astype(np.int32), sources[cells], values[cells] * filled))
-    return slabs
-
-
-def _product(slabs: list[tuple], dense: np.ndarray) -> np.ndarray:
-    result = np.empty((sum(len(slab[0]) for slab in slabs), dense.shape[1]), np.float32)
-    for members, sources, values in slabs:
-        stride = max(1, _CELLS_PER_STEP // (sources.shape[1] * dense.shape[1]))
-        for start in range(0, len(members), stride):
-            part = slice(start, start + stride)
-            result[members[part]] = (values[part, None] @ dense.take(sources[part], axis=0))[:, 0]
-    return result
-
-
 def _as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
@@ -73,9 +46,9 @@ class Block:
     folds: np.ndarray
     signs: np.ndarray
     base_margins: np.ndarray | None
-    columns: np.ndarray
-    by_row: list[tuple]
-    by_column: list[tuple]
+    scales: np.ndarray
+    by_row: Slabs
+    by_column: Slabs
     private: tuple[np.ndarray, np.ndarray, np.ndarray]
     private_squares: np.ndarray
     private_peaks: np.ndarray
@@ -83,30 +56,25 @@ class Block:
     @classmethod
     def build(cls, batch: pa.RecordBatch, shared: np.ndarray) -> "Block":
         """From rows of ``id``, ``fold``, ``actual``, ``vector`` and perhaps ``base_margins``."""
-        n_rows = batch.num_rows
-        rows, buckets, values = entries(batch["vector"])
-        places = places_in(shared, buckets)
-        own = np.flatnonzero(places < 0)
-        own = own[np.lexsort((-abs(values[own]), rows[own]))]
-        private = (rows[own].astype(np.int32), buckets[own], values[own].astype(np.float32))
-        squares = np.bincount(rows[own], values[own] ** 2, n_rows).astype(np.float32)
-        peaks = np.zeros(n_rows, np.float32)
-        np.maximum.at(peaks, rows[own], abs(private[2]))
-
-        rows = np.concatenate([np.arange(n_rows), rows[places >= 0]])
-        values = np.concatenate([np.ones(n_rows), values[places >= 0]])
-        places = np.concatenate([np.zeros(n_rows, np.int32), places[places >= 0] + 1])
-        columns, local_places = np.unique(places, return_inverse=True)
+        rows, buckets, counts, norms = cells(batch["vector"])
+        scales = (1 / np.maximum(norms, 1)).astype(np.float32)
+        columns = places_in(shared, buckets) + 1
+        common, own = np.flatnonzero(columns), np.flatnonzero(columns == 0)
+        own = own[np.lexsort((-abs(counts[own]), rows[own]))]
+        own_values = (counts[own] * scales[rows[own]]).astype(np.float32)
+        squares, peaks = np.zeros((2, len(batch)), np.float32)
+        np.add.at(squares, rows[own], own_values**2)
+        np.maximum.at(peaks, rows[own], abs(own_values))
         has_base = "base_margins" in batch.schema.names
         return cls(
             ids=pa.concat_arrays([batch["id"]]),
             folds=batch["fold"].to_numpy(),
-            signs=(2 * _as_matrix(batch["actual"]) - 1).astype(np.int8),
+            signs=narrowed(2 * _as_matrix(batch["actual"]) - 1),
             base_margins=_as_matrix(batch["base_margins"]).astype(np.float32) if has_base else None,
-            columns=columns,
-            by_row=_slabs(rows, places, values),
-            by_column=_slabs(local_places, rows, values),
-            private=private,
+            scales=scales[:, None],
+            by_row=to_slabs(rows[common], columns[common], counts[common]),
+            by_column=to_slabs(columns[common], rows[common], counts[common]),
+            private=(narrowed(rows[own]), buckets[own], own_values),
             private_squares=squares[:, None],
             private_peaks=peaks[:, None],
         )
@@ -116,46 +84,33 @@ class Block:
         return pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL)
 
     @classmethod
-    def read_all(cls, batches):
+    def read_all(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Block"]:
         """The blocks in batches whose column ``block`` came from ``to_bytes``."""
         for batch in batches:
             for value in batch["block"]:
                 yield cls(**pickle.loads(value.as_buffer()))
 
-    def _strain(self, weights: np.ndarray, problems: Problems):
-        """Per row and problem: the sign, the shortfall without private weights, and the force."""
-        signs = self.signs[:, problems.label_no].astype(np.float32, order="C")
-        margins = _product(self.by_row, weights)
-        if self.base_margins is not None:
-            margins += self.base_margins[:, problems.label_no]
-        shortfall = 1 - signs * margins
-        force = np.maximum(shortfall, 0) * (2 * problems.c)
-        force *= self.folds[:, None] != problems.held_out
-        if problems.l1:
-            force /= np.maximum(force * self.private_peaks, 1)
-        else:
-            force /= 1 + 2 * problems.c * self.private_squares
-        return signs, shortfall, force
-
-    def loss_and_gradient(self, weights: np.ndarray, problems: Problems):
-        """Each problem's loss, and its gradient in the weight rows ``columns``.
+    def add_loss(
+        self, weights: np.ndarray, problems: Problems, loss: np.ndarray, gradient: np.ndarray
+    ) -> None:
+        """Add the block's share to each problem's ``loss`` and ``gradient``.
 
         The loss includes the penalty on the private weights.
         """
         signs, shortfall, force = self._strain(weights, problems)
-        loss = (force * (shortfall - force / (2 * self._stiffness(problems)))).sum(0, np.float64)
-        return loss, _product(self.by_column, -signs * force)
-
-    def _stiffness(self, problems: Problems) -> np.ndarray:
-        softening = 0 if problems.l1 else self.private_squares
-        return 2 * problems.c / (1 + 2 * problems.c * softening)
-
-    def private_weights(self, weights: np.ndarray, problems: Problems):
+        loss += (force * (shortfall - force / (2 * self._stiffness(problems)))).sum(0, np.float64)
+        slopes = -signs * force
+        gradient[0] += slopes.sum(0, np.float64)
+        add_product(self.by_column, slopes * self.scales, gradient)
+
+    def private_weights(
+        self, weights: np.ndarray, problems: Problems
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each problem in turn, the private buckets with a non-zero weight, and the weights."""
         signs, shortfall, force = self._strain(weights, problems)
         rows, buckets, values = self.private
         if problems.l1:
-            # Only the row's largest private value gets a weight, and only once the force is capped.
+            # Only a row's largest private value gets a weight, and only once the force is capped.
             largest = np.flatnonzero(np.diff(rows, prepend=-1))
             rows, buckets, values = rows[largest], buckets[largest], 1 / values[largest]
             capped = (force > 0) & (2 * problems.c * shortfall * self.private_peaks > 1)
@@ -170,6 +125,23 @@ class Block:
         remaining = np.where(force > 0, force / (2 * problems.c), shortfall)
         return signs * (1 - remaining) > 0
 
+    def _stiffness(self, problems: Problems) -> np.ndarray:
+        softening = 0 if problems.l1 else self.private_squares
+        return 1 / (1 / (2 * problems.c) + softening)
+
+    def _strain(self, weights: np.ndarray, problems: Problems) -> tuple[np.ndarray, ...]:
+        """Per row and problem: the sign, the shortfall without private weights, and the force."""
+        signs = self.signs.take(problems.label_no, axis=1).astype(np.float32)
+        margins = add_product(self.by_row, weights, np.zeros_like(signs)) * self.scales + weights[0]
+        if self.base_margins is not None:
+            margins += self.base_margins.take(problems.label_no, axis=1)
+        shortfall = 1 - signs * margins
+        force = np.maximum(shortfall, 0) * self._stiffness(problems)
+        force *= self.folds[:, None] != problems.held_out
+        if problems.l1:
+            force /= np.maximum(force * self.private_peaks, 1)
+        return signs, shortfall, force
+
 
 def tally(actual: np.ndarray, predicted: np.ndarray) -> list[np.ndarray]:
     """Per label the counts tp, fp, fn and tn, then the number of rows with every label right."""

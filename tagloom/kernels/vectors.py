@@ -52,10 +52,11 @@ def _hashed_terms(lists: pa.Array, ngram_max: int) -> tuple[np.ndarray, np.ndarr
 def hashed_vectors(lists: pa.Array, ngram_max: int, width: int) -> pa.StructArray:
     """Each word list's rising ``buckets``, their non-zero signed ``counts``, and the ``norm``."""
     rows, hashes = _hashed_terms(lists, ngram_max)
-    cells, positive = np.divmod(np.sort((rows * width + abs(hashes) % width) * 2 + (hashes >= 0)), 2)
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    counts = np.add.reduceat(2 * positive - 1, starts)
-    rows, buckets = np.divmod(cells[starts[counts != 0]], width)
+    # One sort brings each cell's occurrences together. The sign rides along in the lowest bit.
+    codes = np.sort((rows * width + abs(hashes) % width) * 2 + (hashes >= 0))
+    starts = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
+    counts = np.add.reduceat(2 * (codes & 1) - 1, starts)
+    rows, buckets = np.divmod(codes[starts[counts != 0]] >> 1, width)
     counts = counts[counts != 0]
     fields = {
         "buckets": _lists(rows, buckets.astype(np.int32), len(lists)),
@@ -65,12 +66,11 @@ def hashed_vectors(lists: pa.Array, ngram_max: int, width: int) -> pa.StructArra
     return pa.StructArray.from_arrays(fields.values(), names=list(fields))
 
 
-def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, bucket and unit-length value of every non-zero cell."""
-    buckets, counts = vectors.field("buckets"), vectors.field("counts")
-    rows = pc.list_parent_indices(buckets).to_numpy()
-    values = counts.flatten().to_numpy() / vectors.field("norm").to_numpy()[rows]
-    return rows, buckets.flatten().to_numpy(), values
+def cells(vectors: pa.StructArray) -> list[np.ndarray]:
+    """The row, bucket and signed count of every non-zero cell, and then every row's norm."""
+    buckets, counts, norms = map(vectors.field, ("buckets", "counts", "norm"))
+    parts = pc.list_parent_indices(buckets), buckets.flatten(), counts.flatten(), norms
+    return [part.to_numpy() for part in parts]
 
 
 def places_in(known: np.ndarray, buckets: np.ndarray) -> np.ndarray:
@@ -85,10 +85,11 @@ def margins(
 
     A row's products are added in bucket order, so equal vectors get identical margins.
     """
-    rows, buckets, values = entries(vectors)
+    rows, buckets, counts, norms = cells(vectors)
     places = places_in(known, buckets)
     found = places >= 0
-    rows, places, values = rows[found], places[found].astype(np.intp), values[found]
+    rows, places = rows[found], places[found].astype(np.intp)
+    values = counts[found] / norms[rows]
     result = np.tile(intercepts, (len(vectors), 1))
     for label_no, label_weights in enumerate(weights):
         result[:, label_no] += np.bincount(rows, values * label_weights[places], len(vectors))

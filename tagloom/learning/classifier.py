@@ -59,8 +59,7 @@ class TextModel(Model):
         return self.linear.labels
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.featurizer.lexicon is not None:
-            concurrently(dataset.sparkSession, [self.featurizer.lexicon.preload, self.linear.preload])
+        concurrently(dataset.sparkSession, [self.featurizer.preload, self.linear.preload])
         return self.linear.transform(self.featurizer.transform(dataset)).drop("vector")
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 PENALTIES = ("l1", "l2")
+STRENGTHS = (0.1, 1.0, 10.0)
 
 
 @dataclass(frozen=True)
@@ -11,8 +12,8 @@ class SvmSettings:
 
     Each label minimises ``R(w, b) + c * sum(max(0, 1 - y * (w.x + b)) ** 2)``. ``R`` is half the
     sum of squares for the ``l2`` penalty and the sum of absolute values for ``l1``; both include
-    the intercept. A fit ends within the share ``tolerance`` of the minimum, or after ``max_iter``
-    passes over the rows.
+    the intercept. A fit ends after ``max_iter`` passes over the rows, or once it is within the
+    share ``tolerance`` of the minimum, which is proven for ``l2`` and estimated for ``l1``.
     """
 
     c: float = 1.0

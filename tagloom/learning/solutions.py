@@ -17,6 +17,7 @@ from tagloom.learning.training_set import TrainingSet
 from tagloom.operators.metrics import COUNTS
 from tagloom.sources.scratch import materialize
 
+_OBJECTIVES = "fit_no INT, category STRING, penalty STRING, c DOUBLE, objective DOUBLE"
 _WEIGHTS = "fit_no INT, label_no INT, bucket_no INT, weight FLOAT"
 _PREDICTIONS = "id BIGINT, fold INT, actual ARRAY<INT>, predicted ARRAY<INT>"
 _TALLIES = (
@@ -33,6 +34,7 @@ class SolutionTables:
 
     def __init__(self, training: TrainingSet, lot: Sequence[Solution]):
         self._training = training
+        self._lot = lot
         self._problems = [describe(solution.problems) for solution in lot]
         self._weights = training.spark.sparkContext.broadcast([s.weight_matrix() for s in lot])
 
@@ -42,6 +44,22 @@ class SolutionTables:
     def __exit__(self, *_) -> None:
         self._weights.destroy()
 
+    def objectives(self) -> DataFrame:
+        """The ``objective`` reached for each label that is not constant, with its settings."""
+        rows = [
+            {
+                "fit_no": fit_no,
+                "category": label,
+                "penalty": solution.fit.settings.penalty,
+                "c": float(solution.fit.settings.c),
+                "objective": problem.objective,
+            }
+            for fit_no, solution in enumerate(self._lot)
+            for label, problem in zip(self._training.labels, solution.problems)
+        ]
+        table = self._training.spark.createDataFrame(pa.Table.from_pylist(rows), _OBJECTIVES)
+        return table.dropna(subset="objective")
+
     def weights(self) -> DataFrame:
         """All non-zero weights but the intercepts: fit_no, category, bucket_no and weight."""
         training, matrices, problems = self._training, self._weights, self._problems
@@ -64,7 +82,8 @@ class SolutionTables:
                 yield rows(fit_no, label_no, shared_buckets[values != 0], values[values != 0])
 
         n_problems = len(problems) * n_labels
-        numbers = training.spark.range(n_problems, numPartitions=min(n_problems, training.partitions))
+        n_tasks = min(n_problems, training.partitions)
+        numbers = training.spark.range(n_problems, numPartitions=n_tasks)
         both = numbers.mapInArrow(shared, _WEIGHTS).union(training.map_blocks(private, _WEIGHTS))
         category = flags.label_at(training.labels, F.col("label_no")).alias("category")
         return both.select("fit_no", category, "bucket_no", F.col("weight").cast("double"))

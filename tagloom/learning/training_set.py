@@ -19,7 +19,7 @@ from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently
 from tagloom.sources import scratch
 
-MIN_CELLS_PER_TASK = 300_000
+MIN_CELLS_PER_TASK = 500_000
 MAX_CELLS_PER_TASK = 100_000_000
 SUM_FAN_IN = 16
 MAX_COLLECTED_CELLS = 2**25
@@ -82,7 +82,9 @@ class TrainingSet:
 
         return self._blocks.mapInArrow(visit_all, schema)
 
-    def loss_and_gradient(self, points: np.ndarray, problems: Problems):
+    def loss_and_gradient(
+        self, points: np.ndarray, problems: Problems
+    ) -> tuple[np.ndarray, np.ndarray]:
         """One pass: every problem's loss and gradient at its row of ``points``.
 
         Each task adds up its own blocks. While the tasks' totals are too large to gather, further
@@ -95,8 +97,7 @@ class TrainingSet:
             settle_worker()
             total = GradientSum(*shape)
             for block in Block.read_all(batches):
-                loss, gradient = block.loss_and_gradient(weights.value, problems)
-                total.add(loss, block.columns, gradient)
+                block.add_loss(weights.value, problems, total.loss, total.gradient)
             yield total.to_batch()
 
         def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,7 @@ class TrainingSet:
             total = GradientSum(*shape).add_batches(totals.toArrow().to_batches())
         finally:
             weights.destroy()
-        return total.loss, np.ascontiguousarray(total.gradient.T)
+        return total.loss, total.gradient.T
 
     def release(self) -> None:
         """Free the cached blocks."""

@@ -61,7 +61,7 @@ def predicted_labels(requests: DataFrame, model: TextModel) -> DataFrame:
 
 
 def model_summary(requests: DataFrame, model: TextModel) -> DataFrame:
-    """Per label of a model: its intercept, the size of its weights and how often it is predicted."""
+    """Per label: its intercept, the size of its weights and how often it is predicted."""
     sizes = model.linear.coefficients.groupBy("category").agg(
         F.count("*").alias("n_weights"), F.sum(F.abs("weight")).alias("weight_sum")
     )

@@ -111,7 +111,7 @@ def unmatched_ids(messages: DataFrame, categories: DataFrame) -> DataFrame:
 def duplicate_rows(
     messages: DataFrame, categories: DataFrame, n_labels: int = N_LABELS
 ) -> DataFrame:
-    """The clean rows that stand for several joined pairs, and how many packed spellings fed each."""
+    """The clean rows that stand for several joined pairs, and the packed spellings of each."""
     texts = count_copies(clean_messages(messages), "message_copies")
     answers = (
         count_copies(valid_rows(categories, n_labels).select("id", "categories"))

@@ -16,7 +16,7 @@ def _day() -> Column:
 
 
 def label_drift(requests: DataFrame, table: DataFrame, model: TextModel) -> DataFrame:
-    """Per day and label: the share of requests it is predicted for, against its share of a table."""
+    """Per day and label: its predicted share of the requests, against its share of a table."""
     labels, place = shared_labels(table, model), F.col("place")
     shares = F.transform("counts", lambda count: F.try_divide(count, "n_rows"))
     stored_shares = label_counts(with_flag_list(table, labels), len(labels)).select(shares).scalar()

@@ -29,10 +29,12 @@ def decisive_terms(requests: DataFrame, model: TextModel, k: int = 3) -> DataFra
     the weights if they are small and otherwise splits the buckets of very common terms.
     """
     featurizer, place = model.featurizer, F.col("place")
-    described = featurizer.add_terms(requests).withColumn("vector", featurizer.vector(F.col("lemmas")))
+    described = featurizer.add_terms(requests)
+    described = described.withColumn("vector", featurizer.vector(F.col("lemmas")))
+    counted_terms = F.when(F.col("vector.norm") > 0, F.col("terms"))
     occurrences = (
         model.linear.transform(described)
-        .select("id", "predicted", "vector.norm", F.when(F.col("vector.norm") > 0, F.col("terms")).alias("terms"))
+        .select("id", "predicted", "vector.norm", counted_terms.alias("terms"))
         .select("id", "predicted", "norm", F.explode_outer("terms").alias("term"))
     )
     push = F.col("sign") * F.col("weight")

@@ -51,6 +51,11 @@ class TextFeaturizer(Transformer):
             text_column=self.text_column,
         )
 
+    def preload(self) -> None:
+        """Broadcast the lexicon now instead of at its first use."""
+        if self.lexicon is not None:
+            self.lexicon.preload()
+
     def words(self) -> Column:
         """The text's words before they are reduced to lemmas."""
         return F.coalesce(self.tokenizer(F.col(self.text_column)), F.array().cast("array<string>"))
@@ -86,7 +91,7 @@ class TextFeaturizer(Transformer):
 
 
 def vector_cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per non-zero cell of ``vector``: its ``bucket_no``, ``signed_count`` and ``value``."""
+    """One row per non-zero cell of ``vector``: ``bucket_no``, ``signed_count`` and ``value``."""
     count = F.col("counts")[F.col("place")]
     return (
         rows.select(*keys, "vector.*")

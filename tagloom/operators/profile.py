@@ -23,7 +23,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def label_counts(rows: DataFrame, n_labels: int, *by: Column | str) -> DataFrame:
-    """Per group of rows with a flag list ``actual``: ``n_rows`` and the list of label ``counts``."""
+    """Per group of rows with a flag list ``actual``: ``n_rows`` and the labels' ``counts``."""
     counts = flags.sums("actual", n_labels).alias("counts")
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), counts)
 
@@ -113,15 +113,19 @@ def _for_every_bin(counts: DataFrame, n_labels: int, bins: LengthBins) -> DataFr
 
 def length_histogram(counts: DataFrame, bins: LengthBins = DEFAULT_BINS) -> DataFrame:
     """From ``length_counts``: the rows in every bin, and its share of all binned rows."""
-    all_bins = Window.partitionBy()
     return (
         _for_every_bin(counts, 0, bins)
         .where(F.col("bin_no") != NO_BIN)
+        .agg(
+            F.collect_list(F.struct("bin_no", "word_count_bin", "n_rows")).alias("bins"),
+            F.sum("n_rows").alias("total"),
+        )
+        .select(F.inline("bins"), "total")
         .select(
             "word_count_bin",
             F.col("bin_no").alias("position"),
             F.col("n_rows").alias("count"),
-            F.try_divide("n_rows", F.sum("n_rows").over(all_bins)).alias("share"),
+            F.try_divide("n_rows", "total").alias("share"),
         )
     )
 

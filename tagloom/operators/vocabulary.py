@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags
@@ -38,7 +38,7 @@ def _uses_and_rows(rows: DataFrame, items: Column, name: str) -> DataFrame:
     lists = rows.select(items.alias("items")).withColumn("distinct", F.array_distinct("items"))
     marks_row = F.col("place") < F.col("n_distinct")
     return (
-        lists.select(F.size("distinct").alias("n_distinct"), F.concat("distinct", "items").alias("all"))
+        lists.withColumns({"n_distinct": F.size("distinct"), "all": F.concat("distinct", "items")})
         .select("n_distinct", F.posexplode_outer("all").alias("place", name))
         .where(F.col(name).isNotNull())
         .groupBy(name)
@@ -202,6 +202,7 @@ def frequent_terms(
         .limit(math.ceil(1 / bar) + 2)
     )
     return (
-        leaders.withColumn("total", F.max("estimate").over(Window.partitionBy()))
+        leaders.agg(F.collect_list(F.struct("*")).alias("rows"), F.max("estimate").alias("total"))
+        .select(F.inline("rows"), "total")
         .where(F.col("term").isNotNull() & (F.col("estimate") >= bar * F.col("total")))
     )

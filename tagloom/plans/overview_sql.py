@@ -60,7 +60,8 @@ FROM kept_flags JOIN kept USING (row_key) WHERE flag = 1"""
 GENRE_TOP_LABELS = f"""
 WITH {STORED}, {KEPT_FLAGS}
 SELECT genre,
-       CAST(row_number() OVER (PARTITION BY genre ORDER BY count DESC, category) AS INT) AS position,
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY count DESC, category) AS INT)
+           AS position,
        category, count, share
 FROM (SELECT genre, category, CAST(sum(flag) AS BIGINT) AS count, avg(flag) AS share
       FROM kept_flags GROUP BY genre, category)
@@ -70,9 +71,11 @@ LABEL_COOCCURRENCE = f"""
 WITH {_TOTALS},
 together AS (
     SELECT a.category AS first, b.category AS second, count(*) AS n
-    FROM kept_flags a JOIN kept_flags b USING (row_key) WHERE a.flag = 1 AND b.flag = 1 GROUP BY ALL)
+    FROM kept_flags a JOIN kept_flags b USING (row_key)
+    WHERE a.flag = 1 AND b.flag = 1 GROUP BY ALL)
 SELECT a.category AS category_a, b.category AS category_b, a.count AS count_a, b.count AS count_b,
-       coalesce(n, 0) AS count_both, count_both / nullif(count_a + count_b - count_both, 0) AS overlap
+       coalesce(n, 0) AS count_both,
+       count_both / nullif(count_a + count_b - count_both, 0) AS overlap
 FROM totals a JOIN totals b ON a.label_no < b.label_no
 LEFT JOIN together ON a.category = together.first AND b.category = together.second"""
 

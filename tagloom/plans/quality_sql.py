@@ -37,12 +37,13 @@ per_label AS (
     SELECT part, count(*) AS n, count(*) FILTER (exact) AS n_exact, sum(truth * guess) AS hits,
            sum(truth) AS cases, sum(guess) AS claims
     FROM outcomes GROUP BY part, category),
+weighted AS (SELECT *, cases / nullif(sum(cases) OVER (PARTITION BY part), 0) AS w FROM per_label),
 part_scores AS (
     SELECT part, max(n) AS n_rows, max(n_exact) / max(n) AS accuracy,
-           coalesce(sum(cases * hits / nullif(claims, 0)) / nullif(sum(cases), 0), 0) AS "precision",
-           coalesce(sum(hits) / nullif(sum(cases), 0), 0) AS recall,
-           coalesce(sum(cases * 2 * hits / nullif(cases + claims, 0)) / nullif(sum(cases), 0), 0) AS f1
-    FROM per_label GROUP BY part)"""
+           coalesce(sum(w * hits / nullif(claims, 0)), 0) AS "precision",
+           coalesce(sum(w * hits / nullif(cases, 0)), 0) AS recall,
+           coalesce(sum(w * 2 * hits / nullif(cases + claims, 0)), 0) AS f1
+    FROM weighted GROUP BY part)"""
 
 _REPORT = f"""
 classes AS (
@@ -71,8 +72,10 @@ shared AS (SELECT category FROM label_list SEMI JOIN intercepts USING (category)
 CONFUSION_COUNTS = f"""
 WITH {LABEL_LIST}, {_VERDICTS}
 SELECT category,
-       count(*) FILTER (truth = 1 AND guess = 1) AS tp, count(*) FILTER (truth = 0 AND guess = 1) AS fp,
-       count(*) FILTER (truth = 1 AND guess = 0) AS fn, count(*) FILTER (truth = 0 AND guess = 0) AS tn
+       count(*) FILTER (truth = 1 AND guess = 1) AS tp,
+       count(*) FILTER (truth = 0 AND guess = 1) AS fp,
+       count(*) FILTER (truth = 1 AND guess = 0) AS fn,
+       count(*) FILTER (truth = 0 AND guess = 0) AS tn
 FROM label_list LEFT JOIN verdicts USING (category) GROUP BY category"""
 
 SUBSET_ACCURACY = f"""
@@ -91,7 +94,8 @@ REVIEW_REPORT = f"WITH {_VERDICTS}, outcomes AS (SELECT * FROM verdicts), {_REPO
 
 DAILY_SCORES = f"""
 WITH {_VERDICTS}, {REQUESTS},
-outcomes AS (SELECT *, CAST(received_at AS DATE) AS part FROM verdicts LEFT JOIN requests USING (id)),
+outcomes AS (
+    SELECT *, CAST(received_at AS DATE) AS part FROM verdicts LEFT JOIN requests USING (id)),
 {_PART_SCORES}
 SELECT part AS day, * EXCLUDE (part) FROM part_scores"""
 
@@ -140,7 +144,8 @@ swept AS (
     FROM (SELECT category, unnest(range(-8, 9)) / 8 AS threshold FROM shared)
     LEFT JOIN judged USING (category) GROUP BY category, threshold)
 SELECT *,
-       row_number() OVER (PARTITION BY category ORDER BY f1 DESC, abs(threshold), threshold) = 1 AS best
+       row_number() OVER (PARTITION BY category ORDER BY f1 DESC, abs(threshold), threshold) = 1
+           AS best
 FROM swept"""
 
 WORST_ERRORS = f"""

@@ -73,8 +73,10 @@ heaviest AS (
 occupants AS (
     SELECT bucket_no, first(term ORDER BY uses DESC, term) AS term,
            first(sign ORDER BY uses DESC, term) AS sign, count(*) AS n
-    FROM (SELECT bucket_no, term, sign, count(*) AS uses FROM hashed GROUP BY ALL) GROUP BY bucket_no)
-SELECT category, position, bucket_no, weight, term, coalesce(n, 0) AS n_terms, weight * sign AS effect
+    FROM (SELECT bucket_no, term, sign, count(*) AS uses FROM hashed GROUP BY ALL)
+    GROUP BY bucket_no)
+SELECT category, position, bucket_no, weight, term, coalesce(n, 0) AS n_terms,
+       weight * sign AS effect
 FROM heaviest LEFT JOIN occupants USING (bucket_no)"""
 
 LABEL_DRIFT = f"""

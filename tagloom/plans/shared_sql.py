@@ -61,7 +61,8 @@ def terms(texts: str) -> str:
     SELECT row_key, lemma AS term, 1 AS ngram FROM {texts}_lemmas
     UNION ALL
     SELECT a.row_key, a.lemma || ' ' || b.lemma, 2
-    FROM {texts}_lemmas a JOIN {texts}_lemmas b ON a.row_key = b.row_key AND a.place + 1 = b.place)"""
+    FROM {texts}_lemmas a
+    JOIN {texts}_lemmas b ON a.row_key = b.row_key AND a.place + 1 = b.place)"""
 
 
 def vectors(term_table: str) -> str:
@@ -91,7 +92,8 @@ margins AS (
 
 LABEL_LIST = f"""
 label_list AS (
-    SELECT unnest({list(LABELS)}) AS category, CAST(unnest(range({len(LABELS)})) AS INT) AS label_no)"""
+    SELECT unnest({list(LABELS)}) AS category,
+           CAST(unnest(range({len(LABELS)})) AS INT) AS label_no)"""
 
 BINS = """
 bins(bin_no, word_count_bin, low, high) AS (
@@ -108,7 +110,8 @@ kept AS MATERIALIZED (
 
 KEPT_FLAGS = f"""
 kept_flags AS (
-    SELECT row_key, id, genre, unnest({list(LABELS)}) AS category, unnest(actual) AS flag FROM kept)"""
+    SELECT row_key, id, genre, unnest({list(LABELS)}) AS category, unnest(actual) AS flag
+    FROM kept)"""
 
 KEPT_BINS = f"""{BINS},
 kept_bins AS (
@@ -119,7 +122,8 @@ kept_bins AS (
 ANSWERS = """
 answers AS (
     SELECT row_key, string_agg(prediction, '' ORDER BY label_no) AS flags,
-           coalesce(string_agg(category, ';' ORDER BY label_no) FILTER (prediction = 1), '') AS positive
+           coalesce(string_agg(category, ';' ORDER BY label_no) FILTER (prediction = 1), '')
+               AS positive
     FROM margins GROUP BY row_key)"""
 
 STRINGS = f"""

@@ -27,11 +27,10 @@ def text_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas of every request, and how many differ from their word."""
     data = Dataset(spark, data_dir)
     rows = data.requests().select("id", ascii_words(F.col("message")).alias("words"))
+    rows = data.featurizer().lexicon.lemmatize(rows, F.col("words"), "lemmas")
     changed = F.filter("lemmas", lambda lemma, place: lemma != F.col("words")[place])
-    return (
-        data.featurizer()
-        .lexicon.lemmatize(rows, F.col("words"), "lemmas")
-        .select("id", F.array_join("lemmas", " ").alias("lemmas"), F.size(changed).alias("n_changed"))
+    return rows.select(
+        "id", F.array_join("lemmas", " ").alias("lemmas"), F.size(changed).alias("n_changed")
     )
 
 

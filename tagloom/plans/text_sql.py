@@ -16,7 +16,8 @@ _WITH_FINAL_SIGMA = r"regexp_replace(text, '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')"
 
 NORMALIZED_TEXTS = f"""
 WITH {REQUESTS}
-SELECT id, regexp_replace({lowered("message")}, '[^a-z0-9]', ' ', 'g') AS normalized FROM requests"""
+SELECT id, regexp_replace({lowered("message")}, '[^a-z0-9]', ' ', 'g') AS normalized
+FROM requests"""
 
 TOKENIZED_TEXTS = f"""
 WITH {REQUESTS}
@@ -75,7 +76,8 @@ sizes AS (
     SELECT category, sum(flag) AS with_label, sum(1 - flag) AS without_label
     FROM kept_flags GROUP BY category),
 holders AS (
-    SELECT category, lemma, count(*) FILTER (flag = 1) AS n_set, count(*) FILTER (flag = 0) AS n_unset
+    SELECT category, lemma, count(*) FILTER (flag = 1) AS n_set,
+           count(*) FILTER (flag = 0) AS n_unset
     FROM (SELECT DISTINCT row_key, lemma FROM kept_lemmas) JOIN kept_flags USING (row_key)
     GROUP BY category, lemma)
 SELECT category,

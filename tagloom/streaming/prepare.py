@@ -25,7 +25,7 @@ def prepare_arrivals(
     labels: Sequence[str] = schema.LABELS,
     id_shards: int = ID_SHARDS,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Add clean rows to ``target`` as pairs complete, and invalid strings to a quarantine beside it.
+    """Add clean rows to ``target`` as pairs complete, and quarantine invalid strings beside it.
 
     Each side drops its repeats first, spread by content, so an id waits in the join only with its
     distinct texts and answers, and every pair that the join emits is new. Those answers are dealt

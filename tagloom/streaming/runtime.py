@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tagloom.session import overridden
 from tagloom.sources import files
+from tagloom.sources.tables import write_table
 from tagloom.sources.upsert_table import UpsertTable
 
 # State never expires here, so it is kept on disk and checkpointed as changes.
@@ -41,8 +42,11 @@ def read_folder(
     spark: SparkSession, folder: str, schema: str | StructType, options: StreamOptions
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, however old their time stamps are."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d").parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
+        .parquet(folder)
+    )
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,6 +95,11 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, name, options)
 
 
+def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write a batch's rows to a partition of their own, which a replay simply writes again."""
+    write_table(rows, files.join(target, f"batch={batch_id}"))
+
+
 def once_per_batch(
     table: UpsertTable, write: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
@@ -109,8 +118,9 @@ def once_per_batch(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

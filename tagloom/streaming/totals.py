@@ -22,10 +22,11 @@ def _publish(
     name: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """The state is a row per bin or label, summed in every input task first: one partition's work."""
+    # The state is one row per bin or label, and every input task sums its own rows first.
+    options = replace(options, state_partitions=1)
     table = UpsertTable(totals.sparkSession, target)
     write = runtime.once_per_batch(table, lambda rows, n: table.replace(present(rows), n))
-    return runtime.for_each_batch(totals, "complete", write, name, replace(options, state_partitions=1))
+    return runtime.for_each_batch(totals, "complete", write, name, options)
 
 
 def profile_messages(
@@ -49,7 +50,7 @@ def score_reviews(
     options: StreamOptions,
     labels: Sequence[str] = schema.LABELS,
 ) -> StreamingQuery:
-    """Keep every label's error counts and scores over arriving reviews in the table at ``target``."""
+    """Keep each label's counts and scores over arriving reviews in the table at ``target``."""
 
     def present(counts: DataFrame) -> DataFrame:
         return for_every_label(counts.drop("n_exact"), labels).withColumns(metrics.label_scores())

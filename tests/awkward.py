@@ -80,10 +80,10 @@ def _flags(draw: random.Random) -> list[int]:
 
 def _delivery(draw: random.Random) -> tuple[list, list]:
     genres = ["news", "News", " news", "", "null", None]
-    messages = [(n, text, draw.choice(TEXTS[:8]), draw.choice(genres)) for n, text in enumerate(TEXTS)]
-    messages += [*messages[:6], (3, None, None, None), (3, "n/a", "", None), (5, "other", None, "x")]
+    messages = [(*row, draw.choice(TEXTS[:8]), draw.choice(genres)) for row in enumerate(TEXTS)]
+    messages += [*messages[:6], (3, None, None, None), (3, "n/a", "", None)]
     messages += [(None, "no id", None, "news"), (90, "NA", None, None), (90, None, None, None)]
-    messages += [(-1, "only bad labels", None, "radio")]
+    messages += [(5, "a second text", None, "news"), (-1, "only bad labels", None, "radio")]
     zeros = [0] * len(LABELS)
     odd_names = ["Message", "", "a.b", "A.B", "x`y", "non-food", "two words", *LABELS[7:]]
     broken = [None, "", packed(zeros[1:]), packed(zeros) + ";", packed(zeros) + "\n"]
@@ -91,7 +91,8 @@ def _delivery(draw: random.Random) -> tuple[list, list]:
     categories = [(n, packed(_flags(draw))) for n in range(1, len(TEXTS))]
     categories += [(0, packed(_flags(draw), odd_names)), (1, ";".join("1" * len(LABELS)))]
     categories += [(3, packed([value, *zeros[1:]])) for value in (1, 1, 2, 9, 10, -1, 0)]
-    categories += [(4, packed(_flags(draw), LABELS[::-1])), (None, packed(zeros)), (99, packed(zeros))]
+    categories += [(4, packed(_flags(draw), LABELS[::-1]))]
+    categories += [(None, packed(zeros)), (99, packed(zeros))]
     categories += [(key, string) for key in (-1, 5, 5, None) for string in broken]
     return messages, categories
 

@@ -110,7 +110,8 @@ class Design:
 
 def weighted_f1(actual, predicted) -> float:
     """For two equally long lists of digit strings or flag lists."""
-    actual, predicted = (np.array([[*map(int, row)] for row in rows]) for rows in (actual, predicted))
+    actual = np.array([list(row) for row in actual]).astype(int)
+    predicted = np.array([list(row) for row in predicted]).astype(int)
     support = actual.sum(0)
     f1 = 2 * (actual * predicted).sum(0) / np.maximum(support + predicted.sum(0), 1)
     return f1 @ support / support.sum()

@@ -18,7 +18,7 @@ from tests.support import bag, frame
 
 
 def tiny_model(spark, tokenizer) -> TextModel:
-    weights = frame(spark, [("a", bucket, bucket + 0.5) for bucket in range(5)], schema.COEFFICIENTS)
+    weights = frame(spark, [("a", n, n + 0.5) for n in range(5)], schema.COEFFICIENTS)
     featurizer = TextFeaturizer(tokenizer=tokenizer, ngram_max=1, width=5, text_column="text")
     return TextModel(featurizer, LinearModel(["b", "a"], [1, -0.25], weights), SvmSettings(3, "l1"))
 
@@ -30,11 +30,13 @@ def test_a_model_can_be_saved_over_the_copy_it_was_loaded_from(spark, awkward_da
     assert save_model(load_model(spark, location), location) == 3
     copy = load_model(spark, location)
     assert bag(copy.linear.label_table()) == bag(data.table("intercepts"))
-    assert bag(label_margins(data.requests(), copy)) == bag(label_margins(data.requests(), data.model()))
+    requests = data.requests()
+    assert bag(label_margins(requests, copy)) == bag(label_margins(requests, data.model()))
 
 
 def test_text_settings_travel_with_the_model(spark, awkward_data, tmp_path):
-    documents, model = Dataset(spark, awkward_data).table("documents"), tiny_model(spark, unicode_words)
+    documents = Dataset(spark, awkward_data).table("documents")
+    model = tiny_model(spark, unicode_words)
     save_model(model, str(tmp_path))
     copy = load_model(spark, str(tmp_path))
     assert copy.settings == model.settings

@@ -38,8 +38,8 @@ def test_prepare_and_profile(spark, delivery, tmp_path):
     clean = prepare_delivery(spark, delivery, f"{tmp_path}/clean")
     assert clean.columns == [*MESSAGE_COLUMNS, *NAMES]
     assert sorted(row.id for row in clean.collect()) == [1, 2, 3, 4, 4, 5, 6, 7]
-    rejected = read_table(spark, f"{tmp_path}/clean_quarantine")
-    assert bag(rejected.select("id", "reason", "first_bad", "copies")) == {(2, "bad_value", 1, 2): 1}
+    [pair] = read_table(spark, f"{tmp_path}/clean_quarantine").collect()
+    assert (pair.id, pair.reason, pair.first_bad, pair.copies) == (2, "bad_value", 1, 2)
 
     tables = profile_table(spark, f"{tmp_path}/clean", f"{tmp_path}/profile", top=3)
     top, lengths, mix = (rows.orderBy("position").collect() for rows in tables.values())

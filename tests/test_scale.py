@@ -43,7 +43,8 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how, columns):
 def test_an_id_with_very_many_distinct_answers_is_split(spark):
     strings = F.array_join(F.split(F.lpad(F.bin("n"), 20, "0"), ""), ";").alias("categories")
     categories = mostly_one_id(spark, 100_000).select("id", strings)
-    messages = spark.range(20_000).selectExpr("id", "'a' message", "'b' original", "string(id) genre")
+    texts = dict.fromkeys(["message", "original", "genre"], F.col("id").cast("string"))
+    messages = spark.range(20_000).withColumns(texts)
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",

@@ -69,7 +69,8 @@ def test_counts_from_blocks_equal_those_of_the_model(training, examples, penalty
     [lot] = solve(training, [Fit(SvmSettings(10, penalty, max_iter=8), 2)])
     assert not lot[0].converged
     assert max(problem.iterations for problem in lot[0].problems) == 8
-    scored = to_model(training, lot[0]).transform(examples).withColumn("held_out", F.col("fold") == 2)
+    scored = to_model(training, lot[0]).transform(examples)
+    scored = scored.withColumn("held_out", F.col("fold") == 2)
     with SolutionTables(training, lot) as tables:
         counts = bag(tables.confusion_counts().drop("fit_no"))
         held_out = bag(tables.held_out_predictions().selectExpr("id", "string(predicted)"))
@@ -85,6 +86,14 @@ def test_gradients_added_in_stages_equal_those_gathered_at_once(training, monkey
         np.testing.assert_allclose(staged, expected, rtol=1e-4, atol=1e-4)
 
 
+def test_lost_blocks_are_rebuilt(spark, training):
+    before = one_pass(training)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    for rebuilt, expected in zip(one_pass(training), before):
+        np.testing.assert_allclose(rebuilt, expected, rtol=1e-4, atol=1e-4)
+
+
 def test_fits_are_split_to_respect_the_memory_bound(training, monkeypatch):
     fits = [Fit(SvmSettings(0.1), fold) for fold in (0, 1)]
     [together] = solve(training, fits)

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,7 +22,7 @@ HEADER = "id,message,original,genre\n"
 
 def random_messages() -> list[tuple]:
     draw = random.Random(3)
-    pieces = ['"', '""', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "a", "é", "😀", "#", "'", "\0", "NA"]
+    pieces = [*"\",\\ \t\n\r\0aé😀#'", '""', "\r\n", "NA"]
 
     def field() -> str | None:
         text = "".join(draw.choices(pieces, k=draw.randrange(5)))
@@ -49,7 +50,8 @@ def test_csv_from_another_writer(spark, tmp_path, line_end):
 
 
 @pytest.mark.parametrize(
-    "content", ["message,id,original,genre\n1,2,3,4\n", HEADER + "1,a,b,c,d\n", HEADER + "x,a,b,c\n"]
+    "content",
+    ["message,id,original,genre\n1,2,3,4\n", HEADER + "1,a,b,c,d\n", HEADER + "x,a,b,c\n"],
 )
 def test_bad_csv_fails_the_read(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -82,14 +84,14 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
         rows = [(draw.randrange(6), step) for _ in range(4)]
         table.upsert(frame(spark, rows, "key INT, `a.b` INT"), "key", batch_id=step)
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
-        assert sorted(bag(read_table(spark, str(tmp_path))).elements(), key=str) == sorted(expected, key=str)
+        assert bag(read_table(spark, str(tmp_path))) == Counter(expected)
         assert table.has_batch(step) and not table.has_batch(step + 1)
 
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path))
     table.replace(spark.range(3))
-    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id")
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing, "id")
     assert table.read().count() == 3

@@ -112,4 +112,5 @@ def test_refreshed_models_take_over_and_answer_better(spark, medium_data):
     first = answers.query("model_version == 1").merge(fixed, on="id")
     assert first.flags_x.equals(first.flags_y)
     later = answers.query("model_version > 1")
-    assert reviewed_f1(later, medium_data) > reviewed_f1(fixed[fixed.id.isin(later.id)], medium_data)
+    unrefreshed = fixed[fixed.id.isin(later.id)]
+    assert reviewed_f1(later, medium_data) > reviewed_f1(unrefreshed, medium_data)
