@@ -180,6 +180,11 @@ def _challenge(spark: SparkSession, args: Namespace) -> None:
     _show(train.challenge_model(spark, *paths, _svm(args), _split(args)))
 
 
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Save a model with each label's decision threshold moved to its best F1."""
+    _show(train.calibrate_model(spark, args.stored, args.current, args.model, _split(args)))
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Write a model's classification report on labelled messages."""
     score.evaluate_model(spark, args.model, args.stored, args.target)
@@ -282,6 +287,7 @@ def build_parser() -> ArgumentParser:
     add("fit stored model", _fit, _feature_options, dense_options)
     add("resume stored start model", _resume, dense_options)
     add("challenge stored current serving", _challenge, sparse_options, _split_options)
+    add("calibrate stored current model", _calibrate, _split_options)
     add("evaluate model stored target", _evaluate)
     add("classify model requests target", _classify)
     add("ask model message", _ask)

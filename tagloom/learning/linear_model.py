@@ -1,6 +1,6 @@
 """One linear function per label over hashed vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -90,8 +90,12 @@ class LinearModel(Model):
             .groupBy("category", "bucket_no")
             .agg(F.sum("weight").alias("weight"))
         )
-        intercepts = np.add(self.intercepts, other.intercepts)
-        return LinearModel(self.labels, intercepts, weights, label_numbers=self.label_numbers)
+        return self._changed(np.add(self.intercepts, other.intercepts), weights)
+
+    def with_thresholds(self, thresholds: Mapping[str, float]) -> "LinearModel":
+        """The model that predicts a label where this one's margin exceeds the label's threshold."""
+        intercepts = np.subtract(self.intercepts, [thresholds.get(name, 0) for name in self.labels])
+        return self._changed(intercepts, self.coefficients)
 
     def preload(self) -> None:
         """Broadcast the weights now instead of at their first use."""
@@ -103,6 +107,15 @@ class LinearModel(Model):
         if lookup is not None:
             lookup.destroy()
 
+    def _changed(self, intercepts: Sequence[float], coefficients: DataFrame) -> "LinearModel":
+        return LinearModel(
+            self.labels,
+            intercepts,
+            coefficients,
+            label_numbers=self.label_numbers,
+            broadcast_limit=self._broadcast_limit,
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lookup = self._lookup
         if lookup is None:

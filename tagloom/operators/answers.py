@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tagloom.functions import flags
 from tagloom.functions.text import display_name
 from tagloom.learning.classifier import TextModel
+from tagloom.operators.skew import top_per_group
+
+# Margins are compared at this precision, so that the order in which sums ran decides nothing.
+MARGIN_DECIMALS = 6
 
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
@@ -60,6 +64,25 @@ def predicted_labels(requests: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
+def least_certain(
+    requests: DataFrame, reviews: DataFrame, model: TextModel, k: int = 10
+) -> DataFrame:
+    """Per label, the ``k`` unreviewed texts whose margin is nearest 0, where a review tells most.
+
+    A text that many requests share is scored and listed once, under its smallest id.
+    """
+    reviewed = reviews.select("id").distinct()
+    open_texts = (
+        requests.join(reviewed, "id", "left_anti")
+        .groupBy("message")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_requests"))
+    )
+    nearness = F.rint(F.abs("margin") * 10**MARGIN_DECIMALS)
+    margins = label_margins(open_texts, model).drop("message")
+    queue = top_per_group(margins, ["category"], [nearness, "id"], k)
+    return queue.select("category", "position", "id", "n_requests", "margin")
+
+
 def model_summary(requests: DataFrame, model: TextModel) -> DataFrame:
     """Per label: its intercept, the size of its weights and how often it is predicted."""
     sizes = model.linear.coefficients.groupBy("category").agg(

@@ -126,8 +126,8 @@ def duplicate_rows(
     )
 
 
-def label_conflicts(categories: DataFrame, n_labels: int = N_LABELS) -> DataFrame:
-    """The ids and labels that some label rows set and others leave unset."""
+def _votes(categories: DataFrame, n_labels: int) -> DataFrame:
+    """Per label of every id that was labelled more than once: ``n_set`` and ``n_unset``."""
     return (
         decoded_rows(categories.where(F.col("id").isNotNull()), n_labels)
         .select("id", flags.from_digits(F.col("flags")).alias("actual"))
@@ -136,7 +136,34 @@ def label_conflicts(categories: DataFrame, n_labels: int = N_LABELS) -> DataFram
         .where(F.col("n_rows") > 1)
         .select("id", "n_rows", F.posexplode("counts").alias("label_no", "n_set"))
         .select("id", "label_no", "n_set", (F.col("n_rows") - F.col("n_set")).alias("n_unset"))
-        .where(F.least("n_set", "n_unset") > 0)
+    )
+
+
+def label_conflicts(categories: DataFrame, n_labels: int = N_LABELS) -> DataFrame:
+    """The ids and labels that some label rows set and others leave unset."""
+    return _votes(categories, n_labels).where(F.least("n_set", "n_unset") > 0)
+
+
+def label_agreement(categories: DataFrame, n_labels: int = N_LABELS) -> DataFrame:
+    """How reliably each label is given, judged by the ids that were labelled more than once.
+
+    ``alpha`` is Krippendorff's: 1 for full agreement, 0 for what chance would give, and null for a
+    label that is constant over those ids. It follows from counts, without comparing any two rows.
+    """
+    n_set, n_unset = F.col("n_set"), F.col("n_unset")
+    disagreement = n_set.cast("double") * n_unset / (n_set + n_unset - 1)
+    return (
+        _votes(categories, n_labels)
+        .groupBy("label_no")
+        .agg(
+            F.count("*").alias("n_ids"),
+            F.count_if(disagreement > 0).alias("n_disputed"),
+            F.sum(disagreement).alias("observed"),
+            F.sum(n_set).alias("n_set"),
+            F.sum(n_unset).alias("n_unset"),
+        )
+        .withColumn("alpha", 1 - F.try_divide("observed", disagreement))
+        .select("label_no", "n_ids", "n_disputed", "alpha")
     )
 
 

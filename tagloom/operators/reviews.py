@@ -40,6 +40,32 @@ def exact_matches(reviews: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def label_confusions(reviews: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """How often a label was wrongly ``shown`` while another was ``missed``.
+
+    ``share`` relates the count to all misses of that other label.
+    """
+    error = F.zip_with("predicted", "actual", lambda guess, truth: guess - truth)
+    misses = (
+        usable(reviews, labels)
+        .select(error.alias("errors"))
+        .withColumn("surplus", F.transform("errors", lambda e: F.greatest(e, F.lit(0))))
+        .select("surplus", F.posexplode("errors").alias("missed", "error"))
+        .where(F.col("error") < 0)
+    )
+    return (
+        misses.groupBy("missed")
+        .agg(F.count("*").alias("n_missed"), flags.sums("surplus", len(labels)).alias("counts"))
+        .select("missed", "n_missed", F.posexplode("counts").alias("shown", "count"))
+        .where(F.col("count") > 0)
+        .select(
+            *[flags.label_at(labels, F.col(name)).alias(name) for name in ("missed", "shown")],
+            "count",
+            (F.col("count") / F.col("n_missed")).alias("share"),
+        )
+    )
+
+
 def _verdicts(reviews: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Usable reviews with repeats folded, so that a much-reviewed id stays small in a join."""
     return count_copies(usable(reviews, labels).select("id", "actual", "predicted"))

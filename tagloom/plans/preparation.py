@@ -87,6 +87,11 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.label_conflicts(Dataset(spark, data_dir).table("message_categories"))
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well people agree on each label, which limits how well a model can learn it."""
+    return audit.label_agreement(Dataset(spark, data_dir).table("message_categories"))
+
+
 def prepare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every row of the delivery ends up."""
     return audit.reconciliation(*Dataset(spark, data_dir).raw_tables())

@@ -90,11 +90,20 @@ SELECT id, message, original, genre, array_to_string(actual, '') AS flags, count
        count(DISTINCT categories) AS n_spellings
 FROM pairs WHERE valid GROUP BY id, message, original, genre, actual HAVING count(*) > 1"""
 
-LABEL_CONFLICTS = f"""
-WITH {STRINGS}
-SELECT id, label_no, count(*) FILTER (flag = 1) AS n_set, count(*) FILTER (flag = 0) AS n_unset
-FROM (SELECT id, {_PLACE}, unnest(actual) AS flag FROM strings WHERE valid AND id IS NOT NULL)
-GROUP BY id, label_no HAVING n_set > 0 AND n_unset > 0"""
+_VOTES = f"""{STRINGS},
+votes AS (
+    SELECT id, label_no, count(*) FILTER (flag = 1) AS n_set, count(*) FILTER (flag = 0) AS n_unset
+    FROM (SELECT id, {_PLACE}, unnest(actual) AS flag FROM strings WHERE valid AND id IS NOT NULL)
+    GROUP BY id, label_no)"""
+
+LABEL_CONFLICTS = f"WITH {_VOTES} SELECT * FROM votes WHERE n_set > 0 AND n_unset > 0"
+
+LABEL_AGREEMENT = f"""
+WITH {_VOTES}
+SELECT label_no, count(*) AS n_ids, count(*) FILTER (n_set > 0 AND n_unset > 0) AS n_disputed,
+       1 - (sum(n_set + n_unset) - 1) * sum(n_set * n_unset / (n_set + n_unset - 1))
+           / nullif(sum(n_set) * sum(n_unset), 0) AS alpha
+FROM votes WHERE n_set + n_unset > 1 GROUP BY label_no"""
 
 RECONCILIATION = f"""
 WITH {CLEAN}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.score import evaluate_model
+from tagloom.jobs.train import calibrate_model
 from tagloom.operators import evaluation, metrics, reviews
 from tagloom.operators.labelled import for_every_label
 from tagloom.plans.dataset import Dataset
@@ -34,6 +35,11 @@ def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_review_counts(spark, data_dir))
 
 
+def label_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels the reviewed answers showed in place of the ones they missed."""
+    return reviews.label_confusions(Dataset(spark, data_dir).table("reviews"), LABELS)
+
+
 def daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard metrics of the reviewed answers, day by day."""
     data = Dataset(spark, data_dir)
@@ -71,6 +77,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(data.texts(), data.model())
 
 
+def tuned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the stored model with tuned thresholds, and show what they gain on held-out messages."""
+    data = Dataset(spark, data_dir)
+    return calibrate_model(spark, data.path("stored_messages"), data_dir, data.output("model"))
+
+
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's ten most confident mistakes on each label."""
     data = Dataset(spark, data_dir)

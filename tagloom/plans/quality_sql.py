@@ -92,6 +92,17 @@ FROM part_scores"""
 
 REVIEW_REPORT = f"WITH {_VERDICTS}, outcomes AS (SELECT * FROM verdicts), {_REPORT}"
 
+LABEL_CONFUSIONS = f"""
+WITH {_VERDICTS},
+misses AS (
+    SELECT unnest(list_filter(names, lambda name, i: actual[i] > predicted[i])) AS missed,
+           list_filter(names, lambda name, i: actual[i] < predicted[i]) AS surplus
+    FROM (SELECT *, {list(LABELS)} AS names FROM usable))
+SELECT missed, shown, count(*) AS count, count(*) / n_missed AS share
+FROM (SELECT missed, n_missed, unnest(surplus) AS shown
+      FROM (SELECT *, count(*) OVER (PARTITION BY missed) AS n_missed FROM misses))
+GROUP BY missed, shown, n_missed"""
+
 DAILY_SCORES = f"""
 WITH {_VERDICTS}, {REQUESTS},
 outcomes AS (

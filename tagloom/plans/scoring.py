@@ -42,6 +42,12 @@ def classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer(unlabelled_messages(*data.raw_tables()), data.model())
 
 
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each label, the ten unreviewed requests that the stored model is least sure about."""
+    data = Dataset(spark, data_dir)
+    return answers.least_certain(data.requests(), data.table("reviews"), data.model())
+
+
 def prediction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms behind each predicted label of each request."""
     data = Dataset(spark, data_dir)

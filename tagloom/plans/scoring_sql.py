@@ -50,6 +50,17 @@ unlabelled AS MATERIALIZED (
 {margins("unlabelled")}, {ANSWERS}
 SELECT id, message, flags, positive FROM unlabelled JOIN answers USING (row_key)"""
 
+REVIEW_QUEUE = f"""
+WITH {SCORED_REQUESTS},
+open_texts AS (
+    SELECT min(id) AS id, count(*) AS n_requests
+    FROM requests ANTI JOIN reviews USING (id) GROUP BY message)
+SELECT category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY round(abs(margin), 6), id) AS INT)
+           AS position,
+       id, n_requests, margin
+FROM open_texts JOIN margins ON id = row_key QUALIFY position <= 10"""
+
 DECISIVE_TERMS = f"""
 WITH {SCORED_REQUESTS},
 pushes AS (

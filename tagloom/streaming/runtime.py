@@ -1,5 +1,6 @@
 """What all streams share: reading a folder, dropping repeats, starting and finishing."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings when it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def _start(
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with overridden(spark, settings):
+    with _STARTING, overridden(spark, settings):
         return (writer if options.follow else writer.trigger(availableNow=True)).start()
 
 

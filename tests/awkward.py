@@ -4,6 +4,7 @@ All texts, records and weights here are made up for the tests, and many are corr
 """
 
 import random
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -145,7 +146,7 @@ def tables() -> dict[str, tuple[list, str]]:
     }
 
 
-def write(folder: Path, emptied: frozenset[str] = frozenset()) -> str:
+def write(folder: Path, emptied: Collection[str] = ()) -> str:
     """Write the tables to a folder, those in ``emptied`` without their rows."""
     for name, (rows, columns) in tables().items():
         table = arrow_table([] if name in emptied else rows, columns)

@@ -57,55 +57,56 @@ class Design:
     """The feature matrix of some texts. Bucket -1 is the intercept's column of ones."""
 
     def __init__(self, texts, lexicon: Lexicon, ngram_max: int):
-        cells = defaultdict(dict)
-        for row, text in enumerate(texts):
-            for bucket, value in {-1: 1.0, **vector(text, lexicon, ngram_max)}.items():
-                cells[bucket][row] = value
-        self.n_rows = len(texts)
-        self.columns = {
-            bucket: (np.array(list(column)), np.array(list(column.values())))
-            for bucket, column in cells.items()
-        }
-
-    def margins(self, weights: dict[int, float]) -> np.ndarray:
-        margins = np.zeros(self.n_rows)
-        for bucket in weights.keys() & self.columns.keys():
-            rows, values = self.columns[bucket]
-            margins[rows] += weights[bucket] * values
-        return margins
+        cells = [
+            (row, bucket, value)
+            for row, text in enumerate(texts)
+            for bucket, value in {-1: 1.0, **vector(text, lexicon, ngram_max)}.items()
+        ]
+        self._rows, buckets, self._values = map(np.array, zip(*cells))
+        self.buckets, self._columns = np.unique(buckets, return_inverse=True)
 
     def objective(self, weights: dict[int, float], flags, c: float, penalty: str) -> float:
-        shortfall = np.maximum(1 - (2 * np.array(flags) - 1) * self.margins(weights), 0)
-        values = np.array(list(weights.values()))
-        size = abs(values).sum() if penalty == "l1" else values @ values / 2
-        return size + c * shortfall @ shortfall
+        """What some weights score. Those in unused buckets count in the penalty."""
+        used = np.array([weights.get(bucket, 0) for bucket in self.buckets])
+        shortfall = self._shortfall(used, 2 * np.array(flags) - 1)
+        return _size(np.array(list(weights.values())), penalty) + c * shortfall @ shortfall
 
-    def lower_bound(self, flags, c: float, penalty: str, gap: float = 0.001) -> float:
-        """A value that no weights can beat, within the share ``gap`` of the true minimum.
+    def is_near_minimum(self, reached: float, flags, c: float, penalty: str) -> bool:
+        """Whether a value lies between the minimum and 1% above it.
 
-        Plain coordinate descent improves the weights until the dual objective is that close.
+        Accelerated proximal descent runs until the dual objective, which no weights can beat,
+        proves the value close enough, or until weights turn up that are more than 1% better.
         """
-        signs, weights = 2 * np.array(flags) - 1, dict.fromkeys(self.columns, 0.0)
-        signed = {key: (rows, signs[rows] * values) for key, (rows, values) in self.columns.items()}
-        shortfall, visited = np.ones(self.n_rows), list(signed)
+        signs = 2 * np.array(flags) - 1
+        row_sizes = np.bincount(self._rows, abs(self._values))[self._rows]
+        steps = 1 / (2 * c * np.bincount(self._columns, abs(self._values) * row_sizes))
+        weights = ahead = np.zeros(len(self.buckets))
+        streak = 0
         while True:
-            for bucket in visited:
-                rows, values = signed[bucket]
-                curvature = 2 * c * values @ values
-                pull = curvature * weights[bucket] + 2 * c * np.maximum(shortfall[rows], 0) @ values
-                shrunk = math.copysign(max(abs(pull) - 1, 0), pull) / curvature
-                new = shrunk if penalty == "l1" else pull / (curvature + 1)
-                shortfall[rows] -= (new - weights[bucket]) * values
-                weights[bucket] = new
-            forces = 2 * c * np.maximum(shortfall, 0)
-            pulls = np.array([forces[rows] @ values for rows, values in signed.values()])
+            shortfall = self._shortfall(ahead, signs)
+            if 1.01 * (_size(ahead, penalty) + c * shortfall @ shortfall) < reached:
+                return False
+            forces = 2 * c * shortfall
+            pulls = np.bincount(self._columns, (signs * forces)[self._rows] * self._values)
+            moved = ahead + steps * pulls
             if penalty == "l1":
-                visited = [key for key, pull in zip(signed, pulls) if weights[key] or abs(pull) > 1]
-                visited *= 1 + len(signed) // (len(visited) + 1)
-                forces, pulls = forces / max(abs(pulls).max(), 1), np.zeros(1)
-            bound = forces.sum() - forces @ forces / (4 * c) - pulls @ pulls / 2
-            if self.objective(weights, flags, c, penalty) <= bound * (1 + gap):
-                return bound
+                new = moved - moved.clip(-steps, steps)
+                forces, strain = forces / max(abs(pulls).max(), 1), 0
+            else:
+                new, strain = moved / (1 + steps), _size(pulls, penalty)
+            dual = forces.sum() - forces @ forces / (4 * c) - strain
+            if reached <= 1.01 * dual:
+                return reached >= dual * (1 - 1e-5)
+            streak = 0 if ((ahead - new) / steps * (new - weights)).sum() > 0 else streak + 1
+            weights, ahead = new, new + streak / (streak + 3) * (new - weights)
+
+    def _shortfall(self, weights: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        margins = np.bincount(self._rows, weights[self._columns] * self._values)
+        return np.maximum(1 - signs * margins, 0)
+
+
+def _size(weights: np.ndarray, penalty: str) -> float:
+    return abs(weights).sum() if penalty == "l1" else np.square(weights).sum() / 2
 
 
 def weighted_f1(actual, predicted) -> float:

@@ -35,3 +35,8 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return awkward.write(tmp_path_factory.mktemp("empty"), awkward.tables().keys() - {"intercepts"})

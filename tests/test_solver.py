@@ -59,9 +59,9 @@ def test_every_setting_ends_within_one_percent(training, data_dir):
         assert solution.converged
         for label, problem in zip(LABELS, solution.problems):
             reached = design.objective(weights[label], stored[label], *setting)
-            assert weights[label].keys() <= design.columns.keys()
+            assert weights[label].keys() <= set(design.buckets)
             assert problem.objective == pytest.approx(reached, rel=1e-5)
-            assert reached <= 1.01 * design.lower_bound(stored[label], *setting)
+            assert design.is_near_minimum(reached, stored[label], *setting)
 
 
 @pytest.mark.parametrize("penalty", PENALTIES)
