@@ -1,6 +1,5 @@
 """The command line: one subcommand for every job."""
 
-import argparse
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
@@ -28,6 +27,8 @@ from tagloom.streaming.prepare import prepare_arrivals
 from tagloom.streaming.runtime import StreamOptions, await_all
 
 SHOWN_ROWS = 250
+# Counts only when this process starts the JVM; under spark-submit the heap is already set.
+LAUNCH_SETTINGS = {"spark.driver.memory": "8g"}
 
 
 def _label_options(parser: ArgumentParser) -> None:
@@ -266,7 +267,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="tagloom", description=tagloom.__doc__)
+    parser = ArgumentParser(prog="tagloom", description=tagloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     dense_options, sparse_options = _svm_options(DEFAULT_SETTINGS), _svm_options(SPARSE_SETTINGS)
 
@@ -274,6 +275,9 @@ def build_parser() -> ArgumentParser:
         name, *arguments = usage.split()
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for argument in arguments:
             command.add_argument(argument)
         for add_options in option_groups:
@@ -311,7 +315,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
+    settings = LAUNCH_SETTINGS | dict(setting.partition("=")[::2] for setting in args.conf)
     try:
-        args.run(build_session(f"tagloom {args.command}"), args)
+        args.run(build_session(f"tagloom {args.command}", settings=settings), args)
     except (ModelError, prepare.EmptyDelivery, FileExistsError) as error:
         parser.exit(1, f"tagloom {args.command}: {error}\n")

@@ -10,6 +10,7 @@ Tokenizer = Callable[[Column], Column]
 
 # Fused words that count as two, each cut after its third letter.
 FUSED_WORDS = ("cannot", "gimme", "lemme", "gonna", "wanna", "gotta")
+_FUSED_WORD_AHEAD = f"(?=(?:{'|'.join(FUSED_WORDS)})(?![a-z0-9]))"
 
 
 def _lowered(text: Column) -> Column:
@@ -30,7 +31,7 @@ class PatternTokenizer:
         return F.regexp_extract_all(_lowered(text), F.lit(self.pattern), 0)
 
 
-ascii_words = PatternTokenizer(f"(?=(?:{'|'.join(FUSED_WORDS)})(?![a-z0-9]))...|[a-z0-9]+")
+ascii_words = PatternTokenizer(f"{_FUSED_WORD_AHEAD}...|[a-z0-9]+")
 unicode_words = PatternTokenizer(r"[\p{L}\p{Nd}]+")
 
 

@@ -61,11 +61,23 @@ def _opened(spark: SparkSession, delivery: Delivery) -> Iterator[list[DataFrame]
         yield concurrently(spark, [partial(scratch.materialize, rows, folder) for rows in inputs])
 
 
-def _column_names(delivery: Delivery, messages: DataFrame, categories: DataFrame) -> list[str]:
+def _label_names(delivery: Delivery, messages: DataFrame, categories: DataFrame) -> list[str]:
     labels = delivery.labels or prepare.discover_labels(messages, categories, delivery.n_labels)
-    if labels:
-        return prepare.usable_column_names(labels)
-    raise EmptyDelivery(f"no message has a valid string of {delivery.n_labels} labels")
+    if not labels:
+        raise EmptyDelivery(f"no message has a valid string of {delivery.n_labels} labels")
+    return prepare.usable_column_names(labels)
+
+
+@contextmanager
+def _cleaned(spark: SparkSession, delivery: Delivery, quarantine: str) -> Iterator[DataFrame]:
+    """A delivery's clean rows, after its other pairs have been written to the quarantine."""
+    with _opened(spark, delivery) as inputs:
+        n_labels = len(delivery.labels) if delivery.labels else delivery.n_labels
+        find_names = partial(_label_names, delivery, *inputs)
+        set_aside = partial(write_table, prepare.rejected_pairs(*inputs, n_labels), quarantine)
+        labels, _ = concurrently(spark, [find_names, set_aside])
+        log.info("the delivery has %d labels; rejected pairs are in %s", n_labels, quarantine)
+        yield prepare.clean_rows(*inputs, labels)
 
 
 def prepare_delivery(
@@ -78,11 +90,8 @@ def prepare_delivery(
     """
     quarantine = quarantine or files.beside(target, "quarantine")
     check_apart(spark, [delivery.messages, delivery.categories], [target, quarantine])
-    with _opened(spark, delivery) as (messages, categories):
-        labels = _column_names(delivery, messages, categories)
-        write_table(prepare.rejected_pairs(messages, categories, len(labels)), quarantine)
-        log.info("writing clean rows with %d labels to %s", len(labels), target)
-        return write_table(prepare.clean_rows(messages, categories, labels), target)
+    with _cleaned(spark, delivery, quarantine) as rows:
+        return write_table(rows, target)
 
 
 def merge_delivery(
@@ -99,10 +108,8 @@ def merge_delivery(
     if not table.exists():
         log.info("starting %s as a copy of %s", target, stored)
         table.replace(read_table(spark, stored))
-    with _opened(spark, delivery) as (messages, categories):
-        labels = _column_names(delivery, messages, categories)
-        write_table(prepare.rejected_pairs(messages, categories, len(labels)), quarantine)
-        table.upsert(prepare.clean_rows(messages, categories, labels), "id")
+    with _cleaned(spark, delivery, quarantine) as rows:
+        table.upsert(rows, "id")
     return table.read()
 
 

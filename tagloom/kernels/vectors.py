@@ -19,7 +19,7 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 
 def replace_words(lists: pa.Array, forms: pa.Array, lemmas: pa.Array) -> pa.Array:
-    """The lists with each word that is among ``forms`` replaced by its lemma."""
+    """The lists with each word that is among ``forms`` replaced by its first lemma."""
     words = lists.flatten()
     found = lemmas.take(pc.index_in(words, value_set=forms.cast(words.type)))
     rows = pc.list_parent_indices(lists).to_numpy()

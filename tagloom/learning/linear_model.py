@@ -10,7 +10,6 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom import schema
 from tagloom.functions.hashing import DEFAULT_WIDTH
 from tagloom.functions.literals import array_of
 from tagloom.kernels.vectors import margins
@@ -69,7 +68,7 @@ class LinearModel(Model):
             "label_no": pa.array(self.label_numbers, pa.int32()),
             "intercept": pa.array(self.intercepts, pa.float64()),
         }
-        return self.coefficients.sparkSession.createDataFrame(pa.table(columns), schema.INTERCEPTS)
+        return self.coefficients.sparkSession.createDataFrame(pa.table(columns)).coalesce(1)
 
     def placed_weights(self) -> DataFrame:
         """The weights with each label's ``place`` in the model's lists in place of its name."""

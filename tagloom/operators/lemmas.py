@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tagloom.kernels.vectors import replace_words
 from tagloom.operators.row_keys import ROW_KEY, attach_by_row
-from tagloom.operators.skew import salted_join
+from tagloom.operators.skew import salted_join, top_per_group
 
 MAX_BROADCAST_FORMS = 1_000_000
 
-# English plural endings, each with the singular ending that replaces it, in order of preference.
+# English plural endings, each with the singular ending that replaces it, in the order tried.
 ENDINGS = (
     ("s", ""),
     ("ses", "s"),
@@ -25,6 +25,7 @@ ENDINGS = (
     ("men", "man"),
     ("ies", "y"),
 )
+_BEST_FIRST = ("length", "differs", "rank", "lemma")
 
 
 class Lexicon:
@@ -43,43 +44,9 @@ class Lexicon:
         self._broadcast_limit = broadcast_limit
 
     def changes(self) -> DataFrame:
-        """Every word whose lemma differs from it, as ``form``, ``lemma`` and ``irregular``.
-
-        The endings are applied backwards, from nouns to plurals. So this table follows from the
-        lexicon alone, and the words of a corpus never have to be listed.
-        """
-        noun, irregular = F.col("lemma"), F.col("irregular")
-        nouns = self.nouns.where(noun != "").select(noun)
-        plurals = [
-            F.expr(
-                f"CASE WHEN endswith(lemma, '{singular}') "
-                f"THEN left(lemma, length(lemma) - {len(singular)}) || '{plural}' END"
-            )
-            for plural, singular in ENDINGS
-        ]
-        regular = (
-            nouns.select(noun, F.posexplode(F.array(noun, *plurals)).alias("rank", "form"))
-            .where(F.col("form").isNotNull())
-            .withColumns({"irregular": F.lit(False), "known": F.lit(True)})
-        )
-        listed = (
-            self.exceptions.select("form", noun, F.col("entry_no").alias("rank"))
-            .join(nouns.withColumn("known", F.lit(True)), "lemma", "left")
-            .withColumn("irregular", F.lit(True))
-        )
-        itself = F.col("form") == noun
-        preference = F.struct(F.length(noun), ~itself, "rank", noun)
-
-        def best(eligible: Column) -> Column:
-            return F.min(F.when(F.col("known") & (itself | eligible), preference))["lemma"]
-
-        chosen = F.when(F.max(irregular), best(irregular)).otherwise(best(~irregular))
-        return (
-            regular.unionByName(listed)
-            .groupBy("form")
-            .agg(chosen.alias("lemma"), F.max(irregular).alias("irregular"))
-            .where(~itself)
-        )
+        """Every word whose lemma differs from it, as ``form``, ``lemma`` and ``irregular``."""
+        best = top_per_group(self._candidates(), ["form"], _BEST_FIRST, 1)
+        return best.where("differs").select("form", "lemma", "irregular")
 
     def lemmatize(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
         """Add the lemmas of a word list as the column ``output``.
@@ -101,12 +68,39 @@ class Lexicon:
         """Broadcast the lookup table now instead of at its first use."""
         _ = self._lookup
 
+    def _candidates(self) -> DataFrame:
+        """Every word that has a known noun among its candidates, once per such candidate.
+
+        The endings are applied backwards, from nouns to plurals. So this table follows from the
+        lexicon alone, and the words of a corpus never have to be listed.
+        """
+        nouns = self.nouns.select("lemma").where("lemma != ''")
+        plurals = [
+            f"CASE WHEN endswith(lemma, '{singular}') "
+            f"THEN left(lemma, length(lemma) - {len(singular)}) || '{plural}' END"
+            for plural, singular in ENDINGS
+        ]
+        spellings = F.posexplode(F.expr(f"array(lemma, {', '.join(plurals)})"))
+        listed_forms = self.exceptions.select(F.col("form").alias("listed"))
+        regular = (
+            nouns.select("lemma", spellings.alias("rank", "form"), F.lit(False).alias("irregular"))
+            .dropna(subset="form")
+            .join(listed_forms, F.expr("form = listed AND form != lemma"), "left_anti")
+        )
+        irregular = self.exceptions.join(nouns, "lemma", "left_semi").selectExpr(
+            "lemma", "entry_no AS rank", "form", "true AS irregular"
+        )
+        both = regular.unionByName(irregular)
+        return both.selectExpr("*", "length(lemma) AS length", "form != lemma AS differs")
+
     @cached_property
     def _lookup(self) -> Broadcast | None:
-        changes = self.changes().select("form", "lemma").limit(self._broadcast_limit + 1).toArrow()
-        if changes.num_rows > self._broadcast_limit:
+        """The candidates, best first so that a word's first match is its lemma, if few enough."""
+        candidates = self._candidates().limit(self._broadcast_limit + 1).toArrow()
+        if candidates.num_rows > self._broadcast_limit:
             return None
-        columns = [column.combine_chunks() for column in changes.columns]
+        ordered = candidates.sort_by([(name, "ascending") for name in _BEST_FIRST])
+        columns = [ordered[name].combine_chunks() for name in ("form", "lemma")]
         return self.nouns.sparkSession.sparkContext.broadcast(columns)
 
     def _lemmatize_by_join(self, rows: DataFrame, words: Column, output: str) -> DataFrame:

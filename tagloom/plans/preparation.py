@@ -1,5 +1,7 @@
 """Queries that prepare a raw delivery or audit it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schema
@@ -12,6 +14,7 @@ from tagloom.jobs.prepare import (
 )
 from tagloom.operators import audit, prepare
 from tagloom.plans.dataset import Dataset
+from tagloom.session import concurrently
 from tagloom.sources.csv import write_csv
 from tagloom.sources.tables import write_table
 
@@ -23,8 +26,8 @@ def prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     paths, target = [data.output("messages"), data.output("categories")], data.output("clean")
-    for table, path in zip(data.raw_tables(), paths):
-        write_csv(table, path)
+    tables = [data.texts("messages"), data.texts("message_categories")]
+    concurrently(spark, [partial(write_csv, *pair) for pair in zip(tables, paths)])
     try:
         clean = prepare_delivery(spark, Delivery(*paths), target)
     except EmptyDelivery:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.sources import files
 from tagloom.sources.upsert_table import UpsertTable
 
-MIN_BYTES_PER_TASK = 2**18
+MIN_BYTES_PER_TASK = 2**17
 SPLIT_BYTES = 2**27
 
 # What Spark's writers leave in a table folder: data files, markers and partition folders.
-_TABLE_ENTRIES = "{part-*,_*,.*,*=*}"
+_TABLE_ENTRIES = "{part-*,.*.crc,_SUCCESS,_temporary,*=*}"
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     table = read_table(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
     n_files = files.count_matches(spark, path, "*.parquet")
-    if n_files >= cores:
+    if n_files >= cores or not files.exists(spark, path):
         return table
     size = files.size(spark, path)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)

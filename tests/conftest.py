@@ -15,6 +15,7 @@ def spark():
         "spark.driver.memory": "6g",
         # Tests run many tiny jobs, on which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tagloom-tests", "local[*]", settings)
