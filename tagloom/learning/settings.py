@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 PENALTIES = ("l1", "l2")
+# The values of ``c`` that are tried unless others are asked for.
 STRENGTHS = (0.1, 1.0, 10.0)
 
 

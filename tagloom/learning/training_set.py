@@ -19,10 +19,13 @@ from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently
 from tagloom.sources import scratch
 
+# Bounds on the non-zero feature values that one task holds.
 MIN_CELLS_PER_TASK = 500_000
 MAX_CELLS_PER_TASK = 100_000_000
-SUM_FAN_IN = 16
+# Bounds on single-precision numbers: the gradients gathered in a pass, and a broadcast fit.
 MAX_COLLECTED_CELLS = 2**25
+MAX_WEIGHTS_PER_FIT = 2**28
+SUM_FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,11 @@ class TrainingSet:
         self._summaries = {}
         uses = np.bincount(self._sums["bucket_no"], self._sums["n_rows"])
         self.buckets = np.flatnonzero(uses > 1).astype(np.int32)
+        if self.n_columns * len(labels) > MAX_WEIGHTS_PER_FIT:
+            raise ValueError(
+                f"{len(labels)} labels over {self.n_columns} buckets make more than "
+                f"{MAX_WEIGHTS_PER_FIT} weights; use a smaller width or fit fewer labels at a time"
+            )
         self.partitions = partitions or self._partitions_for(int(uses.sum()))
         self._shared = self.spark.sparkContext.broadcast(self.buckets)
         self._blocks = _packed(examples.repartition(self.partitions), self._shared).persist()

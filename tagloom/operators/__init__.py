@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Operators from DataFrames to DataFrames. None of them takes a path."""

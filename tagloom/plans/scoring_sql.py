@@ -63,12 +63,15 @@ FROM open_texts JOIN margins ON id = row_key QUALIFY position <= 10"""
 
 DECISIVE_TERMS = f"""
 WITH {SCORED_REQUESTS},
-pushes AS (
-    SELECT row_key AS id, category, term, signed_uses * weight / norm AS contribution
+weighed AS MATERIALIZED (
+    SELECT row_key, category, term, signed_uses * weight AS push
     FROM (SELECT row_key, term, bucket_no, sum(sign) AS signed_uses FROM hashed GROUP BY ALL)
-    JOIN (SELECT DISTINCT row_key, norm FROM cells) USING (row_key)
-    JOIN coefficients USING (bucket_no) JOIN margins USING (row_key, category)
-    WHERE prediction = 1)
+    JOIN coefficients USING (bucket_no)),
+pushes AS (
+    SELECT row_key AS id, category, term, push / norm AS contribution
+    FROM (SELECT * FROM weighed
+          SEMI JOIN (SELECT * FROM margins WHERE prediction = 1) USING (row_key, category))
+    JOIN (SELECT DISTINCT row_key, norm FROM cells) USING (row_key))
 SELECT id, category,
        CAST(row_number() OVER (PARTITION BY id, category ORDER BY contribution DESC, term) AS INT)
            AS position,
