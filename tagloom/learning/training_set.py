@@ -11,9 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.kernels import gradients
 from tagloom.kernels.blocks import Block, Problems
-from tagloom.kernels.gradients import GradientSum, settle_worker
+from tagloom.kernels.gradients import SUMS, add_up, settle_worker, to_batch, transposed
 from tagloom.operators.features import vector_cells
 from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently
@@ -98,29 +97,28 @@ class TrainingSet:
         Each task adds up its own blocks. While the tasks' totals are too large to gather, further
         stages add them up ``SUM_FAN_IN`` at a time.
         """
-        shape = points.T.shape
-        weights = self.spark.sparkContext.broadcast(np.ascontiguousarray(points.T))
+        shape, broadcast = points.shape, self.spark.sparkContext.broadcast(points)
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             settle_worker()
-            total = GradientSum(*shape)
+            weights = np.ascontiguousarray(broadcast.value.T)
+            loss, gradient = np.zeros(shape[0]), np.zeros_like(weights)
             for block in Block.read_all(batches):
-                block.add_loss(weights.value, problems, total.loss, total.gradient)
-            yield total.to_batch()
+                block.add_loss(weights, problems, loss, gradient)
+            yield to_batch(loss, transposed(gradient))
 
         def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield GradientSum(*shape).add_batches(batches).to_batch()
+            yield to_batch(*add_up(batches, shape))
 
-        totals, n_totals = self._blocks.mapInArrow(add_blocks, gradients.SCHEMA), self.partitions
+        totals, n_totals = self._blocks.mapInArrow(add_blocks, SUMS), self.partitions
         while n_totals > 1 and n_totals * points.size > MAX_COLLECTED_CELLS:
             n_totals = math.ceil(n_totals / SUM_FAN_IN)
             totals = totals.repartitionById(n_totals, F.spark_partition_id())
-            totals = totals.mapInArrow(add_totals, gradients.SCHEMA)
+            totals = totals.mapInArrow(add_totals, SUMS)
         try:
-            total = GradientSum(*shape).add_batches(totals.toArrow().to_batches())
+            return add_up(totals.toArrow().to_batches(), shape)
         finally:
-            weights.destroy()
-        return total.loss, total.gradient.T
+            broadcast.destroy()
 
     def release(self) -> None:
         """Free the cached blocks."""

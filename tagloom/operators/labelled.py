@@ -36,11 +36,12 @@ def for_every_label(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
 def one_row_per_label(table: DataFrame) -> DataFrame:
     """Each distinct id, message and genre of a wide table under every label that it carries."""
     labels = label_columns(table)
+    category = flags.label_at(labels, F.col("label_no")).alias("category")
     return (
         with_flag_list(table)
-        .select("id", "message", "genre", F.posexplode("actual").alias("label_no", "flag"))
-        .where(F.col("flag") == 1)
-        .select(flags.label_at(labels, F.col("label_no")).alias("category"), "*")
-        .drop("label_no", "flag")
-        .distinct()
+        .groupBy("id", "message", "genre")
+        .agg(flags.sums("actual", len(labels)).alias("counts"))
+        .select("*", F.posexplode("counts").alias("label_no", "count"))
+        .where(F.col("count") > 0)
+        .select(category, "id", "message", "genre")
     )
