@@ -68,7 +68,7 @@ def test_request_streams(spark, awkward_data, rehearsal, job, wanted, sql):
     # Some requests are sent in the hour that this zone skips in spring.
     with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         rehearsal.run(partial(job, spark, awkward_data), "incoming")
-    written = read_table(spark, rehearsal.target).where(wanted)
+    written = read_table(spark, rehearsal.target).where(wanted).drop("batch")
     assert_same_table(written.toArrow(), run_sql(awkward_data, sql))
 
 
