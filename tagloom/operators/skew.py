@@ -1,24 +1,26 @@
 """Joins and rankings that stay balanced when one key holds much of a table."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 100
+from tagloom.session import shuffle_partitions
 
+MIN_HOT_KEY_ROWS = 100_000
 
-def _shards_of_hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> dict:
-    most_shards = 4 * rows.sparkSession.sparkContext.defaultParallelism
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_KEY_ROWS) -> pa.Table:
+    """Every key with more than half a partition's share of the rows, and its ``_shards``.
+
+    With P shuffle partitions there are fewer than 2P such keys and 4P shards, whatever the data.
+    """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > hot_key_rows).orderBy(F.desc("_rows"))
-    return {
-        value: min(math.ceil(n_rows / hot_key_rows), most_shards)
-        for value, n_rows in hottest.take(MAX_HOT_KEYS)
-    }
+    total = counts.agg(F.sum("_rows")).scalar()
+    share = F.greatest(total / (2 * shuffle_partitions(rows.sparkSession)), F.lit(min_rows))
+    shards = counts.select(key, F.ceil(F.col("_rows") / share).cast("int").alias("_shards"))
+    return shards.where(F.col("_shards") > 1).toArrow()
 
 
 def salted_join(
@@ -26,9 +28,9 @@ def salted_join(
     other: DataFrame,
     key: str,
     how: str = "inner",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    min_rows: int = MIN_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """An inner or left equi-join that deals the hottest keys of ``skewed`` out over many tasks.
+    """An inner or left equi-join that deals every hot key of ``skewed`` out over many tasks.
 
     A count over the key column finds them. Their rows get a salt, and only their partners in
     ``other`` are copied, once per salt. All other keys are joined as they are, so the result is
@@ -37,15 +39,18 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot be salted")
-    shards = _shards_of_hot_keys(skewed, key, hot_key_rows)
-    if not shards:
+    hot = hot_keys(skewed, key, min_rows)
+    if not hot.num_rows:
         return skewed.join(other, key, how)
-    key_type = skewed.schema[key].dataType
-    entries = ((F.lit(value).cast(key_type), F.lit(n)) for value, n in shards.items())
-    n_shards = F.coalesce(F.create_map(*chain.from_iterable(entries))[F.col(key)], F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), n_shards).cast("int")
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return skewed.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    shards = F.broadcast(skewed.sparkSession.createDataFrame(hot))
+    n_shards = F.coalesce("_shards", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(shards, key, "left").withColumn("_salt", salt).drop("_shards")
+
+    dealt = with_salt(skewed, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), n_shards).cast("int"))
+    copies = with_salt(other, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def top_per_group(

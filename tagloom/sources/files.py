@@ -40,14 +40,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
-    def qualified(name: str) -> str:
-        system, location = locate(spark, name)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{uri(spark, path)}/".startswith(f"{uri(spark, folder)}/")
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:

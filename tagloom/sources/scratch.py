@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from tagloom.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _root(spark: SparkSession) -> str:
     root = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -22,13 +25,12 @@ def _root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagloom-"))
-    return spark.sparkContext.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that lasts until the application ends."""
-    path = files.join(_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = files.join(_root(spark), f"tagloom-{purpose}-{uuid.uuid4().hex}")
     system, location = files.locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -47,9 +49,24 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Let what is materialized without a folder inside a job or batch last only until it ends."""
+    with temporary_folder(spark, purpose) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows once, below ``folder`` or a new one, and read them without their lineage."""
+    """Compute the rows once and read them without their lineage.
+
+    They are kept below ``folder``, else in the enclosing ``scope``, else in a new folder.
+    """
     spark = rows.sparkSession
-    path = files.join(folder or new_folder(spark, "table"), uuid.uuid4().hex)
+    folder = folder or _scope_folder.get() or new_folder(spark, "table")
+    path = files.join(folder, uuid.uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -33,7 +33,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how, columns):
     skewed = mostly_one_id(spark, 6000).select(columns)
     other = spark.range(4000).select((F.col("id") % 3000).alias("id"), F.col("id").alias("m"))
     with overridden(spark, NO_BROADCASTS):
-        joined = salted_join(skewed, other, "id", how, hot_key_rows=100)
+        joined = salted_join(skewed, other, "id", how, min_rows=100)
         assert bag(joined) == bag(skewed.join(other, "id", how))
         loads = bag(joined.select("id", F.spark_partition_id()))
     hot = [n for (key, _), n in loads.items() if key == 0]
