@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 2**22
-_ROW_OVERHEAD_BYTES = 64
+BATCH_ROWS = 2**16
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,13 +61,19 @@ def lists_from(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 
 
 def sized_batches(
-    batches: Iterable[pa.RecordBatch], *columns: str, target_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch],
+    *columns: str,
+    target_bytes: int = BATCH_BYTES,
+    max_rows: int = BATCH_ROWS,
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the row that brings ``columns`` to the target size."""
+    """The same rows in batches that end with the row that brings ``columns`` to the target size.
+
+    Each row also counts for its share of ``max_rows``, which bounds batches of very short texts.
+    """
     held, room = [], target_bytes
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
-        offsets, start = offsets_of(sizes + _ROW_OVERHEAD_BYTES), 0
+        offsets, start = offsets_of(sizes + 1 + target_bytes // max_rows), 0
         while start < len(batch):
             stop = min(np.searchsorted(offsets, offsets[start] + room), len(batch))
             held.append(batch.slice(start, stop - start))

@@ -14,6 +14,7 @@ from tagloom.llm.expressions import sha256
 from tagloom.llm.html_text import extract_main_text
 from tagloom.llm.language_id import fit_languages
 from tagloom.llm.licenses import scan_licenses
+from tagloom.llm.near_dedup import NearDuplicates
 from tagloom.llm.packing import cut_pieces, place_pieces
 from tagloom.llm.stupid_backoff import StupidBackoff
 from tagloom.llm.token_files import read_token_files, write_token_files
@@ -61,6 +62,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts linked by three quarters of their five-word shingles."""
+    return NearDuplicates().components(table(spark, data_dir))
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a trigram model of all the other documents."""
     return StupidBackoff().score(table(spark, data_dir))
