@@ -7,6 +7,8 @@ from tagloom.llm.common import settle
 from tagloom.session import shuffle_partitions
 
 MIN_HOT_ROWS = 32
+# Salts per partition. With only one, chance would give some partitions several and others none.
+_SALTS = 32
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -21,7 +23,7 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     packed = F.struct(*(total.alias(name) for name, total in totals.items()))
     groups = rows.groupBy(key).agg(F.count("*").alias("_rows"), packed.alias("_hot"))
     hot, is_hot = groups.where(F.col("_rows") > share).drop("_rows"), F.col("_hot").isNotNull()
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(n_partitions)))
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS * n_partitions)))
     within = Window.partitionBy(key, "_salt")
     found = {
         name: F.when(is_hot, F.col("_hot")[name]).otherwise(total.over(within))

@@ -137,6 +137,10 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             self._n_link_chars += len(data.strip()) * element.in_link
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for the start of a comment, as browsers do."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._open[-1].path, text, min(self._n_link_chars, len(text))))
