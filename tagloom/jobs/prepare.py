@@ -1,8 +1,7 @@
 """Turning a raw delivery into the stored wide table, or merging it into one."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tagloom import schema
 from tagloom.operators import prepare
+from tagloom.schema import InputError, conformed
 from tagloom.session import concurrently
 from tagloom.sources import csv, files, scratch
-from tagloom.sources.tables import check_apart, read_table, write_table
+from tagloom.sources.tables import check_apart, location, read_table, write_table
 from tagloom.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -21,77 +21,95 @@ log = logging.getLogger(__name__)
 FORMATS = ("csv", "parquet")
 
 
-class EmptyDelivery(ValueError):
-    """A delivery holds no usable pair, so its labels cannot be named."""
+class EmptyDelivery(InputError):
+    """A delivery holds no string with the stated number of labels."""
 
 
 @dataclass(frozen=True)
 class Delivery:
     """Where a delivery's two inputs lie and how to read them.
 
-    Without ``labels``, the names of the ``n_labels`` labels are taken from the data.
+    The messages need the columns ``id`` and ``message``, and the labels ``id`` and ``categories``,
+    in any order. All other columns are passed through. The names and the number of the labels are
+    taken from the data unless they are given. A ``strict`` delivery fails on a CSV record that
+    cannot be read; any other sets such records aside.
     """
 
     messages: str
     categories: str
     format: str = "csv"
-    multi_line: bool = True
     labels: Sequence[str] | None = None
-    n_labels: int = schema.N_LABELS
+    n_labels: int | None = None
+    strict: bool = False
 
     def __post_init__(self):
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {self.format!r}")
 
 
-@contextmanager
-def _opened(spark: SparkSession, delivery: Delivery) -> Iterator[list[DataFrame]]:
-    """The two inputs. CSV is parsed once, up front, so bad files fail before any output."""
+def _inputs(spark: SparkSession, delivery: Delivery) -> tuple[list[DataFrame], DataFrame | None]:
+    """The two inputs and their unreadable records. A bad input fails here, before any output."""
+    texts = [(delivery.messages, "message"), (delivery.categories, "categories")]
     if delivery.format == "parquet":
-        yield [
-            read_table(spark, delivery.messages, schema.MESSAGES),
-            read_table(spark, delivery.categories, schema.CATEGORIES),
-        ]
-        return
-    inputs = [
-        csv.read_csv(spark, delivery.messages, schema.MESSAGE_COLUMNS, delivery.multi_line),
-        csv.read_csv(spark, delivery.categories, schema.CATEGORY_COLUMNS, delivery.multi_line),
-    ]
-    with scratch.temporary_folder(spark, "delivery") as folder:
-        yield concurrently(spark, [partial(scratch.materialize, rows, folder) for rows in inputs])
-
-
-def _label_names(delivery: Delivery, messages: DataFrame, categories: DataFrame) -> list[str]:
-    labels = delivery.labels or prepare.discover_labels(messages, categories, delivery.n_labels)
+        return [
+            conformed(read_table(spark, path), f"id BIGINT, {text} STRING", path, keep_others=True)
+            for path, text in texts
+        ], None
+    scans = [partial(csv.scan_csv, spark, path, ["id", text]) for path, text in texts]
+    tables, unreadable = concurrently(spark, scans), []
+    for table, (path, _) in zip(tables, texts):
+        if delivery.strict:
+            csv.refuse_unreadable(table, path)
+        unreadable.append(table.unreadable.withColumn("input", F.lit(path)))
+    return [table.rows for table in tables], DataFrame.union(*unreadable)
+
+
+def _label_names(
+    delivery: Delivery, messages: DataFrame, categories: DataFrame, n_labels: int
+) -> list[str]:
+    labels = delivery.labels or prepare.discover_labels(messages, categories, n_labels)
+    if not labels and delivery.n_labels not in (None, schema.N_LABELS):
+        raise EmptyDelivery(f"no message has a valid string of {n_labels} labels")
     if not labels:
-        raise EmptyDelivery(f"no message has a valid string of {delivery.n_labels} labels")
-    return prepare.usable_column_names(labels)
+        log.warning("no message has a valid string of %d labels", n_labels)
+        labels = schema.LABELS if n_labels == schema.N_LABELS else [""] * n_labels
+    return prepare.usable_column_names(labels, prepare.leading_columns(messages, categories))
+
+
+def _clean_rows(spark: SparkSession, delivery: Delivery, quarantine: str) -> DataFrame:
+    """A delivery's clean rows, after all that is set aside has been written."""
+    inputs, unreadable = _inputs(spark, delivery)
+    n_labels = len(delivery.labels or ()) or delivery.n_labels
+    n_labels = n_labels or prepare.usual_item_count(inputs[1]) or schema.N_LABELS
+    actions = [
+        partial(_label_names, delivery, *inputs, n_labels),
+        partial(write_table, prepare.rejected_pairs(*inputs, n_labels), quarantine),
+    ]
+    if unreadable is not None:
+        actions.append(partial(write_table, unreadable, files.beside(quarantine, "records")))
+    labels, *_ = concurrently(spark, actions)
+    log.info("the delivery has %d labels; what was set aside is in %s*", n_labels, quarantine)
+    return prepare.clean_rows(*inputs, labels)
 
 
-@contextmanager
-def _cleaned(spark: SparkSession, delivery: Delivery, quarantine: str) -> Iterator[DataFrame]:
-    """A delivery's clean rows, after its other pairs have been written to the quarantine."""
-    with _opened(spark, delivery) as inputs:
-        n_labels = len(delivery.labels) if delivery.labels else delivery.n_labels
-        find_names = partial(_label_names, delivery, *inputs)
-        set_aside = partial(write_table, prepare.rejected_pairs(*inputs, n_labels), quarantine)
-        labels, _ = concurrently(spark, [find_names, set_aside])
-        log.info("the delivery has %d labels; rejected pairs are in %s", n_labels, quarantine)
-        yield prepare.clean_rows(*inputs, labels)
+def _quarantine(spark: SparkSession, inputs: list[str], target: str, given: str | None) -> str:
+    quarantine = given or files.beside(target, "quarantine")
+    check_apart(spark, inputs, [target, quarantine, files.beside(quarantine, "records")])
+    return quarantine
 
 
 def prepare_delivery(
     spark: SparkSession, delivery: Delivery, target: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Replace the table at ``target`` with the clean rows of a delivery.
+    """Replace the table ``target`` with the clean rows of a delivery.
 
-    Pairs whose labels cannot be decoded go to ``quarantine``, by default beside the target. The
-    target is written last, so a run that fails on its input leaves the earlier table as it was.
+    Pairs whose labels cannot be decoded go to ``quarantine``, by default beside the target, and
+    unreadable CSV records to ``<quarantine>_records``. A run that fails, on its input or while it
+    writes, leaves the earlier table as it was.
     """
-    quarantine = quarantine or files.beside(target, "quarantine")
-    check_apart(spark, [delivery.messages, delivery.categories], [target, quarantine])
-    with _cleaned(spark, delivery, quarantine) as rows:
-        return write_table(rows, target)
+    quarantine = _quarantine(spark, [delivery.messages, delivery.categories], target, quarantine)
+    with scratch.scope(spark, "delivery"):
+        return write_table(_clean_rows(spark, delivery, quarantine), target)
 
 
 def merge_delivery(
@@ -99,16 +117,17 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge a delivery into the table at ``target``, which starts as a copy of ``stored``.
 
-    An id with clean rows in the delivery gets exactly those rows, and all other rows stay. Only
-    the delivery is written, and it takes effect in one step.
+    An id with clean rows in the delivery gets exactly those rows, and all other rows stay. A
+    delivery whose columns are not the table's is refused. The merge takes effect in one step.
     """
-    quarantine = quarantine or files.beside(target, "quarantine")
-    check_apart(spark, [delivery.messages, delivery.categories, stored], [target, quarantine])
-    table = UpsertTable(spark, target)
-    if not table.exists():
-        log.info("starting %s as a copy of %s", target, stored)
-        table.replace(read_table(spark, stored))
-    with _cleaned(spark, delivery, quarantine) as rows:
+    inputs = [delivery.messages, delivery.categories, stored]
+    quarantine = _quarantine(spark, inputs, target, quarantine)
+    table = UpsertTable(spark, location(spark, target))
+    with scratch.scope(spark, "delivery"):
+        rows = _clean_rows(spark, delivery, quarantine)
+        if not table.exists():
+            log.info("starting %s as a copy of %s", target, stored)
+            table.replace(read_table(spark, stored))
         table.upsert(rows, "id")
     return table.read()
 

@@ -2,28 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags
 from tagloom.functions.literals import array_of
-from tagloom.schema import MESSAGE_COLUMNS, label_columns, quoted
+from tagloom.schema import LABEL_MARK, MESSAGE_COLUMNS, label_columns, marked_labels, quoted
 
 
 def with_flag_list(table: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
     """The message columns of a wide table, and its label columns as one list ``actual``."""
     labels = label_columns(table) if labels is None else labels
     leading = table.columns[: len(MESSAGE_COLUMNS)]
+    if marked_labels(table):
+        leading, absent = MESSAGE_COLUMNS, {"original", "genre"}.difference(table.columns)
+        table = table.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     return table.select(*map(quoted, leading), flags.from_columns(labels).alias("actual"))
 
 
-def widen(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The message columns, then one column per label from the digit string ``flags``."""
-    columns = [
-        f"CAST(substring(flags, {place}, 1) AS INT) AS {quoted(label)}"
+def label_values(digits: str, labels: Sequence[str]) -> list[Column]:
+    """One marked column per label from a column with a string of digits."""
+    return [
+        F.expr(f"CAST(substring({digits}, {place}, 1) AS INT)").alias(label, metadata=LABEL_MARK)
         for place, label in enumerate(labels, 1)
     ]
-    return rows.selectExpr(*MESSAGE_COLUMNS, *columns)
 
 
 def for_every_label(counts: DataFrame, labels: Sequence[str]) -> DataFrame:

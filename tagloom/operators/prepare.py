@@ -8,14 +8,14 @@ times reaches the join as its few distinct answers.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import packed
 from tagloom.functions.missing import null_if_missing
-from tagloom.operators.labelled import widen
+from tagloom.operators.labelled import label_values
 from tagloom.operators.skew import salted_join
-from tagloom.schema import MESSAGE_COLUMNS, N_LABELS
+from tagloom.schema import MESSAGE_COLUMNS, N_LABELS, quoted
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,35 @@ def join_labels(messages: DataFrame, categories: DataFrame) -> DataFrame:
     return salted_join(categories, messages, "id").select(*messages.columns, "categories")
 
 
+def _others(table: DataFrame, *known: str) -> list[str]:
+    """A table's further columns: the usual ones in their order, and then the rest by name."""
+    names = set(table.columns).difference(known)
+    usual = [name for name in MESSAGE_COLUMNS if name in names]
+    return usual + sorted(names.difference(usual))
+
+
+def _cleaned(table: DataFrame, names: Sequence[str]) -> list[Column]:
+    """The named columns, with missing-value markers in text turned into null."""
+    kinds, columns = dict(table.dtypes), {name: F.col(quoted(name)) for name in names}
+    return [
+        (null_if_missing(column) if kinds[name] == "string" else column).alias(name)
+        for name, column in columns.items()
+    ]
+
+
 def clean_messages(messages: DataFrame) -> DataFrame:
     """The messages with missing-value markers turned into null."""
-    key, *texts = MESSAGE_COLUMNS
-    return messages.select(key, *[null_if_missing(F.col(name)).alias(name) for name in texts])
+    return messages.select("id", *_cleaned(messages, _others(messages, "id")))
+
+
+def usual_item_count(categories: DataFrame) -> int | None:
+    """The commonest number of items in the strings that are not missing, the smallest on a tie."""
+    string = null_if_missing(F.col("categories"))
+    unseparated = F.replace(string, F.lit(packed.SEPARATOR))
+    n_items = F.octet_length(string) - F.octet_length(unseparated) + 1
+    counts = categories.groupBy(n_items.alias("n_items")).count().dropna()
+    commonest = counts.orderBy(F.desc("count"), "n_items").first()
+    return commonest and commonest.n_items
 
 
 def valid_rows(categories: DataFrame, n_labels: int = N_LABELS) -> DataFrame:
@@ -74,9 +99,9 @@ def discover_labels(
     return names.split(packed.SEPARATOR)
 
 
-def usable_column_names(labels: Sequence[str]) -> list[str]:
+def usable_column_names(labels: Sequence[str], leading: Sequence[str] = ()) -> list[str]:
     """The labels as column names. One that is empty or already taken is named by its place."""
-    taken = set(MESSAGE_COLUMNS)
+    taken = {name.lower() for name in (*MESSAGE_COLUMNS, *leading)}
     names = []
     for place, label in enumerate(labels):
         name = label
@@ -89,22 +114,38 @@ def usable_column_names(labels: Sequence[str]) -> list[str]:
     return names
 
 
+def leading_columns(messages: DataFrame, categories: DataFrame) -> list[str]:
+    """The columns of the wide table before its labels. A name on both sides is made to differ."""
+    names = ["id", *_others(messages, "id")]
+    for name in _others(categories, "id", "categories"):
+        while name.lower() in map(str.lower, names):
+            name = f"{name}_labels"
+        names.append(name)
+    return names
+
+
 def clean_rows(messages: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The wide table of a delivery: each distinct text of an id with each distinct set of flags.
 
     Pairs of distinct rows are distinct, so nothing is left to fold after the join. Both sides are
     shuffled for the join alone, which lets adaptive execution split an id that is still large.
     """
-    texts = clean_messages(messages).distinct()
-    answers = decoded_rows(categories, len(labels)).distinct()
-    return widen(texts.join(answers, "id"), labels)
+    texts, leading = clean_messages(messages), leading_columns(messages, categories)
+    passed = _cleaned(categories, _others(categories, "id", "categories"))
+    answers = valid_rows(categories, len(labels))
+    answers = answers.select("id", *passed, packed.flags(F.col("categories")))
+    pairs = texts.distinct().join(answers.distinct(), "id")
+    numbered = [F.col(f"_{place}").alias(name) for place, name in enumerate(leading)]
+    by_place = pairs.toDF(*(f"_{place}" for place in range(len(leading))), "flags")
+    return by_place.select(*numbered, *label_values("flags", labels))
 
 
 def rejected_pairs(
     messages: DataFrame, categories: DataFrame, n_labels: int = N_LABELS
 ) -> DataFrame:
     """The pairs that ``clean_rows`` sets aside, each once with its reason and its ``copies``."""
-    texts = count_copies(clean_messages(messages), "message_copies")
+    usual = messages.select([name for name in MESSAGE_COLUMNS if name in messages.columns])
+    texts = count_copies(clean_messages(usual), "message_copies")
     rejected = count_copies(invalid_rows(categories, n_labels))
     return (
         texts.join(rejected, "id")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # The standard labels, in the order in which packed strings and flag lists hold them.
 LABELS = tuple(
@@ -16,22 +17,30 @@ LABELS = tuple(
 N_LABELS = len(LABELS)
 
 MESSAGE_COLUMNS = ("id", "message", "original", "genre")
-CATEGORY_COLUMNS = ("id", "categories")
+# The column metadata that tells the labels of a prepared table from the columns passed through.
+LABEL_MARK = {"role": "label"}
 
 MESSAGES = "id BIGINT, message STRING, original STRING, genre STRING"
 CATEGORIES = "id BIGINT, categories STRING"
 CSV_RECORDS = "record_id BIGINT, raw_text STRING"
 DOCUMENTS = "doc_id BIGINT, text STRING"
+TEXTS = "id BIGINT, message STRING"
 REQUESTS = (
     "id BIGINT, message STRING, sender_id BIGINT, sent_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
 )
 REVIEWS = "id BIGINT, actual ARRAY<INT>, predicted ARRAY<INT>"
+REVIEW_LOG = "review_id BIGINT, id BIGINT, actual ARRAY<INT>, reviewed_at TIMESTAMP_NTZ"
+ANNOTATIONS = "id BIGINT, annotator_id BIGINT, labelled_at TIMESTAMP_NTZ, categories STRING"
 NOUNS = "lemma STRING"
 NOUN_EXCEPTIONS = "form STRING, lemma STRING, entry_no INT"
 COEFFICIENTS = "category STRING, bucket_no INT, weight DOUBLE"
 INTERCEPTS = "category STRING, label_no INT, intercept DOUBLE"
 
 
+class InputError(ValueError):
+    """An input does not have the form that a job needs."""
+
+
 def quoted(name: str) -> str:
     """Quote a column name. Label names come from data and may hold any character."""
     return "`" + name.replace("`", "``") + "`"
@@ -42,6 +51,35 @@ def wide(labels: Sequence[str]) -> str:
     return ", ".join([MESSAGES, *(f"{quoted(label)} INT" for label in labels)])
 
 
+def marked_labels(table: DataFrame) -> list[str]:
+    """The columns that carry ``LABEL_MARK``."""
+    return [field.name for field in table.schema if LABEL_MARK.items() <= field.metadata.items()]
+
+
 def label_columns(table: DataFrame) -> list[str]:
-    """The labels of a wide table: every column after the four message columns."""
-    return table.columns[len(MESSAGE_COLUMNS) :]
+    """The labels of a wide table: the marked columns, or else every one after the first four."""
+    return marked_labels(table) or table.columns[len(MESSAGE_COLUMNS) :]
+
+
+def check_columns(columns: Sequence[str], required: Sequence[str], source: str) -> None:
+    """Refuse an input that lacks a required column."""
+    if missing := [name for name in required if name not in columns]:
+        raise InputError(f"{source} lacks the columns {missing}; it has {list(columns)}")
+
+
+def conformed(rows: DataFrame, schema: str, source: str, keep_others: bool = False) -> DataFrame:
+    """The schema's columns in its types, perhaps followed by the others.
+
+    Reading Parquet with a declared schema would turn an absent column into nulls without a word.
+    """
+    declared, found = StructType.fromDDL(schema), dict(rows.dtypes)
+    check_columns(rows.columns, declared.names, source)
+    kinds = {field.name: field.dataType.simpleString() for field in declared}
+    if list(kinds.items()) == rows.dtypes:
+        return rows
+    columns = [
+        quoted(name) if found[name] == kind else f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}"
+        for name, kind in kinds.items()
+    ]
+    others = [quoted(name) for name in found if keep_others and name not in kinds]
+    return rows.selectExpr(*columns, *others)

@@ -1,12 +1,19 @@
 """Setting up a Spark session and submitting work to it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_OVERRIDING = threading.Lock()
+# For each overridden setting, the values of the open blocks, newest first, and then its own.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,22 +41,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply session settings inside a block and put the earlier ones back afterwards.
+
+    Blocks in different threads may overlap: a setting is restored when the last of them ends.
+    """
+    with _OVERRIDING:
+        for key, value in settings.items():
+            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).insert(0, value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _OVERRIDING:
+            for key, value in settings.items():
+                values = _overrides[spark, key]
+                values.remove(value)
+                if values[0] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[0])
+                if len(values) == 1:
+                    del _overrides[spark, key]
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, in the caller's job group, for their results."""
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    inherit = inheritable_thread_target(spark)
+    inheriting = [inherit(partial(copy_context().run, action)) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(lambda action: action(), inheriting))

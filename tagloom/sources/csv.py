@@ -2,16 +2,27 @@
 
 The dialect is RFC 4180: a field with a comma, quote or line break is wholly quoted, inner quotes
 are doubled, and backslashes and spaces are plain text.
+
+Spark's own reader gives a file with quoted line breaks to a single task. Here a file is read as
+lines by many tasks. A first pass tells for each split whether it begins inside a quoted field, the
+second joins lines into records, and only the records that cross a border are shuffled.
 """
 
+import csv
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.missing import null_if_missing
-from tagloom.schema import MESSAGE_COLUMNS
+from tagloom.kernels.lines import ends_inside, join_lines, sum_up_splits
+from tagloom.schema import MESSAGE_COLUMNS, InputError, check_columns, quoted
+from tagloom.session import overridden
+from tagloom.sources.scratch import materialize
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -19,58 +30,47 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Possessive repeats keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+# Only a quote at the start of a field opens it, so a stray one spoils no other record.
+_LEAVES_FIELD_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
-def _as_id(text: Column) -> Column:
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+class CsvTable(NamedTuple):
+    """The good ``rows`` of some files, and the ``status`` and ``raw_text`` of the ``unreadable``."""
 
+    rows: DataFrame
+    unreadable: DataFrame
 
-def _is_bad_id(text: Column) -> Column:
-    return text.isNotNull() & _as_id(text).isNull()
 
+def _as_id(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
-) -> DataFrame:
-    """Read headed CSV files with a numeric ``id`` first and text after it.
 
-    Missing-value markers and absent trailing fields become null. A wrong header, a field too many
-    or an id that is no integer fails the read. Files are not split between tasks while
-    ``multi_line`` is on, so turn it off for huge files whose fields hold no line breaks.
-    """
-    key, *texts = columns
-    raw = (
-        spark.read.schema(", ".join(f"{name} STRING" for name in [*columns, "_misfit"]))
-        .options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-        .option("columnNameOfCorruptRecord", "_misfit")
-        # Left unset, this makes the parser swallow NUL characters next to quotes.
-        .option("charToEscapeQuoteEscaping", '"')
-        .csv(path)
-    )
-    written, misfit = null_if_missing(F.col(key)), F.col("_misfit")
-    is_short = misfit.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{len(texts)}}}+[\r\n]*+\z")
+def _field_value(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return null_if_missing(F.when(field.startswith('"'), inner).otherwise(field))
 
-    def failure(problem: str, found: Column) -> Column:
-        return F.raise_error(F.concat(F.lit(f"{path}: {problem}: "), found))
 
-    checked_key = (
-        F.when(~is_short, failure("the record does not fit the header", misfit))
-        .when(_is_bad_id(written), failure(f"{key} is not an integer", written))
-        .otherwise(_as_id(written))
+def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the list ``_values`` and the ``status`` of the record in ``raw_text``."""
+    raw, values = F.col("raw_text"), F.col("_values")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"), 1)
+    key = F.get(values, columns.index("id"))
+    status = (
+        F.when(~raw.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "bad_quoting")
+        .when(F.size(values) > len(columns), "too_many_fields")
+        .when(key.isNotNull() & _as_id(key).isNull(), "bad_id")
+        .otherwise("ok")
     )
-    values = [null_if_missing(F.col(name)).alias(name) for name in texts]
-    return raw.select(checked_key.alias(key), *values)
+    parsed = records.withColumn("_values", F.transform(fields, _field_value))
+    return parsed.withColumn("status", status)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files that ``read_csv`` reads back."""
-    rows.write.options(**_DIALECT, quoteAll=True).csv(path)
-
-
-def _field_value(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return null_if_missing(F.when(field.startswith('"'), inner).otherwise(field))
+def _typed(columns: Sequence[str]) -> list[Column]:
+    values = F.when(F.col("status") == "ok", F.col("_values"))
+    texts = {name: F.get(values, place) for place, name in enumerate(columns)}
+    return [(_as_id(text) if name == "id" else text).alias(name) for name, text in texts.items()]
 
 
 def parse_records(records: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
@@ -80,24 +80,102 @@ def parse_records(records: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS)
     ``too_many_fields``, ``bad_id`` or ``ok``, and only ``ok`` rows have values. Spark's own parser
     repairs stray quotes silently, which is why records are matched against the dialect instead.
     """
-    key, *texts = columns
-    raw, values = F.col("raw_text"), F.col("_values")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"), 1)
-    status = (
-        F.when(~raw.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "bad_quoting")
-        .when(F.size(values) > len(columns), "too_many_fields")
-        .when(_is_bad_id(F.get(values, 0)), "bad_id")
-        .otherwise("ok")
+    filled = records.where(~F.col("raw_text").isin("", ",".join(columns)))
+    return _with_values(filled, columns).select(*records.columns, "status", *_typed(columns))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    line = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
+        line,
+        (line.contains('"') & line.rlike(_LEAVES_FIELD_OPEN)).alias("opens"),
+        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LEAVES_FIELD_OPEN)).alias("stays"),
     )
-    ok = F.col("status") == "ok"
+
+
+def _splits_begun_inside(lines: DataFrame) -> set[tuple[int, int]]:
+    """The splits that begin inside a quoted field. One row per split is gathered to find them."""
+    answers = lines.where("is_split").select("file", "split", "opens", "stays")
+    splits, inside = answers.mapInArrow(sum_up_splits, answers.schema).toArrow().to_pandas(), set()
+    for file, own in splits.sort_values("split").groupby("file"):
+        states = ends_inside(own.opens.to_numpy(), own.stays.to_numpy(), False)
+        inside.update((file, split) for split in own["split"].to_numpy()[1:][states[:-1]].tolist())
+    return inside
+
+
+def _across_borders(parts: DataFrame) -> DataFrame:
+    """The records that were cut by the border of a split, put together again."""
+    is_start = F.col("kind") == "start"
+    record_no = F.count_if(is_start).over(Window.partitionBy("file").orderBy("split", is_start))
+    texts = F.sort_array(F.collect_list(F.struct("split", "raw_text")))["raw_text"]
     return (
-        records.where(~raw.isin("", ",".join(columns)))
-        .withColumn("_values", F.transform(fields, _field_value))
-        .withColumn("status", status)
-        .select(
-            *records.columns,
-            "status",
-            F.when(ok, _as_id(F.get(values, 0))).alias(key),
-            *[F.when(ok, F.get(values, at)).alias(name) for at, name in enumerate(texts, 1)],
-        )
+        parts.withColumn("record_no", record_no)
+        .groupBy("file", "record_no")
+        .agg(F.min("split").alias("split"), F.array_join(texts, "\n").alias("raw_text"))
+        .select("file", "split", F.lit("whole").alias("kind"), "raw_text")
     )
+
+
+def _parsed(records: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
+    """The records with their values. Only those that are not plainly good keep their text."""
+    raw, is_part = F.col("raw_text"), F.col("kind").isin("start", "rest")
+    without_return = F.when(raw.endswith("\r") & ~is_part, F.left(raw, F.length(raw) - 1))
+    filled = records.withColumn("raw_text", without_return.otherwise(raw))
+    filled = filled.where(is_part | ~raw.isin("", header))
+    is_good = (F.col("kind") == "whole") & (F.col("status") == "ok")
+    return _with_values(filled, columns).withColumn("raw_text", F.when(~is_good, raw))
+
+
+def scan_csv(spark: SparkSession, path: str, required: Sequence[str] = ("id",)) -> CsvTable:
+    """Parse headed CSV files once, into scratch space. ``id`` is a number and all else is text.
+
+    Columns are found by the header, which must have the ``required`` ones and be the same in all
+    files. Missing-value markers and absent trailing fields become null.
+    """
+    lines = _lines(spark, path)
+    header = "".join(lines.select("value").first() or "").removesuffix("\r")
+    columns = next(csv.reader([header]), [])
+    columns = [name or f"unnamed_{place}" for place, name in enumerate(columns)]
+    check_columns(columns, required, path)
+    if len({name.lower() for name in columns}) < len(columns):
+        raise InputError(f"{path} has a column twice: {header}")
+    # Both passes must see the same splits, also if the number of executors changes between them.
+    least_splits = spark.conf.get(_LEAST_SPLITS, str(spark.sparkContext.defaultParallelism))
+    with overridden(spark, {_LEAST_SPLITS: least_splits}):
+        join = partial(join_lines, begin_inside=_splits_begun_inside(lines))
+        records = lines.mapInArrow(join, "file BIGINT, split BIGINT, kind STRING, raw_text STRING")
+        stored = materialize(_parsed(records, header, columns))
+    whole, others = (stored.where(f"kind {test} 'whole'") for test in ("=", "!="))
+    if other := others.orderBy("kind").select("kind", F.left("raw_text", F.lit(1000))).first():
+        if other.kind == "header":
+            raise InputError(f"{path} has two headers: {header} and {other[1]}")
+        whole = whole.union(materialize(_parsed(_across_borders(others), header, columns)))
+    is_good = F.col("status") == "ok"
+    unreadable = whole.where(~is_good).select("status", "raw_text")
+    return CsvTable(whole.where(is_good).select(_typed(columns)), unreadable)
+
+
+def refuse_unreadable(table: CsvTable, path: str) -> None:
+    """Raise an error that shows one of the unreadable records, if there is any."""
+    problems = {
+        "bad_id": "id is not an integer",
+        "bad_quoting": "the record is wrongly quoted",
+        "too_many_fields": "the record does not fit the header",
+    }
+    if bad := table.unreadable.select("status", F.left("raw_text", F.lit(1000))).first():
+        raise InputError(f"{path}: {problems[bad.status]}: {bad[1]}")
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of ``scan_csv``, for files that must hold no unreadable record."""
+    table = scan_csv(spark, path, columns)
+    refuse_unreadable(table, path)
+    return table.rows.select(*map(quoted, columns))
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of headed CSV files that ``read_csv`` reads back."""
+    rows.write.options(**_DIALECT, quoteAll=True).csv(path)

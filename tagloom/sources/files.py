@@ -4,7 +4,10 @@ They go through Hadoop's file system, so they accept every path that Spark accep
 """
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,12 @@ def beside(path: str, suffix: str) -> str:
     return f"{path.rstrip('/')}_{suffix}"
 
 
+def hidden_beside(path: str, suffix: str) -> str:
+    """A path next to ``path`` that readers of the folder above pass over."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}.{name}.{suffix}"
+
+
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
@@ -40,10 +49,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(system.makeQualified(new).getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a new folder that lasts until the block ends."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} is already there")
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would give it."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+    return system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/").rstrip("/")
 
 
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
@@ -83,14 +118,25 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file, which readers see either whole or not at all."""
+def try_json(spark: SparkSession, path: str) -> dict | None:
+    """Like ``read_json``, but None for a file that is absent or is being written."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except (Py4JJavaError, json.JSONDecodeError):
+        return None
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file in place."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.draft")
-    stream = system.create(draft)
+    stream = system.create(location)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+
+
+def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file, which readers see either whole or not at all."""
+    write_json(spark, f"{path}.draft", content)
+    move(spark, f"{path}.draft", path)

@@ -1,20 +1,21 @@
 """Saving and loading text models.
 
 A saved model is self-contained: Parquet tables for its weights, labels, lexicon and search results,
-and a manifest with its settings. Every save adds a version, so a reader never meets half a model
-and a running stream can move to the next one.
+and a manifest with its settings and with how each label's fit ended. Every save adds a version, so a
+reader never meets half a model and a running stream can move to the next one.
 """
 
 from dataclasses import asdict
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom import schema
 from tagloom.functions.text import PatternTokenizer, Tokenizer
 from tagloom.learning.classifier import TextModel
-from tagloom.learning.linear_model import LinearModel
+from tagloom.learning.linear_model import FitRecord, LinearModel
 from tagloom.learning.settings import SvmSettings
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.lemmas import Lexicon
@@ -22,6 +23,13 @@ from tagloom.session import concurrently
 from tagloom.sources import files
 from tagloom.sources.versions import Version, Versions
 
+_BARE_SCHEMAS = {
+    "coefficients": schema.COEFFICIENTS,
+    "intercepts": schema.INTERCEPTS,
+    "nouns": schema.NOUNS,
+    "noun_exceptions": schema.NOUN_EXCEPTIONS,
+}
+
 
 class ModelError(Exception):
     """A model is missing, incomplete or cannot be used as it was saved."""
@@ -31,15 +39,25 @@ def _table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def _read_bare(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Tables that were made elsewhere, each checked for the columns that it must have."""
+
+    def read(name: str) -> DataFrame:
+        path = _table_path(folder, name)
+        return schema.conformed(spark.read.parquet(path), _BARE_SCHEMAS[name], path)
+
+    try:
+        return concurrently(spark, [partial(read, name) for name in names])
+    except (schema.InputError, AnalysisException) as error:
+        raise ModelError(f"the tables at {folder} are incomplete: {error}") from error
+
+
 def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """The lexicon in ``nouns.parquet`` and ``noun_exceptions.parquet`` of a folder."""
-    return Lexicon(
-        spark.read.schema(schema.NOUNS).parquet(_table_path(folder, "nouns")),
-        spark.read.schema(schema.NOUN_EXCEPTIONS).parquet(_table_path(folder, "noun_exceptions")),
-    )
+    return Lexicon(*_read_bare(spark, folder, "nouns", "noun_exceptions"))
 
 
-def save_model(model: TextModel, location: str, origin: dict | None = None) -> int:
+def save_model(model: TextModel, location: str | Versions, origin: dict | None = None) -> int:
     """Make this the model at a location, in place of any earlier one, and return its version.
 
     ``origin`` is kept in the manifest, for the caller to say where the model came from.
@@ -51,7 +69,7 @@ def save_model(model: TextModel, location: str, origin: dict | None = None) -> i
         tables["noun_exceptions"] = featurizer.lexicon.exceptions
     if model.search_results is not None:
         tables["search_results"] = model.search_results
-    versions = Versions(spark, location)
+    versions = Versions(spark, location) if isinstance(location, str) else location
     number = versions.unused_number()
 
     def write(name: str, rows: DataFrame) -> dict:
@@ -70,6 +88,8 @@ def save_model(model: TextModel, location: str, origin: dict | None = None) -> i
             "text_column": featurizer.text_column,
         },
         "settings": model.settings and asdict(model.settings),
+        "fit": model.linear.record and asdict(model.linear.record),
+        "curves": model.curves,
         "origin": origin or {},
     }
     versions.commit(number, manifest)
@@ -102,23 +122,22 @@ def load_version(
     elif tokenizer is None:
         raise ModelError(f"the model at {version.path} needs the tokenizer it was fitted with")
     lexicon = Lexicon(tables["nouns"], tables["noun_exceptions"]) if "nouns" in tables else None
+    record = FitRecord(**manifest["fit"]) if manifest.get("fit") else None
     return TextModel(
         TextFeaturizer(lexicon, tokenizer=tokenizer, **manifest["features"]),
-        LinearModel.from_tables(tables["coefficients"], tables["intercepts"]),
+        LinearModel.from_tables(tables["coefficients"], tables["intercepts"], record),
         manifest["settings"] and SvmSettings(**manifest["settings"]),
         tables.get("search_results"),
+        manifest.get("curves"),
     )
 
 
 def _load_bare(spark: SparkSession, folder: str) -> TextModel:
-    names = ("coefficients", "intercepts", "nouns", "noun_exceptions")
-    missing = [name for name in names if not files.exists(spark, _table_path(folder, name))]
-    if len(missing) == len(names):
+    missing = [name for name in _BARE_SCHEMAS if not files.exists(spark, _table_path(folder, name))]
+    if len(missing) == len(_BARE_SCHEMAS):
         raise ModelError(f"there is no complete model at {folder}")
     if missing:
         raise ModelError(f"the model at {folder} is incomplete: it lacks {', '.join(missing)}")
-    linear = LinearModel.from_tables(
-        spark.read.schema(schema.COEFFICIENTS).parquet(_table_path(folder, "coefficients")),
-        spark.read.schema(schema.INTERCEPTS).parquet(_table_path(folder, "intercepts")),
-    )
-    return TextModel(TextFeaturizer(read_lexicon(spark, folder)), linear)
+    coefficients, intercepts, *lexicon = _read_bare(spark, folder, *_BARE_SCHEMAS)
+    linear = LinearModel.from_tables(coefficients, intercepts)
+    return TextModel(TextFeaturizer(Lexicon(*lexicon)), linear)

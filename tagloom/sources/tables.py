@@ -1,58 +1,99 @@
-"""Reading and replacing whole tables."""
+"""Reading and replacing whole tables.
 
+A table is given as a path, or as ``table:NAME`` for one that the session's catalog knows by name.
+"""
+
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.schema import conformed
 from tagloom.sources import files
 from tagloom.sources.upsert_table import UpsertTable
 
 MIN_BYTES_PER_TASK = 2**17
 SPLIT_BYTES = 2**27
+NAMED = "table:"
 
 # What Spark's writers leave in a table folder: data files, markers and partition folders.
 _TABLE_ENTRIES = "{part-*,.*.crc,_SUCCESS,_temporary,*=*}"
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A Parquet file or folder, or the current rows of an ``UpsertTable``."""
-    table = UpsertTable(spark, path)
-    if table.exists():
-        return table.read()
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def location(spark: SparkSession, table: str) -> str:
+    """The path at which a table is written. Named tables lie in their database's folder."""
+    if not table.startswith(NAMED):
+        return table
+    database, _, name = table.removeprefix(NAMED).lower().rpartition(".")
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} cannot name a table")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return files.join(folder, f"{name}.parquet")
+
 
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """A named table, a Parquet file or folder, or the current rows of an ``UpsertTable``.
 
-def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    With a ``schema``, just those columns are read, and a table that lacks one is refused. A named
+    table is also found when the catalog has forgotten it, as one without a metastore does.
+    """
+    if table.startswith(NAMED) and spark.catalog.tableExists(table.removeprefix(NAMED)):
+        rows = spark.table(table.removeprefix(NAMED))
+    else:
+        path = location(spark, table)
+        versioned = UpsertTable(spark, path)
+        rows = versioned.read() if versioned.exists() else spark.read.parquet(path)
+    return conformed(rows, schema, table) if schema else rows
+
+
+def read_texts(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """Like ``read_table``, for text work, which costs far more than the scan.
 
     A table of a few small files would keep most cores idle, so it is spread over them. Larger
     tables split well enough by themselves and are not shuffled.
     """
-    table = read_table(spark, path, schema)
+    rows, path = read_table(spark, table, schema), location(spark, table)
     cores = spark.sparkContext.defaultParallelism
     n_files = files.count_matches(spark, path, "*.parquet")
     if n_files >= cores or not files.exists(spark, path):
-        return table
+        return rows
     size = files.size(spark, path)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks >= 2 * max(n_files, size // SPLIT_BYTES, 1) else table
+    return rows.repartition(tasks) if tasks >= 2 * max(n_files, size // SPLIT_BYTES, 1) else rows
 
 
 def check_apart(spark: SparkSession, inputs: Iterable[str], outputs: Sequence[str]) -> None:
     """Refuse outputs whose replacement would take an input with it."""
     for source in inputs:
         for target in outputs:
-            if files.is_inside(spark, source, target):
+            if files.is_inside(spark, location(spark, source), location(spark, target)):
                 raise ValueError(f"writing {target} would replace the input {source}")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the written copy.
 
-    A path that holds anything but a table is refused, so that a mistyped target costs nothing.
+    The rows are written beside the target and take its place only when they are complete, so a
+    failed write changes nothing. The earlier table is kept in the hidden folder ``.NAME.replaced``
+    next to it. A path that holds anything but a table is refused.
     """
     spark = rows.sparkSession
+    path = location(spark, table)
     if files.count_matches(spark, path, "*") > files.count_matches(spark, path, _TABLE_ENTRIES):
         raise FileExistsError(f"{path} holds something other than a plain table")
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    with files.draft_folder(spark, files.hidden_beside(path, f"draft-{stamp}")) as draft:
+        rows.write.partitionBy(*partition_by).parquet(files.join(draft, "rows"))
+        if files.exists(spark, path):
+            files.move(spark, path, files.join(files.hidden_beside(path, "replaced"), stamp))
+        files.move(spark, files.join(draft, "rows"), path)
+    spark.catalog.refreshByPath(path)
+    if not table.startswith(NAMED):
+        return spark.read.schema(rows.schema).parquet(path)
+    name = table.removeprefix(NAMED)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.catalog.createTable(name, path, "parquet", None if partition_by else rows.schema)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

@@ -1,26 +1,44 @@
 """A Parquet table whose rows can be replaced by key without rewriting the rest."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.operators.skew import salted_join
+from tagloom.sources import files
 from tagloom.sources.versions import Versions
 
 MAX_PENDING_CHANGES = 16
+MAX_PENDING_ROWS = 2_000_000
+MAX_PENDING_SHARE = 0.25
+
+
+def _broadcast_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    return rows.join(F.broadcast(few), key, how)
 
 
 class UpsertTable:
-    """A snapshot and the changes written since, merged when the table is read.
+    """A snapshot and the small changes written since, merged when the table is read.
 
-    An upsert costs as much as its own rows. After ``max_pending`` of them the next one writes a
-    fresh snapshot, which keeps reads short. A stream passes its batch id with every write and
-    asks ``has_batch`` first, so a batch that is replayed after a stop counts once.
+    A small upsert costs as much as its own rows, and readers filter the snapshot by its broadcast
+    keys. Once the pending changes pass ``max_pending`` writes, ``MAX_PENDING_ROWS`` rows or a
+    quarter of the snapshot's bytes, a fresh snapshot is written. So a read never shuffles the table.
+
+    A stream passes its batch id with every write and asks ``has_batch`` first, so a batch that is
+    replayed after a stop counts once. For ``retain``, see ``Versions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_pending: int = MAX_PENDING_CHANGES,
+        retain: int | None = None,
+    ):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._versions = Versions(spark, path, retain)
         self._max_pending = max_pending
 
     def exists(self) -> bool:
@@ -37,7 +55,7 @@ class UpsertTable:
         latest = self._versions.latest()
         if latest is None:
             raise FileNotFoundError(f"no table has been written to {self._versions.location}")
-        return self._merged(latest.manifest)
+        return self._merged(latest.manifest, _broadcast_join)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -55,10 +73,10 @@ class UpsertTable:
         number = self._write(rows)
         changes = [*latest.manifest["changes"], number]
         manifest = {**latest.manifest, "changes": changes, "key": key, "batch_id": batch_id}
-        if len(changes) > self._max_pending:
-            self.replace(self._merged(manifest), batch_id)
+        if self._may_stay_pending(manifest):
+            self._versions.commit(number, manifest, [manifest["snapshot"], *changes])
         else:
-            self._versions.commit(number, manifest)
+            self.replace(self._merged(manifest, salted_join), batch_id)
 
     def _check_fit(self, rows: DataFrame, key: str, manifest: dict) -> None:
         expected = StructType.fromJson(manifest["schema"]).simpleString()
@@ -69,25 +87,36 @@ class UpsertTable:
         if manifest["key"] not in (None, key):
             raise ValueError(f"the table is keyed by {manifest['key']}, not by {key}")
 
+    def _may_stay_pending(self, manifest: dict) -> bool:
+        snapshot_bytes, *change_bytes = (
+            files.size(self._spark, self._versions.path(number))
+            for number in (manifest["snapshot"], *manifest["changes"])
+        )
+        return (
+            len(change_bytes) <= self._max_pending
+            and sum(change_bytes) <= MAX_PENDING_SHARE * snapshot_bytes
+            and self._scan(manifest, *manifest["changes"]).count() <= MAX_PENDING_ROWS
+        )
+
     def _write(self, rows: DataFrame) -> int:
         number = self._versions.unused_number()
         rows.write.parquet(self._versions.path(number))
         return number
 
-    def _merged(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        reader = self._spark.read.schema(schema)
-        snapshot = reader.parquet(self._versions.path(manifest["snapshot"]))
+    def _scan(self, manifest: dict, *numbers: int) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(*map(self._versions.path, numbers))
+
+    def _merged(self, manifest: dict, join: Callable[..., DataFrame]) -> DataFrame:
+        snapshot, key = self._scan(manifest, manifest["snapshot"]), manifest["key"]
         if not manifest["changes"]:
             return snapshot
-        key = manifest["key"]
         version = F.regexp_extract("_metadata.file_path", r"version-(\d+)/[^/]*$", 1).cast("int")
-        changes = reader.parquet(*map(self._versions.path, manifest["changes"]))
-        changes = changes.withColumn("_version", version)
+        changes = self._scan(manifest, *manifest["changes"]).withColumn("_version", version)
         newest = changes.groupBy(key).agg(F.max("_version").alias("_newest"))
         rows = snapshot.withColumn("_version", F.lit(0)).union(changes)
         return (
-            salted_join(rows, newest, key, "left")
+            join(rows, newest, key, "left")
             .where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
             .to(snapshot.schema)
         )

@@ -1,11 +1,12 @@
 """Numbered versions of a table or model, so that writers never disturb readers.
 
 A version is a folder ``version-N``. It counts only once its manifest is written, which happens
-last, so a stopped writer leaves the previous version in force. Old versions are never removed
-here; that is a matter for the storage's retention rules. A location has one writer at a time.
+last, so a stopped writer leaves the previous version in force. A hint names a recent version, so
+finding the newest takes a few lookups however long the history. A location has one writer at a time.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from tagloom.sources import files
 
 _MANIFEST = "_manifest.json"
+_HINT = "_recent.json"
 _NAME = re.compile(r"version-(\d+)")
 
 
@@ -25,12 +27,21 @@ class Version:
     manifest: dict
 
 
-@dataclass(frozen=True)
 class Versions:
-    """The versions kept at one location."""
+    """The versions kept at one location.
+
+    With ``retain``, a long-running writer removes the versions that it has itself begun once they
+    are no longer needed by its last ``retain`` commits. Versions from other runs always stay.
+    """
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str, retain: int | None = None):
+        if retain is not None and retain < 2:
+            raise ValueError("at least 2 versions must be retained, so that readers can finish")
+        self.spark = spark
+        self.location = location
+        self._retain = retain
+        self._own: set[int] = set()
+        self._needed: list[set[int]] = []
 
     def path(self, number: int) -> str:
         """The folder of a version."""
@@ -38,22 +49,38 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._recent_numbers()):
             manifest = files.join(self.path(number), _MANIFEST)
             if files.exists(self.spark, manifest):
                 return Version(number, self.path(number), files.read_json(self.spark, manifest))
         return None
 
     def unused_number(self) -> int:
-        """A number above all versions, the unfinished ones included."""
-        return max(self._numbers(), default=0) + 1
-
-    def commit(self, number: int, manifest: dict) -> None:
-        """Put a fully written version in force."""
+        """A number above all versions, the unfinished ones included, for the caller to write."""
+        number = max(self._recent_numbers(), default=0) + 1
+        if self._retain:
+            self._own.add(number)
+        return number
+
+    def commit(self, number: int, manifest: dict, builds_on: Collection[int] = ()) -> None:
+        """Put a fully written version in force. It may need the folders of earlier ones."""
         files.create_json(self.spark, files.join(self.path(number), _MANIFEST), manifest)
-
-    def _numbers(self) -> list[int]:
+        files.write_json(self.spark, files.join(self.location, _HINT), {"number": number})
+        if self._retain:
+            self._needed = [*self._needed, {number, *builds_on}][-self._retain :]
+            for expired in self._own.difference(*self._needed):
+                files.remove_own(self.spark, self.path(expired))
+                self._own.remove(expired)
+
+    def _recent_numbers(self) -> list[int]:
+        """The numbers from the hinted version upward, or all of them if the hint is of no use."""
+        hinted = (files.try_json(self.spark, files.join(self.location, _HINT)) or {}).get("number")
+        if hinted and files.exists(self.spark, files.join(self.path(hinted), _MANIFEST)):
+            numbers = [hinted]
+            while files.exists(self.spark, self.path(numbers[-1] + 1)):
+                numbers.append(numbers[-1] + 1)
+            return numbers
         if not files.count_matches(self.spark, self.location, "version-*"):
             return []
         matches = map(_NAME.fullmatch, files.children(self.spark, self.location))
-        return [int(match[1]) for match in matches if match]
+        return sorted(int(match[1]) for match in matches if match)

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,12 @@ def test_missing_and_incomplete_models_are_refused(spark, awkward_data, tmp_path
     next(tmp_path.glob("version-*/coefficients.parquet/part-*")).write_bytes(b"")
     with pytest.raises(ModelError, match="coefficients is not as saved"):
         load_model(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("table", ["coefficients", "intercepts", "noun_exceptions"])
+def test_a_bare_model_that_lacks_a_column_is_refused(spark, awkward_data, tmp_path, table):
+    folder = shutil.copytree(awkward_data, tmp_path / "model")
+    cut = pq.read_table(f"{awkward_data}/{table}.parquet").remove_column(2)
+    pq.write_table(cut, folder / f"{table}.parquet")
+    with pytest.raises(ModelError, match="lacks the columns"):
+        load_model(spark, str(folder))

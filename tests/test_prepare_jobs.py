@@ -6,8 +6,11 @@ import pytest
 
 from tagloom.jobs.prepare import Delivery, EmptyDelivery, merge_delivery, prepare_delivery
 from tagloom.jobs.profile import export_by_label, profile_table
+from tagloom.jobs.score import classify_requests
 from tagloom.operators.prepare import usable_column_names
-from tagloom.schema import MESSAGE_COLUMNS, wide
+from tagloom.plans.dataset import Dataset
+from tagloom.schema import MESSAGE_COLUMNS, InputError, wide
+from tagloom.session import overridden
 from tagloom.sources.tables import read_table, write_table
 from tests.awkward import packed
 from tests.support import bag, frame
@@ -58,8 +61,25 @@ def test_a_rerun_replaces_the_table_and_a_failed_run_leaves_it(spark, delivery,
     with open(delivery.messages, "a") as file:
         file.write("\nten,text,,news")
     with pytest.raises(Exception, match="not an integer"):
-        prepare_delivery(spark, delivery, target)
+        prepare_delivery(spark, replace(delivery, strict=True), target)
+    with pytest.raises(InputError, match="lacks"):
+        prepare_delivery(spark, Delivery(delivery.categories, delivery.messages), target)
     assert bag(read_table(spark, target)) == first
+    assert bag(prepare_delivery(spark, delivery, target)) == first
+    assert read_table(spark, f"{target}_quarantine_records").first().raw_text == "ten,text,,news"
+
+
+def test_parquet_inputs_that_lack_a_column_are_refused(spark, awkward_data, tmp_path):
+    data, target = Dataset(spark, awkward_data), f"{tmp_path}/merged"
+    good, stored = data.delivery(), data.path("stored_messages")
+    before = bag(merge_delivery(spark, good, stored, target))
+    for column in ("message", "genre"):
+        write_table(data.table("messages").withColumnRenamed(column, "text"), f"{tmp_path}/{column}")
+        with pytest.raises(ValueError, match="columns"):
+            merge_delivery(spark, replace(good, messages=f"{tmp_path}/{column}"), stored, target)
+    assert bag(read_table(spark, target)) == before
+    with pytest.raises(InputError, match="lacks"):
+        classify_requests(spark, awkward_data, f"{tmp_path}/message", f"{tmp_path}/answers")
 
 
 def test_merging_replaces_by_id_and_can_be_repeated(spark, delivery, tmp_path):
@@ -76,11 +96,13 @@ def test_merging_replaces_by_id_and_can_be_repeated(spark, delivery, tmp_path):
     assert set(bag(read_table(spark, stored))) == set(old)
 
 
-def test_an_export_replaces_all_earlier_folders(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_an_export_replaces_all_earlier_folders(spark, tmp_path, mode):
     stored, target = f"{tmp_path}/stored", tmp_path / "by_label"
     for flags, folders in (((1, 1), ["category=a", "category=b"]), ((0, 1), ["category=b"])):
         write_table(frame(spark, [(1, "text", None, None, *flags)], wide("ab")), stored)
-        export_by_label(spark, stored, str(target))
+        with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+            export_by_label(spark, stored, str(target))
         assert sorted(path.name for path in target.glob("category=*")) == folders
     assert bag(spark.read.parquet(f"{target}/category=b")) == {(1, "text", None): 1}
 

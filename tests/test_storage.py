@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tagloom import schema
 from tagloom.functions.missing import MISSING_MARKERS
-from tagloom.sources import scratch
-from tagloom.sources.csv import read_csv, write_csv
+from tagloom.session import concurrently, overridden
+from tagloom.sources import files, scratch
+from tagloom.sources.csv import read_csv, scan_csv, write_csv
 from tagloom.sources.tables import check_apart, read_table, write_table
 from tagloom.sources.upsert_table import UpsertTable
-from tests.support import bag, frame
+from tagloom.sources.versions import Versions
+from tests.support import bag, final_plan, frame
 
 HEADER = "id,message,original,genre\n"
 
@@ -51,7 +53,7 @@ def test_csv_from_another_writer(spark, tmp_path, line_end):
 
 @pytest.mark.parametrize(
     "content",
-    ["message,id,original,genre\n1,2,3,4\n", HEADER + "1,a,b,c,d\n", HEADER + "x,a,b,c\n"],
+    ["text,id,original,genre\n1,2,3,4\n", "", HEADER + "1,a,b,c,d\n", HEADER + "x,a,b,c\n"],
 )
 def test_bad_csv_fails_the_read(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -59,6 +61,40 @@ def test_bad_csv_fails_the_read(spark, tmp_path, content):
         read_csv(spark, f"{tmp_path}/in.csv", schema.MESSAGE_COLUMNS).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path, line_end):
+    over_many_splits = '7,"looks like",a record\n' * 1500
+    rows = [*random_messages(), (7, over_many_splits, "x" * 20_000, "\n\n"), *random_messages()]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8-sig") as file:
+        file.write(HEADER.replace("\n", line_end) + f'8,a stray " quote{line_end}')
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_STRINGS).writerows(rows)
+    small = {
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with overridden(spark, small):
+        table = scan_csv(spark, f"{tmp_path}/in.csv")
+    assert len(table.rows.inputFiles()) > 20
+    assert bag(table.rows) == Counter(rows)
+    assert bag(table.unreadable) == {("bad_quoting", '8,a stray " quote'): 1}
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,message\n1,2\n")
+    (tmp_path / "b.csv").write_text("message,id\n1,2\n")
+    with pytest.raises(schema.InputError, match="two headers"):
+        scan_csv(spark, str(tmp_path))
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/t")
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id")
+    with pytest.raises(Exception, match="stop"):
+        write_table(failing, f"{tmp_path}/t")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["t"]
+
+
 def test_a_table_replaces_an_earlier_table_and_nothing_else(spark, tmp_path):
     write_table(spark.range(5).withColumn("odd", F.col("id") % 2), f"{tmp_path}/t", ["odd"])
     assert bag(write_table(spark.range(1), f"{tmp_path}/t")) == {(0,): 1}
@@ -99,7 +135,43 @@ def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     assert table.read().count() == 9
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+def test_reading_never_shuffles_the_table_after_a_small_or_a_large_merge(spark, tmp_path):
+    def rows(start: int, end: int, step: int):
+        return spark.range(start, end).select("id", F.xxhash64("id"), F.lit(step).alias("step"))
+
+    table = UpsertTable(spark, str(tmp_path))
+    for step, (start, end) in enumerate([(0, 50_000), (0, 20), (10, 40)]):
+        table.upsert(rows(start, end, step), "id")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in final_plan(table.read())
+    assert bag(table.read().select("step")) == {(0,): 49_960, (1,): 10, (2,): 30}
+    table.upsert(rows(20, 30_000, 3), "id")
+    assert "Exchange" not in final_plan(table.read())
+    assert bag(table.read().select("step")) == {(0,): 20_000, (1,): 10, (2,): 10, (3,): 29_980}
+
+
+def test_the_newest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    for number in range(1, 5002):
+        Path(versions.path(number)).mkdir()
+    versions.commit(5000, {})
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "children")
+        assert (versions.latest().number, versions.unused_number()) == (5000, 5002)
+    (tmp_path / "_recent.json").write_text("{")
+    assert versions.latest().number == 5000
+
+
+def test_a_writer_retains_its_last_versions_and_all_that_others_wrote(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = UpsertTable(spark, str(tmp_path), retain=2)
+    for n_rows in range(2, 6):
+        table.replace(spark.range(n_rows))
+    assert sorted(int(path.name[-8:]) for path in tmp_path.glob("version-*")) == [1, 4, 5]
+
+
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     neighbour = Path(scratch.new_folder(spark, "neighbour").removeprefix("file:"))
     with scratch.temporary_folder(spark, "work") as folder:
         assert scratch.materialize(spark.range(4), folder).count() == 4
@@ -107,6 +179,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert neighbour.exists() and not Path(folder.removeprefix("file:")).exists()
 
 
+def test_what_a_scope_materializes_in_any_thread_ends_with_it(spark):
+    with scratch.scope(spark, "batch"):
+        [stored] = concurrently(spark, [lambda: scratch.materialize(spark.range(4))])
+        assert stored.count() == 4
+    assert not files.exists(spark, stored.inputFiles()[0])
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
