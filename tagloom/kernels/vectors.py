@@ -32,26 +32,32 @@ def _hashes(terms: pa.Array) -> np.ndarray:
     return np.frombuffer(digests, ">u4")[::4].astype(np.int64) - 2**31
 
 
-def _hashed_terms(lists: pa.Array, ngram_max: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every term occurrence. Each distinct term of a batch is hashed once."""
+def _terms(lists: pa.Array, ngram_max: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row of every term occurrence, its place among the batch's terms, and those terms."""
     rows = pc.list_parent_indices(lists).to_numpy()
     words = lists.flatten().dictionary_encode()
     vocabulary, codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
-    hashes = _hashes(vocabulary)[codes]
     if ngram_max == 1:
-        return rows, hashes
+        return rows, codes, vocabulary
     first = np.flatnonzero(rows[:-1] == rows[1:])
     pairs = pa.array(codes[first] * len(vocabulary) + codes[first + 1]).dictionary_encode()
     left, right = np.divmod(pairs.dictionary.to_numpy(), len(vocabulary))
     space = pa.scalar(" ", vocabulary.type)
     joined = pc.binary_join_element_wise(vocabulary.take(left), vocabulary.take(right), space)
-    pair_hashes = _hashes(joined)[pairs.indices.to_numpy()]
-    return np.concatenate([rows, rows[first]]), np.concatenate([hashes, pair_hashes])
+    codes = np.concatenate([codes, len(vocabulary) + pairs.indices.to_numpy()])
+    return np.concatenate([rows, rows[first]]), codes, pa.concat_arrays([vocabulary, joined])
 
 
 def hashed_vectors(lists: pa.Array, ngram_max: int, width: int) -> pa.StructArray:
-    """Each word list's rising ``buckets``, their non-zero signed ``counts``, and the ``norm``."""
-    rows, hashes = _hashed_terms(lists, ngram_max)
+    """Each word list's rising ``buckets``, their non-zero signed ``counts``, and the ``norm``.
+
+    Each distinct term of a batch is hashed once.
+    """
+    rows, codes, terms = _terms(lists, ngram_max)
+    return _vectors(rows, _hashes(terms)[codes], len(lists), width)
+
+
+def _vectors(rows: np.ndarray, hashes: np.ndarray, n_rows: int, width: int) -> pa.StructArray:
     # One sort brings each cell's occurrences together. The sign rides along in the lowest bit.
     codes = np.sort((rows * width + abs(hashes) % width) * 2 + (hashes >= 0))
     starts = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
@@ -59,9 +65,9 @@ def hashed_vectors(lists: pa.Array, ngram_max: int, width: int) -> pa.StructArra
     rows, buckets = np.divmod(codes[starts[counts != 0]] >> 1, width)
     counts = counts[counts != 0]
     fields = {
-        "buckets": _lists(rows, buckets.astype(np.int32), len(lists)),
-        "counts": _lists(rows, counts.astype(np.int32), len(lists)),
-        "norm": pa.array(np.sqrt(np.bincount(rows, counts**2, len(lists)))),
+        "buckets": _lists(rows, buckets.astype(np.int32), n_rows),
+        "counts": _lists(rows, counts.astype(np.int32), n_rows),
+        "norm": pa.array(np.sqrt(np.bincount(rows, counts**2, n_rows))),
     }
     return pa.StructArray.from_arrays(fields.values(), names=list(fields))
 
@@ -74,8 +80,13 @@ def cells(vectors: pa.StructArray) -> list[np.ndarray]:
 
 
 def places_in(known: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Each bucket's place among the ``known`` ones, or -1."""
-    return pc.index_in(buckets, value_set=pa.array(known)).fill_null(-1).to_numpy()
+    """Each bucket's place among the sorted ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(buckets), -1)
+    coded = pa.array(buckets).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    places = np.searchsorted(known, distinct).clip(max=len(known) - 1)
+    return np.where(known[places] == distinct, places, -1)[coded.indices.to_numpy()]
 
 
 def margins(
@@ -94,3 +105,41 @@ def margins(
     for label_no, label_weights in enumerate(weights):
         result[:, label_no] += np.bincount(rows, values * label_weights[places], len(vectors))
     return matrix_rows(result)
+
+
+def decisive_terms(
+    lists: pa.Array, ngram_max: int, width: int, lookup: tuple, k: int
+) -> pa.ListArray:
+    """Per word list and predicted label, the ``k`` terms that raise the margin most.
+
+    ``lookup`` is what ``margins`` takes. An entry has the label's ``place``, a ``position`` from 1,
+    the ``term`` and its ``contribution``. Ties go to the smaller term.
+    """
+    known, weights, _ = lookup
+    rows, codes, terms = _terms(lists, ngram_max)
+    hashes, ranks = _hashes(terms), pc.rank(terms, tiebreaker="dense").to_numpy().astype(np.int64)
+    vectors = _vectors(rows, hashes[codes], len(lists), width)
+    scores = margins(vectors, *lookup).flatten().to_numpy().reshape(len(lists), len(weights))
+    norms, places = vectors.field("norm").to_numpy(), places_in(known, abs(hashes) % width)
+    weighed = (places[codes] >= 0) & (norms[rows] > 0)
+    rows, codes = rows[weighed], codes[weighed]
+    in_order = rows * (len(terms) + 1) + ranks[codes]
+    _, firsts, uses = np.unique(in_order, return_index=True, return_counts=True)
+    rows, codes, signs = rows[firsts], codes[firsts], np.where(hashes < 0, -1, 1)
+
+    entries, labels = np.nonzero((scores > 0)[rows])
+    rows, codes = rows[entries], codes[entries]
+    pushes = uses[entries] * (signs[codes] * weights[labels, places[codes]]) / norms[rows]
+    raising = np.flatnonzero(pushes > 0)
+    groups = rows[raising] * len(weights) + labels[raising]
+    order = np.lexsort((-pushes[raising], groups))
+    positions = np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) + 1
+    best = raising[order[positions <= k]]
+    fields = {
+        "place": labels[best].astype(np.int32),
+        "position": positions[positions <= k].astype(np.int32),
+        "term": terms.take(codes[best]),
+        "contribution": pushes[best],
+    }
+    found = pa.StructArray.from_arrays(fields.values(), names=list(fields))
+    return _lists(rows[best], found, len(lists))

@@ -1,14 +1,14 @@
 """Estimators and the fitted text model, as ``pyspark.ml`` stages."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from tagloom.learning.linear_model import LinearModel
+from tagloom.learning.problems import Fit
 from tagloom.learning.settings import DEFAULT_SETTINGS, SvmSettings
-from tagloom.learning.solutions import to_model
-from tagloom.learning.solver import Fit, solve
+from tagloom.learning.solutions import fit_in_blocks
 from tagloom.learning.training_set import training_set
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.labelled import with_flag_list
@@ -29,15 +29,15 @@ class MultiLabelSvm(Estimator):
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
         with training_set(dataset, self.labels) as training:
-            [[solution]] = solve(training, [Fit(self.settings)])
-            return to_model(training, solution)
+            return fit_in_blocks(training, Fit(self.settings))
 
 
 class TextModel(Model):
     """Adds the lists ``margins`` and ``predicted`` to rows of raw text.
 
     It carries the text steps that it was fitted with, and optionally a record of how it came
-    about: its ``settings`` and the ``search_results`` they were chosen from.
+    about: its ``settings`` and the ``search_results`` they were chosen from. A calibrated model
+    also has ``curves``: by label, the slope and offset that turn a margin into log-odds.
     """
 
     def __init__(
@@ -46,12 +46,14 @@ class TextModel(Model):
         linear: LinearModel,
         settings: SvmSettings | None = None,
         search_results: DataFrame | None = None,
+        curves: Mapping[str, Sequence[float]] | None = None,
     ):
         super().__init__()
         self.featurizer = featurizer
         self.linear = linear
         self.settings = settings
         self.search_results = search_results
+        self.curves = curves
 
     @property
     def labels(self) -> list[str]:

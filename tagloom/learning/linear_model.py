@@ -1,6 +1,7 @@
 """One linear function per label over hashed vectors."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -19,10 +20,24 @@ from tagloom.operators.skew import salted_join
 
 # Room for 40 labels that use every bucket of the default width, which takes 320 MiB.
 MAX_BROADCAST_WEIGHTS = 40 * DEFAULT_WIDTH
+# Every scored row carries a margin per label, so a model with more labels is refused.
 MAX_LABELS = 10_000
 INTERCEPT_BUCKET = -1
 
 
+@dataclass(frozen=True)
+class FitRecord:
+    """How a fit ended: the rows and used buckets that it saw, and one entry per label.
+
+    An entry has ``label``, ``n_set``, ``objective``, ``passes`` and ``converged``. A constant label
+    has no objective, makes no pass and counts as converged.
+    """
+
+    n_rows: int
+    n_buckets: int
+    labels: list[dict]
+
+
 class LinearModel(Model):
     """Adds the lists ``margins`` and ``predicted`` to rows that have a ``vector``.
 
@@ -38,8 +53,10 @@ class LinearModel(Model):
         *,
         label_numbers: Sequence[int] | None = None,
         broadcast_limit: int = MAX_BROADCAST_WEIGHTS,
+        record: FitRecord | None = None,
     ):
         super().__init__()
+        self.record = record
         self.labels = list(labels)
         self.intercepts = [float(intercept) for intercept in intercepts]
         self.label_numbers = list(label_numbers or range(len(labels)))
@@ -49,7 +66,9 @@ class LinearModel(Model):
         self._broadcast_limit = broadcast_limit
 
     @classmethod
-    def from_tables(cls, coefficients: DataFrame, intercepts: DataFrame) -> "LinearModel":
+    def from_tables(
+        cls, coefficients: DataFrame, intercepts: DataFrame, record: FitRecord | None = None
+    ) -> "LinearModel":
         """The model whose labels are listed in ``intercepts`` (category, label_no, intercept)."""
         rows = intercepts.orderBy("label_no").take(MAX_LABELS + 1)
         if len(rows) > MAX_LABELS:
@@ -59,6 +78,7 @@ class LinearModel(Model):
             [row.intercept for row in rows],
             coefficients,
             label_numbers=[row.label_no for row in rows],
+            record=record,
         )
 
     def label_table(self) -> DataFrame:
@@ -98,11 +118,11 @@ class LinearModel(Model):
 
     def preload(self) -> None:
         """Broadcast the weights now instead of at their first use."""
-        _ = self._lookup
+        _ = self.lookup
 
     def release(self) -> None:
         """Free the broadcast weights. Results of earlier ``transform`` calls become unusable."""
-        lookup = vars(self).pop("_lookup", None)
+        lookup = vars(self).pop("lookup", None)
         if lookup is not None:
             lookup.destroy()
 
@@ -116,7 +136,7 @@ class LinearModel(Model):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        lookup = self._lookup
+        lookup = self.lookup
         if lookup is None:
             scored = self._margins_by_join(dataset)
         else:
@@ -125,7 +145,7 @@ class LinearModel(Model):
         return scored.withColumn("predicted", predicted)
 
     @cached_property
-    def _lookup(self) -> Broadcast | None:
+    def lookup(self) -> Broadcast | None:
         """The weights as a broadcast matrix of labels by used buckets, if that is small enough."""
         n_weights, last_bucket = self.coefficients.agg(F.count("*"), F.max("bucket_no")).first()
         if n_weights and len(self.labels) * min(n_weights, last_bucket + 1) > self._broadcast_limit:

@@ -1,6 +1,7 @@
 """Turning solved fits back into tables: their weights, and their answers on the training set."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tagloom.functions import flags
 from tagloom.kernels.blocks import Block, tally
 from tagloom.kernels.vectors import matrix_rows
-from tagloom.learning.linear_model import LinearModel
-from tagloom.learning.solver import Solution, describe
+from tagloom.learning.linear_model import FitRecord, LinearModel
+from tagloom.learning.problems import Fit, Solution, describe
+from tagloom.learning.solver import label_blocks, solve
 from tagloom.learning.training_set import TrainingSet
 from tagloom.operators.metrics import COUNTS
 from tagloom.sources.scratch import materialize
@@ -63,23 +65,24 @@ class SolutionTables:
     def weights(self) -> DataFrame:
         """All non-zero weights but the intercepts: fit_no, category, bucket_no and weight."""
         training, matrices, problems = self._training, self._weights, self._problems
-        shared_buckets, n_labels = training.buckets, len(training.labels)
+        shared_buckets, n_labels = training.buckets, len(problems[0].label_no)
 
-        def rows(fit_no: int, label_no: int, buckets, values) -> pa.RecordBatch:
+        def rows(fit_no: int, place: int, buckets, values) -> pa.RecordBatch:
+            label_no = problems[fit_no].label_no[place]
             numbers = [np.full(len(buckets), number, np.int32) for number in (fit_no, label_no)]
             names = ["fit_no", "label_no", "bucket_no", "weight"]
             return pa.record_batch([*numbers, buckets, values], names=names)
 
         def private(block: Block) -> Iterator[pa.RecordBatch]:
             for fit_no, matrix in enumerate(matrices.value):
-                for label_no, found in enumerate(block.private_weights(matrix, problems[fit_no])):
-                    yield rows(fit_no, label_no, *found)
+                for place, found in enumerate(block.private_weights(matrix, problems[fit_no])):
+                    yield rows(fit_no, place, *found)
 
         def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                fit_no, label_no = divmod(number, n_labels)
-                values = matrices.value[fit_no][1:, label_no]
-                yield rows(fit_no, label_no, shared_buckets[values != 0], values[values != 0])
+                fit_no, place = divmod(number, n_labels)
+                values = matrices.value[fit_no][1:, place]
+                yield rows(fit_no, place, shared_buckets[values != 0], values[values != 0])
 
         n_problems = len(problems) * n_labels
         n_tasks = min(n_problems, training.partitions)
@@ -132,9 +135,33 @@ class SolutionTables:
         )
 
 
+def _joined(training: TrainingSet, blocks: Iterable[Solution]) -> LinearModel:
+    """The model of all labels. Each block's weights are written before the next is asked for."""
+    parts, intercepts, entries = [], [], []
+    for solution in blocks:
+        rows = training.summary(solution.fit.held_out)
+        with SolutionTables(training, [solution]) as tables:
+            parts.append(materialize(tables.weights().drop("fit_no")))
+        for problem in solution.problems:
+            intercepts.append(problem.weights[0])
+            entry = {
+                "label": training.labels[problem.label_no],
+                "n_set": round(rows.label_shares[problem.label_no] * rows.n_rows),
+                "objective": problem.objective,
+                "passes": problem.iterations,
+                "converged": bool(problem.converged),
+            }
+            entries.append(entry)
+    record = FitRecord(rows.n_rows, training.n_used_buckets, entries)
+    return LinearModel(training.labels, intercepts, reduce(DataFrame.union, parts), record=record)
+
+
 def to_model(training: TrainingSet, solution: Solution) -> LinearModel:
     """A solution as a model that no longer needs the training set."""
-    with SolutionTables(training, [solution]) as tables:
-        coefficients = materialize(tables.weights().drop("fit_no"))
-    intercepts = [problem.weights[0] for problem in solution.problems]
-    return LinearModel(training.labels, intercepts, coefficients)
+    return _joined(training, [solution])
+
+
+def fit_in_blocks(training: TrainingSet, fit: Fit) -> LinearModel:
+    """Solve a fit with any number of labels, as many at a time as can be held."""
+    lots = (lot for block in label_blocks(training) for lot in solve(training, [fit], block))
+    return _joined(training, (solution for (solution,) in lots))

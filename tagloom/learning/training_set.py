@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.kernels.blocks import Block, Problems
-from tagloom.kernels.gradients import SUMS, add_up, settle_worker, to_batch, transposed
+from tagloom.kernels.gradients import SUMS, Points, add_up, evaluate, settle_worker, to_batch
 from tagloom.operators.features import vector_cells
 from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently
@@ -21,9 +21,9 @@ from tagloom.sources import scratch
 # Bounds on the non-zero feature values that one task holds.
 MIN_CELLS_PER_TASK = 500_000
 MAX_CELLS_PER_TASK = 100_000_000
-# Bounds on single-precision numbers: the gradients gathered in a pass, and a broadcast fit.
+# Bounds on what is gathered: gradient values in a pass, and pairs of a used bucket and a fold.
 MAX_COLLECTED_CELLS = 2**25
-MAX_WEIGHTS_PER_FIT = 2**28
+MAX_BUCKET_SUMS = 2**25
 SUM_FAN_IN = 16
 
 
@@ -53,16 +53,15 @@ class TrainingSet:
         self.spark = examples.sparkSession
         self.labels = list(labels)
         self.has_base_margins = "base_margins" in examples.columns
-        per_fold, per_bucket = label_counts(examples, len(labels), "fold"), _bucket_sums(examples)
-        self._folds, self._sums = concurrently(self.spark, [per_fold.collect, per_bucket.toArrow])
+        self.examples = examples
+        per_fold = label_counts(examples, len(labels), "fold")
+        self._folds, self._sums = concurrently(
+            self.spark, [per_fold.collect, lambda: _bucket_sums(examples)]
+        )
         self._summaries = {}
         uses = np.bincount(self._sums["bucket_no"], self._sums["n_rows"])
+        self.n_used_buckets = int(np.count_nonzero(uses))
         self.buckets = np.flatnonzero(uses > 1).astype(np.int32)
-        if self.n_columns * len(labels) > MAX_WEIGHTS_PER_FIT:
-            raise ValueError(
-                f"{len(labels)} labels over {self.n_columns} buckets make more than "
-                f"{MAX_WEIGHTS_PER_FIT} weights; use a smaller width or fit fewer labels at a time"
-            )
         self.partitions = partitions or self._partitions_for(int(uses.sum()))
         self._shared = self.spark.sparkContext.broadcast(self.buckets)
         self._blocks = _packed(examples.repartition(self.partitions), self._shared).persist()
@@ -90,35 +89,33 @@ class TrainingSet:
         return self._blocks.mapInArrow(visit_all, schema)
 
     def loss_and_gradient(
-        self, points: np.ndarray, problems: Problems
+        self, points: Points, problems: Problems
     ) -> tuple[np.ndarray, np.ndarray]:
-        """One pass: every problem's loss and gradient at its row of ``points``.
+        """One pass: every problem's loss, and the gradient values that ``points`` asks for.
 
         Each task adds up its own blocks. While the tasks' totals are too large to gather, further
         stages add them up ``SUM_FAN_IN`` at a time.
         """
-        shape, broadcast = points.shape, self.spark.sparkContext.broadcast(points)
+        sizes, sent = (len(problems.c), points.n_wanted), vars(points)
+        kind, broadcast = type(points), self.spark.sparkContext.broadcast(sent)
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             settle_worker()
-            weights = np.ascontiguousarray(broadcast.value.T)
-            loss, gradient = np.zeros(shape[0]), np.zeros_like(weights)
-            for block in Block.read_all(batches):
-                block.add_loss(weights, problems, loss, gradient)
-            yield to_batch(loss, transposed(gradient))
+            yield to_batch(*evaluate(Block.read_all(batches), kind(**broadcast.value), problems))
 
         def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield to_batch(*add_up(batches, shape))
+            yield to_batch(*add_up(batches, *sizes))
 
         totals, n_totals = self._blocks.mapInArrow(add_blocks, SUMS), self.partitions
-        while n_totals > 1 and n_totals * points.size > MAX_COLLECTED_CELLS:
+        while n_totals > 1 and n_totals * points.n_wanted > MAX_COLLECTED_CELLS:
             n_totals = math.ceil(n_totals / SUM_FAN_IN)
             totals = totals.repartitionById(n_totals, F.spark_partition_id())
             totals = totals.mapInArrow(add_totals, SUMS)
         try:
-            return add_up(totals.toArrow().to_batches(), shape)
+            loss, gradient = add_up(totals.toArrow().to_batches(), *sizes)
         finally:
             broadcast.destroy()
+        return loss, gradient.astype(np.float32)
 
     def release(self) -> None:
         """Free the cached blocks."""
@@ -150,14 +147,22 @@ class TrainingSet:
         )
 
 
-def _bucket_sums(examples: DataFrame) -> DataFrame:
+def _bucket_sums(examples: DataFrame) -> pa.Table:
     value = F.col("value")
-    cells = vector_cells(examples, "fold").groupBy("bucket_no", "fold")
-    return cells.agg(
-        F.count("*").alias("n_rows"),
-        F.sum(value).alias("sum"),
-        F.sum(value * value).alias("squares"),
+    sums = (
+        vector_cells(examples, "fold")
+        .groupBy("bucket_no", "fold")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(value).alias("sum"),
+            F.sum(value * value).alias("squares"),
+        )
     )
+    with scratch.scope(examples.sparkSession, "bucket-sums"):
+        sums = scratch.materialize(sums)
+        if (n_sums := sums.count()) > MAX_BUCKET_SUMS:
+            raise ValueError(f"{n_sums} pairs of bucket and fold are too many; use a smaller width")
+        return sums.toArrow()
 
 
 def _packed(examples: DataFrame, shared: Broadcast) -> DataFrame:

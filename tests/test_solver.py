@@ -6,12 +6,15 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from tagloom.kernels.gradients import DensePoints
 from tagloom.learning import solver
 from tagloom.learning import training_set as blocks
 from tagloom.learning.classifier import MultiLabelSvm
+from tagloom.learning.descents import SparseDescent
+from tagloom.learning.problems import Fit, describe
 from tagloom.learning.settings import PENALTIES, SvmSettings
-from tagloom.learning.solutions import SolutionTables, to_model
-from tagloom.learning.solver import Fit, describe, new_problems, solve
+from tagloom.learning.solutions import SolutionTables, fit_in_blocks, to_model
+from tagloom.learning.solver import new_problems, prolong, solve
 from tagloom.operators import metrics
 from tagloom.operators.features import TextFeaturizer, vector_cells
 from tagloom.operators.labelled import with_flag_list
@@ -46,7 +49,7 @@ def training(spark, examples):
 def one_pass(training):
     points = np.random.default_rng(0).normal(size=(len(LABELS), training.n_columns))
     problems = describe(new_problems(training, Fit(SvmSettings())))
-    return training.loss_and_gradient(points.astype(np.float32), problems)
+    return training.loss_and_gradient(DensePoints(points.astype(np.float32)), problems)
 
 
 def test_every_setting_ends_within_one_percent(training, data_dir):
@@ -86,6 +89,42 @@ def test_gradients_added_in_stages_equal_those_gathered_at_once(training, monkey
         np.testing.assert_allclose(staged, expected, rtol=1e-4, atol=1e-4)
 
 
+def test_sparse_passes_move_only_the_working_set(training, monkeypatch):
+    passes, real_pass, fit = [], training.loss_and_gradient, Fit(SvmSettings(1, "l1"))
+
+    def recording(points, problems):
+        passes.append(points)
+        return real_pass(points, problems)
+
+    monkeypatch.setattr(training, "loss_and_gradient", recording)
+    [[roomy]] = solve(training, [fit])
+    all_cells = sum(training.n_columns * len(points.set_sizes) for points in passes)
+    assert sum(points.weights.size for points in passes) < 0.1 * all_cells
+    assert sum(points.n_wanted for points in passes) < 0.4 * all_cells
+    monkeypatch.setattr(SparseDescent, "_MIN_NEWCOMERS", 3)
+    [[narrow]] = solve(training, [fit])
+    assert narrow.converged and passes[-1].checked.all()
+    for found, expected in zip(narrow.problems, roomy.problems):
+        assert found.objective == pytest.approx(expected.objective, rel=0.005)
+
+
+def test_a_capped_fit_is_recorded_as_such_and_goes_on_under_a_higher_cap(training):
+    [lot] = solve(training, [Fit(SvmSettings(10, max_iter=3))])
+    [longer] = prolong(training, lot, 1000)
+    before, after = (to_model(training, solution).record.labels for solution in (*lot, longer))
+    assert {(entry["passes"], entry["converged"]) for entry in before} == {(3, False)}
+    assert all(entry["converged"] and entry["passes"] > 3 for entry in after)
+
+
+def test_more_labels_than_can_be_held_are_fitted_in_blocks(training, monkeypatch):
+    at_once = fit_in_blocks(training, Fit(SvmSettings(0.1)))
+    monkeypatch.setattr(solver, "MAX_CELLS_HELD", 2 * training.n_columns)
+    in_blocks = fit_in_blocks(training, Fit(SvmSettings(0.1)))
+    found, expected = (weights_by_label(m.weights_and_intercepts()) for m in (in_blocks, at_once))
+    assert len(solver.label_blocks(training)) == 2
+    assert all(found[label] == pytest.approx(expected[label], abs=1e-3) for label in LABELS)
+
+
 def test_lost_blocks_are_rebuilt(spark, training):
     before = one_pass(training)
     for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
