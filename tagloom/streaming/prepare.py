@@ -2,18 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom import schema
+from tagloom.functions.literals import array_of
 from tagloom.operators import prepare
-from tagloom.operators.labelled import widen
+from tagloom.operators.labelled import label_values
+from tagloom.operators.skew import hot_keys
 from tagloom.sources import files
 from tagloom.streaming import runtime
 from tagloom.streaming.runtime import StreamOptions
 
-ID_SHARDS = 2
+HOT_ID_SHARDS = 64
+MIN_HOT_ID_ROWS = 1000
+
+
+def _shards_of_id(
+    spark: SparkSession, categories: str, options: StreamOptions, hot_ids: Sequence[int]
+) -> Column:
+    """How many state partitions an id is dealt over. The first start fixes that for good."""
+    path = files.join(options.checkpoint, "hot-ids.json")
+    if not files.exists(spark, path):
+        present, found = runtime.files_so_far(spark, categories), []
+        if present is not None:
+            found = hot_keys(present, "id", MIN_HOT_ID_ROWS)["id"].to_pylist()
+        files.create_json(spark, path, {"ids": sorted({*hot_ids, *found}), "shards": HOT_ID_SHARDS})
+    hot = files.read_json(spark, path)
+    is_hot = F.array_contains(array_of(hot["ids"], "bigint"), F.col("id"))
+    return F.when(is_hot, hot["shards"]).otherwise(1)
 
 
 def prepare_arrivals(
@@ -23,13 +41,14 @@ def prepare_arrivals(
     target: str,
     options: StreamOptions,
     labels: Sequence[str] = schema.LABELS,
-    id_shards: int = ID_SHARDS,
+    hot_ids: Sequence[int] = (),
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Add clean rows to ``target`` as pairs complete, and quarantine invalid strings beside it.
 
     Each side drops its repeats first, spread by content, so an id waits in the join only with its
-    distinct texts and answers, and every pair that the join emits is new. Those answers are dealt
-    over ``id_shards`` state partitions, at the price of as many copies of each waiting text.
+    distinct texts and answers, and every pair that the join emits is new. The answers of
+    ``hot_ids``, and of the ids that dominate the files present at the first start, are dealt over
+    many state partitions, each with a copy of the text. Every other text is held once.
     """
     raw_labels = runtime.read_folder(spark, categories, schema.CATEGORIES, options)
     texts = (
@@ -38,11 +57,13 @@ def prepare_arrivals(
         .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*schema.MESSAGE_COLUMNS)), 256)))
     )
     answers = prepare.decoded_rows(raw_labels, len(labels)).dropna(subset="id")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(id_shards - 1)))
+    n_shards = _shards_of_id(spark, categories, options, hot_ids)
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
     new_texts = runtime.first_arrivals(texts, ["digest"]).withColumn("shard", every_shard)
     new_answers = runtime.first_arrivals(answers, ["id", "flags"])
-    new_answers = new_answers.withColumn("shard", F.pmod(F.hash("flags"), F.lit(id_shards)))
-    clean = widen(new_texts.join(new_answers, ["id", "shard"]), labels)
+    new_answers = new_answers.withColumn("shard", F.pmod(F.hash("flags"), n_shards))
+    pairs = new_texts.join(new_answers, ["id", "shard"])
+    clean = pairs.select(*schema.MESSAGE_COLUMNS, *label_values("flags", labels))
     rejected = prepare.invalid_rows(raw_labels, len(labels))
     return (
         runtime.append_to(clean, target, "clean", options),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tagloom.schema import check_columns
 from tagloom.session import overridden
-from tagloom.sources import files
+from tagloom.sources import files, scratch
 from tagloom.sources.tables import write_table
 from tagloom.sources.upsert_table import UpsertTable
 
@@ -32,19 +33,29 @@ class StreamOptions:
 
     ``checkpoint`` is a durable folder that belongs with the stream's target for good. With
     ``follow`` off, the stream ends once it has caught up. ``state_partitions`` is fixed at the
-    first start and defaults to the session's number of shuffle partitions.
+    first start and defaults to the session's number of shuffle partitions. With ``retain``, a
+    running stream removes the table or model versions it wrote more than so many batches ago.
     """
 
     checkpoint: str
     files_per_batch: int = 1000
     follow: bool = False
     state_partitions: int | None = None
+    retain: int | None = None
 
 
-def read_folder(
-    spark: SparkSession, folder: str, schema: str | StructType, options: StreamOptions
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, however old their time stamps are."""
+def files_so_far(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The Parquet files that have arrived in a folder, if there are any."""
+    return spark.read.parquet(folder) if files.count_matches(spark, folder, "*.parquet") else None
+
+
+def read_folder(spark: SparkSession, folder: str, schema: str, options: StreamOptions) -> DataFrame:
+    """The Parquet files that arrive in a folder, however old their time stamps are.
+
+    The stream does not start if the files that are already there lack one of the columns.
+    """
+    if (present := files_so_far(spark, folder)) is not None:
+        check_columns(present.columns, StructType.fromDDL(schema).names, folder)
     return (
         spark.readStream.schema(schema)
         .options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
@@ -93,8 +104,16 @@ def for_each_batch(
     name: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Call ``handle`` with every batch and its id. The last batch may come again after a stop."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    """Call ``handle`` with every batch and its id. The last batch may come again after a stop.
+
+    Whatever it puts into scratch space is gone when the batch ends.
+    """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(batch.sparkSession, "batch"):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
     return _start(rows.sparkSession, writer, name, options)
 
 
@@ -103,6 +122,11 @@ def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
     write_table(rows, files.join(target, f"batch={batch_id}"))
 
 
+def pass_over(batch: DataFrame) -> None:
+    """Compute a batch whose rows are not needed, since only that moves the stream's state on."""
+    batch.write.format("noop").mode("append").save()
+
+
 def once_per_batch(
     table: UpsertTable, write: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
@@ -110,8 +134,7 @@ def once_per_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
-            # The stream's state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            pass_over(batch)
         else:
             write(batch, batch_id)
 

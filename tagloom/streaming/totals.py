@@ -24,7 +24,7 @@ def _publish(
 ) -> StreamingQuery:
     # The state is one row per bin or label, and every input task sums its own rows first.
     options = replace(options, state_partitions=1)
-    table = UpsertTable(totals.sparkSession, target)
+    table = UpsertTable(totals.sparkSession, target, retain=options.retain)
     write = runtime.once_per_batch(table, lambda rows, n: table.replace(present(rows), n))
     return runtime.for_each_batch(totals, "complete", write, name, options)
 

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment and started again end with the right tables."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tagloom.sources.models import save_model
 from tagloom.sources.tables import read_table
 from tagloom.sources.versions import Versions
 from tagloom.streaming import refresh, requests, totals
-from tagloom.streaming.prepare import prepare_arrivals
+from tagloom.streaming.prepare import HOT_ID_SHARDS, prepare_arrivals
 from tagloom.streaming.runtime import StreamOptions, await_all
 from tests.support import assert_same_table, reviewed_f1, run_sql
 
@@ -86,22 +87,32 @@ def test_running_totals(spark, awkward_data, rehearsal, job, table, sql):
 
 
 def test_rows_wait_for_their_partners_across_a_stop(spark, awkward_data, rehearsal):
-    rehearsal.run(partial(prepare_arrivals, spark), "messages", "message_categories")
+    rehearsal.run(partial(prepare_arrivals, spark, hot_ids=[3]), "messages", "message_categories")
     clean = read_table(spark, rehearsal.target).toArrow()
     assert_same_table(clean, run_sql(awkward_data, preparation_sql.CLEAN_ROWS))
     rejected = run_sql(awkward_data, preparation_sql.QUARANTINED_STRINGS)["copies"].to_pylist()
     assert read_table(spark, f"{rehearsal.target}_quarantine").count() == sum(rejected)
+    state = spark.read.format("statestore").option("joinSide", "left")
+    held = state.load(f"{rehearsal.options.checkpoint}/clean").groupBy("key.field0").count()
+    copies = dict(held.collect())
+    assert copies.pop(3) > HOT_ID_SHARDS and max(copies.values()) == 2
 
 
-def test_a_replayed_batch_of_reviews_is_learned_once(spark, awkward_data, rehearsal):
-    data = Dataset(spark, awkward_data)
-    save_model(data.model(), rehearsal.target)
+def test_reviews_are_learned_once_whether_they_come_early_or_are_replayed(
+    spark, awkward_data, rehearsal
+):
+    save_model(Dataset(spark, awkward_data).model(), rehearsal.target)
 
-    def start(reviews, model, options):
-        return refresh.learn_from_reviews(spark, model, reviews, data.path("incoming"), options)
+    def start(reviews, asked, model, options):
+        return refresh.learn_from_reviews(spark, model, reviews, asked, options)
 
-    rehearsal.run(start, "reviews")
+    rehearsal.deliver("reviews", 1)
+    rehearsal.run(start, "reviews", "incoming")
     assert Versions(spark, rehearsal.target).latest().number == 3
+    manifests = Path(rehearsal.target).glob("version-*/_manifest.json")
+    learned = sum(json.loads(path.read_text())["origin"].get("n_reviews", 0) for path in manifests)
+    usable = "FROM reviews SEMI JOIN incoming USING (id) WHERE actual IS NOT NULL"
+    assert learned == len(run_sql(awkward_data, f"SELECT DISTINCT id, actual {usable}"))
 
 
 def test_refreshed_models_take_over_and_answer_better(spark, medium_data):
