@@ -11,6 +11,7 @@ import tagloom
 from tagloom import schema
 from tagloom.functions.hashing import DEFAULT_WIDTH
 from tagloom.jobs import end_to_end, prepare, profile, score, train
+from tagloom.learning import studies
 from tagloom.learning.search import DEFAULT_GRID, Grid
 from tagloom.learning.settings import DEFAULT_SETTINGS, PENALTIES, SPARSE_SETTINGS, SvmSettings
 from tagloom.operators.features import TextFeaturizer
@@ -19,14 +20,14 @@ from tagloom.operators.profile import TOP_LABELS
 from tagloom.operators.splits import Split
 from tagloom.plans import overview, preparation, quality, scoring, streams, text, training
 from tagloom.session import build_session
-from tagloom.sources import files
-from tagloom.sources.models import ModelError, read_lexicon
-from tagloom.sources.tables import check_apart, write_table
+from tagloom.sources import files, scratch
+from tagloom.sources.models import ModelError
+from tagloom.sources.tables import check_apart, read_texts, write_table
 from tagloom.streaming import refresh, requests, totals
 from tagloom.streaming.prepare import prepare_arrivals
 from tagloom.streaming.runtime import StreamOptions, await_all
 
-SHOWN_ROWS = 250
+PREVIEW_ROWS = 250
 # Counts only when this process starts the JVM; under spark-submit the heap is already set.
 LAUNCH_SETTINGS = {"spark.driver.memory": "8g"}
 
@@ -37,11 +38,9 @@ def _label_options(parser: ArgumentParser) -> None:
 
 def _delivery_options(parser: ArgumentParser) -> None:
     _label_options(parser)
-    parser.add_argument("--label-count", type=int, default=schema.N_LABELS, metavar="N")
+    parser.add_argument("--label-count", type=int, metavar="N", help="by default from the data")
     parser.add_argument("--format", choices=prepare.FORMATS, default="csv")
-    parser.add_argument(
-        "--single-line", action="store_true", help="no field has a line break: files may be split"
-    )
+    parser.add_argument("--strict", action="store_true", help="fail on an unreadable CSV record")
 
 
 def _delivery(args: Namespace) -> prepare.Delivery:
@@ -49,7 +48,7 @@ def _delivery(args: Namespace) -> prepare.Delivery:
         args.messages,
         args.categories,
         format=args.format,
-        multi_line=not args.single_line,
+        strict=args.strict,
         labels=args.labels,
         n_labels=args.label_count,
     )
@@ -59,6 +58,7 @@ def _feature_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--lexicon", metavar="FOLDER", help="holds nouns.parquet and noun_exceptions.parquet"
     )
+    parser.add_argument("--no-lexicon", action="store_true", help="leave the words as they are")
     parser.add_argument("--width", type=int, default=DEFAULT_WIDTH, help="number of hash buckets")
     parser.add_argument(
         "--ngram-max", type=int, choices=(1, 2), default=2, help="1 leaves out word pairs"
@@ -66,8 +66,8 @@ def _feature_options(parser: ArgumentParser) -> None:
 
 
 def _featurizer(spark: SparkSession, args: Namespace) -> TextFeaturizer:
-    lexicon = read_lexicon(spark, args.lexicon) if args.lexicon else None
-    return TextFeaturizer(lexicon, ngram_max=args.ngram_max, width=args.width)
+    features = {"ngram_max": args.ngram_max, "width": args.width}
+    return train.text_steps(spark, args.lexicon, not args.no_lexicon, **features)
 
 
 def _svm_options(defaults: SvmSettings) -> Callable[[ArgumentParser], None]:
@@ -106,11 +106,26 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--follow", action="store_true", help="keep waiting for new files")
     parser.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch)
     parser.add_argument("--state-partitions", type=int, metavar="N")
+    parser.add_argument("--retain", type=int, metavar="N", help="keep this run's last N versions")
 
 
 def _stream(args: Namespace) -> StreamOptions:
     checkpoint = args.checkpoint or files.beside(args.target, "checkpoint")
-    return StreamOptions(checkpoint, args.files_per_batch, args.follow, args.state_partitions)
+    return StreamOptions(
+        checkpoint, args.files_per_batch, args.follow, args.state_partitions, args.retain
+    )
+
+
+def _hot_id_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--hot-ids", type=int, nargs="+", default=(), help="often labelled ids")
+
+
+def _report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--report", metavar="TABLE", help="by default beside the saved model")
+
+
+def _share_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--shares", type=float, nargs="+", default=studies.SHARES)
 
 
 def _profile_options(parser: ArgumentParser) -> None:
@@ -119,7 +134,7 @@ def _profile_options(parser: ArgumentParser) -> None:
 
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    parser.add_argument("--output", metavar="PATH", help="write the result instead of showing it")
+    parser.add_argument("--output", metavar="PATH", help="write the whole result")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -133,7 +148,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+    """Print a result whose size the number of labels bounds, whole."""
+    rows.show(rows.count(), truncate=False)
+
+
+def _report(rows: DataFrame, model: str, args: Namespace) -> None:
+    written = write_table(rows, args.report or files.beside(model, "report"))
+    _show(written.orderBy(written.columns[:2]))
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -162,28 +183,44 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     report = train.train_model(
         spark, args.stored, args.model, _featurizer(spark, args), grid, args.refit, _split(args)
     )
-    _show(report.orderBy("category", "class"))
+    _report(report, args.model, args)
 
 
 def _fit(spark: SparkSession, args: Namespace) -> None:
-    """Fit a model to all messages with known settings."""
+    """Fit a model to all messages with known settings, and report how each label's fit ended."""
     train.fit_model(spark, args.stored, args.model, _featurizer(spark, args), _svm(args))
+    _report(train.fit_record(spark, args.model), args.model, args)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Train on from a model, saving progress so that a stopped run can be repeated cheaply."""
-    _show(train.resume_training(spark, args.stored, args.start, args.model, _svm(args)))
+    reached = train.resume_training(spark, args.stored, args.start, args.model, _svm(args))
+    _report(reached, args.model, args)
 
 
 def _challenge(spark: SparkSession, args: Namespace) -> None:
     """Retrain, and serve whichever of the new and the current model is better."""
     paths = args.stored, args.current, args.serving
-    _show(train.challenge_model(spark, *paths, _svm(args), _split(args)))
+    _report(train.challenge_model(spark, *paths, _svm(args), _split(args)), args.serving, args)
 
 
 def _calibrate(spark: SparkSession, args: Namespace) -> None:
     """Save a model with each label's decision threshold moved to its best F1."""
-    _show(train.calibrate_model(spark, args.stored, args.current, args.model, _split(args)))
+    gains = train.calibrate_model(spark, args.stored, args.current, args.model, _split(args))
+    _report(gains, args.model, args)
+
+
+def _learning_curve(spark: SparkSession, args: Namespace) -> None:
+    """Write the scores of models trained on growing shares of the messages."""
+    check_apart(spark, [args.stored], [args.target])
+    steps = _featurizer(spark, args), args.shares, _svm(args), _split(args)
+    write_table(studies.learning_curve(read_texts(spark, args.stored), *steps), args.target)
+
+
+def _probabilities(spark: SparkSession, args: Namespace) -> None:
+    """Calibrate a copy of a model, and write each request's probability for each label."""
+    inputs = args.stored, args.current, args.requests
+    score.estimate_probabilities(spark, *inputs, args.model, args.target)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -207,7 +244,8 @@ def _run_all_options(parser: ArgumentParser) -> None:
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Prepare a delivery, fit a model to it and answer requests."""
-    steps = _featurizer(spark, args), _svm(args), args.first_stage
+    featurizer = None if args.first_stage == "classify" else _featurizer(spark, args)
+    steps = featurizer, _svm(args), args.first_stage
     end_to_end.run_all(spark, _delivery(args), args.requests, args.output, *steps)
 
 
@@ -229,8 +267,8 @@ def _stream_senders(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_prepare(spark: SparkSession, args: Namespace) -> None:
     """Add clean rows as messages and their labels arrive."""
-    paths = args.messages, args.categories, args.target
-    await_all(*prepare_arrivals(spark, *paths, _stream(args), args.labels or schema.LABELS))
+    paths, labels = (args.messages, args.categories, args.target), args.labels or schema.LABELS
+    await_all(*prepare_arrivals(spark, *paths, _stream(args), labels, args.hot_ids))
 
 
 def _stream_profile(spark: SparkSession, args: Namespace) -> None:
@@ -261,8 +299,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         check_apart(spark, [args.data_dir], [args.output])
         write_table(query(spark, args.data_dir), args.output)
-    else:
-        _show(query(spark, args.data_dir))
+        return
+    rows = scratch.materialize(query(spark, args.data_dir))
+    rows.show(PREVIEW_ROWS, truncate=False)
+    print(f"{rows.count()} rows in all; --output writes them to a table")
 
 
 def build_parser() -> ArgumentParser:
@@ -287,11 +327,16 @@ def build_parser() -> ArgumentParser:
     add("merge messages categories stored target", _merge, _delivery_options)
     add("profile stored output", _profile, _profile_options)
     add("export stored target", _export)
-    add("train stored model", _train, _feature_options, _grid_options, _split_options)
-    add("fit stored model", _fit, _feature_options, dense_options)
-    add("resume stored start model", _resume, dense_options)
-    add("challenge stored current serving", _challenge, sparse_options, _split_options)
-    add("calibrate stored current model", _calibrate, _split_options)
+    tuning = _grid_options, _split_options
+    add("train stored model", _train, _feature_options, *tuning, _report_options)
+    add("fit stored model", _fit, _feature_options, dense_options, _report_options)
+    add("resume stored start model", _resume, dense_options, _report_options)
+    held_out = _split_options, _report_options
+    add("challenge stored current serving", _challenge, sparse_options, *held_out)
+    add("calibrate stored current model", _calibrate, *held_out)
+    curve_options = _feature_options, dense_options, _split_options, _share_options
+    add("learning-curve stored target", _learning_curve, *curve_options)
+    add("probabilities stored current requests model target", _probabilities)
     add("evaluate model stored target", _evaluate)
     add("classify model requests target", _classify)
     add("ask model message", _ask)
@@ -301,7 +346,7 @@ def build_parser() -> ArgumentParser:
     add("stream-hours model source target", _stream_hours, _stream_options)
     add("stream-senders model source target", _stream_senders, _stream_options)
     labelled = _stream_options, _label_options
-    add("stream-prepare messages categories target", _stream_prepare, *labelled)
+    add("stream-prepare messages categories target", _stream_prepare, *labelled, _hot_id_options)
     add("stream-profile source target", _stream_profile, *labelled)
     add("stream-reviews source target", _stream_reviews, *labelled)
     add("stream-refresh model requests reviews target", _stream_refresh, *labelled, sparse_options)
@@ -318,5 +363,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = LAUNCH_SETTINGS | dict(setting.partition("=")[::2] for setting in args.conf)
     try:
         args.run(build_session(f"tagloom {args.command}", settings=settings), args)
-    except (ModelError, prepare.EmptyDelivery, FileExistsError) as error:
+    except (ModelError, schema.InputError, FileExistsError) as error:
         parser.exit(1, f"tagloom {args.command}: {error}\n")

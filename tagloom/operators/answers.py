@@ -9,6 +9,7 @@ from tagloom.functions import flags
 from tagloom.functions.text import display_name
 from tagloom.learning.classifier import TextModel
 from tagloom.operators.skew import top_per_group
+from tagloom.schema import N_LABELS
 
 # Margins are compared at this precision, so that the order in which sums ran decides nothing.
 MARGIN_DECIMALS = 6
@@ -65,17 +66,23 @@ def predicted_labels(requests: DataFrame, model: TextModel) -> DataFrame:
 
 
 def least_certain(
-    requests: DataFrame, reviews: DataFrame, model: TextModel, k: int = 10
+    requests: DataFrame, reviews: DataFrame, model: TextModel, k: int = 10, n_labels: int = N_LABELS
 ) -> DataFrame:
     """Per label, the ``k`` unreviewed texts whose margin is nearest 0, where a review tells most.
 
-    A text that many requests share is scored and listed once, under its smallest id.
+    A text that many requests share is scored and listed once, under its smallest id. It counts as
+    reviewed once any of them has a review with a 0 or 1 for each of the ``n_labels`` labels.
     """
-    reviewed = reviews.select("id").distinct()
+    reviewed = reviews.where(flags.is_complete(F.col("actual"), n_labels)).select("id").distinct()
     open_texts = (
-        requests.join(reviewed, "id", "left_anti")
+        requests.join(reviewed.withColumn("review", F.lit(True)), "id", "left")
         .groupBy("message")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_requests"))
+        .agg(
+            F.min("id").alias("id"),
+            F.count("*").alias("n_requests"),
+            F.count("review").alias("n_reviewed"),
+        )
+        .where(F.col("n_reviewed") == 0)
     )
     nearness = F.rint(F.abs("margin") * 10**MARGIN_DECIMALS)
     margins = label_margins(open_texts, model).drop("message")

@@ -1,14 +1,19 @@
 """Tracing a hashed model's weights and answers back to readable terms."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags
 from tagloom.functions.hashing import bucket_of, sign_of, term_hash
+from tagloom.kernels.vectors import decisive_terms as decisive_in_batch
 from tagloom.learning.classifier import TextModel
 from tagloom.operators.features import TextFeaturizer
-from tagloom.operators.skew import top_per_group
+from tagloom.operators.skew import salted_join, top_per_group
 from tagloom.operators.vocabulary import term_occurrences
+from tagloom.sources.scratch import materialize
+
+_ENTRIES = "ARRAY<STRUCT<place: INT, position: INT, term: STRING, contribution: DOUBLE>>"
 
 
 def _with_buckets(terms: DataFrame, width: int) -> DataFrame:
@@ -25,9 +30,26 @@ def _with_buckets(terms: DataFrame, width: int) -> DataFrame:
 def decisive_terms(requests: DataFrame, model: TextModel, k: int = 3) -> DataFrame:
     """For each request and predicted label, up to ``k`` terms that raised the margin most.
 
-    ``requests`` has one row per ``id``. The join leaves its strategy to Spark, which broadcasts
-    the weights if they are small and otherwise splits the buckets of very common terms.
+    ``requests`` has one row per ``id``. While the weights are small enough to broadcast, the terms
+    are picked in the scoring call, with no join and no shuffle.
     """
+    pick = _picked_by_join if model.linear.lookup is None else _picked_by_lookup
+    category = flags.label_at(model.labels, F.col("place")).alias("category")
+    return pick(requests, model, k).select("id", category, "position", "term", "contribution")
+
+
+def _picked_by_lookup(requests: DataFrame, model: TextModel, k: int) -> DataFrame:
+    lookup, features = model.linear.lookup, (model.featurizer.ngram_max, model.featurizer.width)
+
+    @F.arrow_udf(_ENTRIES)
+    def decisive(lemmas: pa.Array) -> pa.Array:
+        return decisive_in_batch(lemmas, *features, lookup.value, k)
+
+    described = model.featurizer.add_lemmas(requests).select("id", decisive("lemmas").alias("best"))
+    return described.select("id", F.inline_outer("best")).dropna(subset="place")
+
+
+def _picked_by_join(requests: DataFrame, model: TextModel, k: int) -> DataFrame:
     featurizer, place = model.featurizer, F.col("place")
     described = featurizer.add_terms(requests)
     described = described.withColumn("vector", featurizer.vector(F.col("lemmas")))
@@ -36,20 +58,17 @@ def decisive_terms(requests: DataFrame, model: TextModel, k: int = 3) -> DataFra
         model.linear.transform(described)
         .select("id", "predicted", "vector.norm", counted_terms.alias("terms"))
         .select("id", "predicted", "norm", F.explode_outer("terms").alias("term"))
+        .dropna(subset="term")
     )
+    uses = occurrences.groupBy(occurrences.columns).count()
+    uses = materialize(_with_buckets(uses, featurizer.width))
     push = F.col("sign") * F.col("weight")
     contributions = (
-        _with_buckets(occurrences, featurizer.width)
-        .join(model.linear.placed_weights(), "bucket_no")
+        salted_join(uses, model.linear.placed_weights(), "bucket_no")
         .where(F.when(F.col("predicted")[place] == 1, push) > 0)
-        .select("id", place, "term", push.alias("push"), "norm")
-        .repartition("id")
-        .groupBy("id", place, "term", "push", "norm")
-        .agg((F.count("*") * F.col("push") / F.col("norm")).alias("contribution"))
+        .select("id", place, "term", (F.col("count") * push / F.col("norm")).alias("contribution"))
     )
-    category = flags.label_at(model.labels, place).alias("category")
-    best = top_per_group(contributions, ["id", "place"], [F.desc("contribution"), "term"], k)
-    return best.select("id", category, "position", "term", "contribution")
+    return top_per_group(contributions, ["id", "place"], [F.desc("contribution"), "term"], k)
 
 
 def heaviest_buckets(

@@ -84,6 +84,11 @@ def subset_accuracy() -> Column:
     return ratio_or_zero(F.max("n_exact"), n_rows())
 
 
+def subset_accuracy_or_null() -> Column:
+    """Like ``subset_accuracy``, but null and not 0 without rows."""
+    return F.try_divide(F.max("n_exact"), n_rows())
+
+
 def _weighted(score: str) -> Column:
     return ratio_or_zero(F.sum(_support() * label_scores()[score]), total_support())
 
@@ -129,9 +134,9 @@ def scores(counts: DataFrame, scorers: Mapping[str, Scorer], by: Sequence[str] =
 def standard_scores(
     scored: DataFrame, labels: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """``n_rows`` and the four standard metrics for each group of scored rows."""
-    counts = confusion_counts(scored, labels, by, weight)
-    return scores(counts, {"n_rows": n_rows, **STANDARD_SCORERS}, by)
+    """``n_rows`` and the four standard metrics for each group. Without rows, accuracy is null."""
+    scorers = {"n_rows": n_rows, **STANDARD_SCORERS, "accuracy": subset_accuracy_or_null}
+    return scores(confusion_counts(scored, labels, by, weight), scorers, by)
 
 
 def _report_line(name: str, values: Mapping[str, Column], support: Column) -> Column:

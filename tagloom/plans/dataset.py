@@ -18,6 +18,8 @@ _SCHEMAS = {
     "message_categories": schema.CATEGORIES,
     "incoming": schema.REQUESTS,
     "reviews": schema.REVIEWS,
+    "review_log": schema.REVIEW_LOG,
+    "annotations": schema.ANNOTATIONS,
     "coefficients": schema.COEFFICIENTS,
     "documents": schema.DOCUMENTS,
 }

@@ -5,14 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schema
-from tagloom.jobs.prepare import (
-    Delivery,
-    EmptyDelivery,
-    merge_delivery,
-    prepare_delivery,
-    scan_records,
-)
-from tagloom.operators import audit, prepare
+from tagloom.jobs.prepare import Delivery, merge_delivery, prepare_delivery, scan_records
+from tagloom.operators import annotators, audit, prepare
 from tagloom.plans.dataset import Dataset
 from tagloom.session import concurrently
 from tagloom.sources.csv import write_csv
@@ -28,10 +22,7 @@ def prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, target = [data.output("messages"), data.output("categories")], data.output("clean")
     tables = [data.texts("messages"), data.texts("message_categories")]
     concurrently(spark, [partial(write_csv, *pair) for pair in zip(tables, paths)])
-    try:
-        clean = prepare_delivery(spark, Delivery(*paths), target)
-    except EmptyDelivery:
-        clean = prepare_delivery(spark, Delivery(*paths, labels=schema.LABELS), target)
+    clean = prepare_delivery(spark, Delivery(*paths, n_labels=schema.N_LABELS), target)
     return clean.toDF(*schema.MESSAGE_COLUMNS, *schema.LABELS)
 
 
@@ -92,7 +83,12 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well people agree on each label, which limits how well a model can learn it."""
-    return audit.label_agreement(Dataset(spark, data_dir).table("message_categories"))
+    return annotators.label_agreement(Dataset(spark, data_dir).table("annotations"))
+
+
+def annotator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each person who labels compares with the majority of the others on the same messages."""
+    return annotators.annotator_scores(Dataset(spark, data_dir).table("annotations"))
 
 
 def prepare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

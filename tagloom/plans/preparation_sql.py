@@ -1,6 +1,6 @@
 """What the preparation queries return, stated in SQL."""
 
-from tagloom.plans.shared_sql import CLEAN, STRINGS, present
+from tagloom.plans.shared_sql import CLEAN, STRINGS, present, strings
 from tagloom.schema import LABELS
 
 _WIDE = ", ".join(f"actual[{place}] AS {label}" for place, label in enumerate(LABELS, 1))
@@ -98,12 +98,47 @@ votes AS (
 
 LABEL_CONFLICTS = f"WITH {_VOTES} SELECT * FROM votes WHERE n_set > 0 AND n_unset > 0"
 
+_BALLOTS = f"""{strings("annotations")},
+ballots AS (
+    SELECT id, annotator_id, {_PLACE}, unnest(actual) AS flag
+    FROM (SELECT * FROM strings WHERE valid AND id IS NOT NULL AND annotator_id IS NOT NULL
+          QUALIFY row_number() OVER (
+              PARTITION BY id, annotator_id ORDER BY labelled_at DESC, categories) = 1))"""
+
 LABEL_AGREEMENT = f"""
-WITH {_VOTES}
-SELECT label_no, count(*) AS n_ids, count(*) FILTER (n_set > 0 AND n_unset > 0) AS n_disputed,
-       1 - (sum(n_set + n_unset) - 1) * sum(n_set * n_unset / (n_set + n_unset - 1))
-           / nullif(sum(n_set) * sum(n_unset), 0) AS alpha
-FROM votes WHERE n_set + n_unset > 1 GROUP BY label_no"""
+WITH {_BALLOTS},
+pairs AS (
+    SELECT id, label_no, count(DISTINCT a.annotator_id) AS n_votes, avg(a.flag) AS share,
+           avg(CAST(a.flag <> b.flag AS INT)) AS differing
+    FROM ballots a JOIN ballots b USING (id, label_no)
+    WHERE a.annotator_id <> b.annotator_id GROUP BY ALL),
+sums AS (
+    SELECT label_no, count(*) AS n_ids, count(*) FILTER (differing > 0) AS n_disputed,
+           sum(n_votes) AS n, sum(round(n_votes * share)) AS n_set,
+           sum(n_votes * differing) AS observed, avg(share) AS share, avg(differing) AS differing
+    FROM pairs GROUP BY label_no)
+SELECT label_no, n_ids, n_disputed,
+       1 - (n - 1) * observed / nullif(2 * n_set * (n - n_set), 0) AS alpha,
+       1 - differing / nullif(2 * share * (1 - share), 0) AS kappa
+FROM sums"""
+
+ANNOTATOR_SCORES = f"""
+WITH {_BALLOTS},
+verdicts AS (
+    SELECT a.id, a.annotator_id, a.flag, CASE WHEN count(b.flag) >= 2 THEN avg(b.flag) END AS share
+    FROM ballots a LEFT JOIN ballots b
+        ON a.id = b.id AND a.label_no = b.label_no AND a.annotator_id <> b.annotator_id
+    GROUP BY a.id, a.annotator_id, a.label_no, a.flag),
+judged AS (
+    SELECT annotator_id, count(share) > 0 AS compared,
+           count(*) FILTER (flag = 0 AND share > 0.5) AS missed,
+           count(*) FILTER (flag = 1 AND share < 0.5) AS extra
+    FROM verdicts GROUP BY id, annotator_id)
+SELECT annotator_id, count(*) AS n_votes, count(*) FILTER (compared) AS n_compared,
+       CAST(sum(missed) AS BIGINT) AS n_missed, CAST(sum(extra) AS BIGINT) AS n_extra,
+       count(*) FILTER (compared AND missed + extra = 0) AS n_exact,
+       n_exact / nullif(n_compared, 0) AS accuracy
+FROM judged GROUP BY annotator_id"""
 
 RECONCILIATION = f"""
 WITH {CLEAN}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.jobs.score import classify_requests
+from tagloom.jobs.score import classify_requests, estimate_probabilities
 from tagloom.operators import answers, drift, explain
 from tagloom.operators.prepare import unlabelled_messages
 from tagloom.plans.dataset import Dataset
@@ -15,6 +15,13 @@ def classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_requests(spark, data_dir, data.path("incoming"), data.output("answers"))
 
 
+def label_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's probability for each label, from the stored model's calibrated margins."""
+    data = Dataset(spark, data_dir)
+    inputs = data.path("stored_messages"), data_dir, data.path("incoming")
+    return estimate_probabilities(spark, *inputs, data.output("model"), data.output("chances"))
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored model as one unit, and describe and use the copy loaded from there."""
     data = Dataset(spark, data_dir)

@@ -54,7 +54,10 @@ REVIEW_QUEUE = f"""
 WITH {SCORED_REQUESTS},
 open_texts AS (
     SELECT min(id) AS id, count(*) AS n_requests
-    FROM requests ANTI JOIN reviews USING (id) GROUP BY message)
+    FROM requests GROUP BY message
+    HAVING NOT bool_or(id IN (
+        SELECT id FROM reviews
+        WHERE len(actual) = 36 AND len(list_filter(actual, lambda flag: flag IN (0, 1))) = 36)))
 SELECT category,
        CAST(row_number() OVER (PARTITION BY category ORDER BY round(abs(margin), 6), id) AS INT)
            AS position,

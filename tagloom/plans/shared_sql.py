@@ -90,6 +90,19 @@ margins AS (
     JOIN intercepts USING (category) LEFT JOIN products USING (row_key, category))"""
 
 
+def strings(table: str, n_labels: int | str = len(LABELS)) -> str:
+    """The table's rows as ``strings``, with their packed labels taken apart."""
+    return f"""
+strings AS (
+    SELECT *, string_split(categories, ';') AS items,
+           list_transform(items, lambda item: right(item, 1)) AS digits,
+           list_transform(digits, lambda d: regexp_full_match(d, '[0-9]')) AS sound,
+           coalesce(len(items) = {n_labels} AND list_bool_and(sound), false) AS valid,
+           list_transform(digits, lambda d: CAST(d <> '0' AS INT)) AS actual,
+           list_transform(items, lambda item: left(item, -2)) AS names
+    FROM {table})"""
+
+
 LABEL_LIST = f"""
 label_list AS (
     SELECT unnest({list(LABELS)}) AS category,
@@ -126,15 +139,7 @@ answers AS (
                AS positive
     FROM margins GROUP BY row_key)"""
 
-STRINGS = f"""
-strings AS (
-    SELECT id, categories, string_split(categories, ';') AS items,
-           list_transform(items, lambda item: right(item, 1)) AS digits,
-           list_transform(digits, lambda d: regexp_full_match(d, '[0-9]')) AS sound,
-           coalesce(len(items) = {len(LABELS)} AND list_bool_and(sound), false) AS valid,
-           list_transform(digits, lambda d: CAST(d <> '0' AS INT)) AS actual,
-           list_transform(items, lambda item: left(item, -2)) AS names
-    FROM message_categories)"""
+STRINGS = strings("message_categories")
 
 CLEAN = f"""{STRINGS},
 pairs AS (

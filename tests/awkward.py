@@ -131,7 +131,15 @@ def tables() -> dict[str, tuple[list, str]]:
     same = _flags(draw)
     reviews += [(1, same, same), (1, same, same), (2, [0] * 36, [0] * 36), (3, None, same)]
     reviews += [(3, same, bad) for bad in (None, [], same[1:], [None, *same[1:]], [2, *same[1:]])]
+    times = [datetime(2025, 3, 8) + timedelta(days=draw.randrange(15)) for _ in range(400)]
+    logged = [(n, key, actual, times[n]) for n, (key, actual, _) in enumerate(reviews)]
+    answers = [
+        (draw.choice([None, 0, 0, *range(60)]), draw.choice([None, *range(9)]), time, string)
+        for time, (_, string) in zip(times, draw.choices(categories, k=len(times)))
+    ]
     return {
+        "review_log": (logged + logged[::4], schema.REVIEW_LOG),
+        "annotations": (answers + answers[::5], schema.ANNOTATIONS),
         "messages": (messages, schema.MESSAGES),
         "message_categories": (categories, schema.CATEGORIES),
         "message_csv": (list(enumerate(RECORDS)), schema.CSV_RECORDS),

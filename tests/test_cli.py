@@ -29,6 +29,38 @@ def test_a_missing_model_is_reported_in_one_line(spark, tmp_path, capsys):
     assert "no complete model" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", ["train", "fit", "learning-curve"])
+def test_lemmas_are_not_skipped_unasked(spark, small_data, tmp_path, capsys, command):
+    with pytest.raises(SystemExit):
+        run(f"{command} {small_data}/stored_messages.parquet {tmp_path}/out")
+    assert "needs a lexicon" in capsys.readouterr().err
+
+
+def test_a_delivery_of_any_shape_is_prepared_and_learned_by_name(spark, small_data, tmp_path):
+    # The delivery is made up, and its last message is broken on purpose.
+    messages = [f"x,{text},{n},{n}" for n, text in enumerate("abab")]
+    labels = [f"p-{n % 2};q-0;r-1;s-2;t-0,y,{n}" for n in range(4)]
+    (tmp_path / "m.csv").write_text("\n".join(["flags,message,actual,id", *messages, "1,2,3,x"]))
+    (tmp_path / "c.csv").write_text("\n".join(["categories,flags,id", *labels, "p-1,y,0"]))
+    spark.sql(f"CREATE SCHEMA deliveries LOCATION '{tmp_path}/tables'")
+    for _ in range(2):
+        run(f"prepare {tmp_path}/m.csv {tmp_path}/c.csv table:deliveries.clean")
+    clean = spark.table("deliveries.clean")
+    assert clean.columns == ["id", "message", "actual", "flags", "flags_labels", *"pqrst"]
+    assert sorted(clean.collect())[1] == (1, "b", "1", "x", "y", 1, 0, 1, 1, 0)
+    assert spark.table("deliveries.clean_quarantine").first().reason == "item_count"
+    assert spark.table("deliveries.clean_quarantine_records").first()[:2] == ("bad_id", "1,2,3,x")
+
+    spark.sql("DROP TABLE deliveries.clean")
+    run(f"fit table:deliveries.clean {tmp_path}/model --lexicon {small_data}")
+    report = read_table(spark, f"{tmp_path}/model_report").orderBy("label_no").collect()
+    assert [(row.label, row.n_set, row.passes > 0) for row in report] == [
+        ("p", 2, True),
+        *zip("qrst", (0, 4, 4, 0), [False] * 4),
+    ]
+    assert {(row.n_rows, row.n_buckets, row.converged) for row in report} == {(4, 2, True)}
+
+
 def test_asking_about_one_message(spark, small_data, capsys):
     main(["ask", small_data, "We need drinking water and bottles, please help"])
     lines = [line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if "|" in line]
@@ -49,7 +81,9 @@ def test_stages_chain_through_what_they_write(spark, small_data, tmp_path):
     run(f"merge {raw} {small_data}/stored_messages.parquet {merged} --format parquet")
     run(f"profile {merged} {tmp_path}/profile --top 4")
     assert read_table(spark, f"{tmp_path}/profile/top_labels").count() == 4
-    run(f"train {merged} {tmp_path}/tuned --c 3 --penalty l2 --ngram-max 1 --folds 2 {quick}")
+    grid = "--c 3 --penalty l2 --ngram-max 1 --folds 2"
+    run(f"train {merged} {tmp_path}/tuned --no-lexicon {grid} {quick}")
+    assert read_table(spark, f"{tmp_path}/tuned_report").count() > 120
     assert load_model(spark, f"{tmp_path}/tuned").search_results.count() == 16
     run(f"evaluate {tmp_path}/tuned {tmp_path}/clean {tmp_path}/report")
     assert not read_table(spark, f"{tmp_path}/report").isEmpty()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagloom.learning.classifier import TextModel
 from tagloom.learning.linear_model import LinearModel
-from tagloom.operators import answers, prepare
+from tagloom.operators import answers, explain, prepare
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.lemmas import Lexicon
-from tagloom.operators.skew import salted_join
+from tagloom.operators.skew import hot_keys, salted_join
 from tagloom.plans import overview, preparation, quality, scoring, text
 from tagloom.plans.dataset import Dataset
 from tagloom.session import overridden
@@ -40,6 +40,16 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how, columns):
     assert max(hot) < 0.6 * sum(hot)
 
 
+def test_hundreds_of_hot_keys_are_all_salted(spark):
+    key = F.when(F.col("id") < 30_000, F.col("id") % 300).otherwise(F.col("id"))
+    skewed, other = spark.range(33_000).select(key.alias("id")), spark.range(32_000)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "500"}):
+        hot = hot_keys(skewed, "id", min_rows=1).to_pydict()
+        joined = salted_join(skewed, other, "id", min_rows=1)
+    assert dict(zip(*hot.values())) == dict.fromkeys(range(300), 4)
+    assert bag(joined) == bag(skewed.join(other, "id"))
+
+
 def test_an_id_with_very_many_distinct_answers_is_split(spark):
     strings = F.array_join(F.split(F.lpad(F.bin("n"), 20, "0"), ""), ";").alias("categories")
     categories = mostly_one_id(spark, 100_000).select("id", strings)
@@ -65,6 +75,8 @@ def test_joins_take_over_from_broadcasts_beyond_their_limits(spark, awkward_data
     by_join = answers.label_margins(requests, oversized)
     assert "ArrowEvalPython" not in final_plan(by_join)
     assert_same_table(by_join.toArrow(), answers.label_margins(requests, model).toArrow())
+    explained = [explain.decisive_terms(data.requests(), one) for one in (oversized, model)]
+    assert_same_table(*(rows.toArrow() for rows in explained))
 
 
 @pytest.mark.parametrize(
@@ -78,6 +90,7 @@ def test_joins_take_over_from_broadcasts_beyond_their_limits(spark, awkward_data
         text.distinct_terms_estimate,
         scoring.batch_predict,
         scoring.named_predictions,
+        scoring.prediction_terms,
         scoring.model_top_terms,
         scoring.daily_label_drift,
         quality.model_comparison,
@@ -93,9 +106,10 @@ def test_each_text_crosses_into_python_once(spark, awkward_data, query):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)
 
 
-def test_scoring_needs_no_shuffle(spark, awkward_data):
+@pytest.mark.parametrize("step", [answers.answer, explain.decisive_terms])
+def test_scoring_and_explaining_need_no_shuffle_and_no_join(spark, awkward_data, step):
     data = Dataset(spark, awkward_data)
-    assert "Exchange" not in final_plan(answers.answer(data.table("incoming"), data.model()))
+    assert not re.search("Exchange|Join", final_plan(step(data.table("incoming"), data.model())))
 
 
 def test_the_overview_stays_in_the_jvm_and_scans_each_input_once(spark, awkward_data):
