@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by the way browsers lay them out.
@@ -66,9 +67,13 @@ class Path:
 
 
 class Block(NamedTuple):
-    """A run of text between block borders, and how many of its characters are in links."""
+    """A run of text between block borders.
+
+    ``box`` numbers the nearest element around it that is not itself a paragraph, list or the like.
+    """
 
     path: Path
+    box: int
     text: str
     n_link_chars: int
 
@@ -76,6 +81,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     path: Path
+    box: int
     unseen: bool
     in_link: bool
 
@@ -97,7 +103,8 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.paths: dict[tuple, Path] = {(): Path(None, "")}
         self.blocks: list[Block] = []
-        self._open = [_Element("", self.paths[()], False, False)]
+        self._open = [_Element("", self.paths[()], 0, False, False)]
+        self._box_numbers = count(1)
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._n_link_chars = 0
@@ -112,18 +119,19 @@ class _BlockReader(HTMLParser):
             self._close_implied(("p",), ("button", "object", "template"))
         if tag in _CLOSES:
             self._close_implied(*_CLOSES[tag])
-        _, path, unseen, in_link = self._open[-1]
+        _, path, box, unseen, in_link = self._open[-1]
         attributes = dict(attrs)
         words = _name_words(attributes) if attributes and tag not in HEADINGS else frozenset()
         if is_block:
             key = path, tag, attributes.get("role") or "", words
             path = self.paths.get(key) or self.paths.setdefault(key, Path(*key))
+            box = box if tag in TEXT_BLOCKS else next(self._box_numbers)
         elif words & ADVERT_WORDS:
             unseen = True
         unseen = unseen or tag in UNSEEN or _is_hidden(attributes)
         in_link = "href" in attributes if tag == "a" else in_link
         self._depths[tag].append(len(self._open))
-        self._open.append(_Element(tag, path, unseen, in_link))
+        self._open.append(_Element(tag, path, box, unseen, in_link))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -143,7 +151,8 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._open[-1].path, text, min(self._n_link_chars, len(text))))
+            element, n_link_chars = self._open[-1], min(self._n_link_chars, len(text))
+            self.blocks.append(Block(element.path, element.box, text, n_link_chars))
         self._parts, self._n_link_chars = [], 0
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
@@ -163,7 +172,8 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str) -> tuple[list[Path], list[Block]]:
     """A page's paths, each after its parent, and its visible blocks in page order."""
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
+    # The added tag ends the last text. As in browsers, a tag or comment that is still open then
+    # takes the rest with it; ``close`` would search it again from every ``<``, in quadratic time.
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + "<br>")
     reader.end_block()
     return list(reader.paths.values()), reader.blocks

@@ -10,7 +10,8 @@ one-word paragraph stays with its longer siblings.
 4. Threshold: a path is content if it reaches a share of the page's best.
 
 Paths that are mostly links, or that the markup itself declares to be a menu, form, advert or the
-like, take no part. Paths outside a declared article or main part count for much less.
+like, take no part. Paths outside a declared article or main part count for much less, and
+paths away from the title for somewhat less.
 """
 
 import math
@@ -30,8 +31,10 @@ from tagloom.llm.kernels.markup import (
 )
 
 # Gaussian weights, by the containers that must be left to get from one path to another.
-_WEIGHTS = [math.exp(-(levels**2) / (2 * 0.6**2)) for levels in range(3)] + [0.0]
+_WEIGHTS = [math.exp(-(levels**2) / (2 * 0.5**2)) for levels in range(3)] + [0.0]
 _OUTSIDE_WEIGHT = 0.02
+_AWAY_FROM_TITLE_WEIGHT = 0.2
+_LEAST_SHARE_UNDER_TITLE = 0.15
 _MAX_LINK_SHARE = 0.6
 _ELSEWHERE, _IN_MAIN, _IN_ARTICLE = range(3)
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
@@ -78,10 +81,9 @@ def _furniture(paths: list[Path], standings: dict[Path, int]) -> set[Path]:
 def _ratios(
     blocks: list[Block], standings: dict[Path, int], furniture: set[Path]
 ) -> dict[Path, tuple[float, float]]:
-    """Text and punctuation per path, over the root of its number of blocks.
+    """Text and punctuation per path, over the geometric mean of its blocks and their boxes.
 
-    That is the geometric mean of the total, which favours long articles, and the amount per
-    block, which favours prose.
+    So a run of paragraphs in one box counts for more than as many comments in a box each.
     """
     by_path, ratios = defaultdict(list), {}
     for block in blocks:
@@ -91,22 +93,48 @@ def _ratios(
         is_prose = standings[path] == _IN_ARTICLE and (path.tag == "p" or path.tag in HEADINGS)
         if path not in furniture and (is_prose or n_link_chars <= _MAX_LINK_SHARE * len(text)):
             amounts = len(text) - n_link_chars, len(_PUNCTUATION.findall(text))
-            ratios[path] = tuple((1 + amount) / math.sqrt(len(own)) for amount in amounts)
+            n_nodes = math.sqrt(len(own) * len({block.box for block in own}))
+            ratios[path] = tuple((1 + amount) / n_nodes for amount in amounts)
     return ratios
 
 
-def _smoothed(paths: list[Path], values: dict[Path, float]) -> dict[Path, float]:
-    """The weighted sum of all values for each path, in one walk up the tree and one down."""
-    root = paths[0]
-    containers, gains = {None: None, root: root}, defaultdict(float)
+def _under_a_title(paths: list[Path], ratios: dict[Path, tuple[float, float]]) -> set[Path]:
+    """The paths in the smallest part of the page that holds a title and some of the prose."""
+    richest = defaultdict(float)
+    for path in reversed(paths):
+        if path in ratios and path.tag not in HEADINGS:
+            richest[path] = max(richest[path], ratios[path][0])
+        richest[path.parent] = max(richest[path.parent], richest[path])
+    parts, least = {}, _LEAST_SHARE_UNDER_TITLE * richest[None]
+    for path in paths:
+        parts[path] = path if richest[path] >= least else parts[path.parent]
+    found = {parts[path] for path in ratios if path.tag == "h1"} - {paths[0]}
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
+
+
+def _containers(paths: list[Path], standings: dict[Path, int]) -> dict[Path, Path]:
+    """For each path its article, or else the nearest element around it that lays out the page."""
+    containers = {None: paths[0], paths[0]: paths[0]}
     for path in paths[1:]:
         is_text = path.tag in TEXT_BLOCKS and not (path.tag == "td" and path.words)
-        containers[path] = containers[path.parent] if is_text else path
+        is_inner = is_text or standings[path.parent] == _IN_ARTICLE
+        containers[path] = containers[path.parent] if is_inner else path
+    return containers
+
+
+def _smoothed(
+    paths: list[Path], containers: dict[Path, Path], values: dict[Path, float]
+) -> dict[Path, float]:
+    """The weighted sum of all values for each path, in one walk up the tree and one down."""
+    gains = defaultdict(float)
     for path, value in values.items():
         container = containers[path]
         for near, far in zip(_WEIGHTS, _WEIGHTS[1:]):
             gains[container] += value * (near - far)
-            container = containers[container.parent] or root
+            container = containers[container.parent]
     sums = {None: 0.0}
     for path in paths:
         sums[path] = sums[path.parent] + gains[path]
@@ -122,13 +150,17 @@ def main_text(html: str, threshold: float) -> str:
         return ""
     highest = max(standings[path] for path in ratios)
     weights = {path: _OUTSIDE_WEIGHT ** (highest - standings[path]) for path in ratios}
+    for path in weights.keys() - _under_a_title(paths, ratios):
+        weights[path] *= _AWAY_FROM_TITLE_WEIGHT
+    containers = _containers(paths, standings)
     by_text, by_marks = (
-        _smoothed(paths, {path: weights[path] * pair[kind] for path, pair in ratios.items()})
+        _smoothed(paths, containers, {path: weights[path] * ratios[path][kind] for path in ratios})
         for kind in range(2)
     )
     scores = {path: math.sqrt(by_text[path] * by_marks[path]) for path in ratios}
     least = threshold * max(scores.values())
+    content = {path for path, score in scores.items() if score >= least}
     # A title often stands one container away from the text that it heads.
-    least_by_tag = {"h1": least * _WEIGHTS[1]}
-    content = {path for path, score in scores.items() if score >= least_by_tag.get(path.tag, least)}
+    titles = [path for path in scores if path.tag == "h1" and scores[path] >= least * _WEIGHTS[1]]
+    content.add(max(titles, key=scores.get, default=None))
     return "\n".join(block.text for block in blocks if block.path in content)

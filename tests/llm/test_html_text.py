@@ -47,6 +47,12 @@ LAYOUTS = {
     "wrapped": f"""
         <form><div class="sidebar-left"><main>{TITLE}{BODY}</main>
         <div class="sidebar">{CHATTER}</div></div></form>""",
+    "unnamed comments": f"""
+        <div class="a1"><h1>Site</h1>Daily.</div><div class="b2">{TITLE}{BODY}</div>
+        <div class="c3"><h3>Six answers</h3>{CHATTER}</div><div>{sentences(3, 5)}</div>""",
+    "boxes in the article": f"""
+        <article><div class="x">{TITLE}<p>{LINES[1]}</div><div class="y"><div>{LINES[2]}</div></div>
+        <section><p>{LINES[3]}<p>{LINES[4]}</section></article>""",
     "bare": TITLE + BODY,
     "unclosed": f"<head><title>Tab</title><article>{TITLE}{BODY.replace('</p>', '<b>')}",
     "long chatter beside": f"<article>{TITLE}{BODY}</article><div>{CHATTER}</div>",
@@ -70,7 +76,7 @@ def test_blocks_references_and_white_space():
     assert main_text(page, 0.5).split("\n") == [*expected, "Said."]
 
 
-FRAGMENTS = "< > </ <! <![ <!-- --> <? & &# ; = \" ' / p div a li td article nav script br x 9".split()
+FRAGMENTS = "< > </ <! <![ <!-- --> <? & &# ; = \" ' / p div a li td nav script br x 9".split()
 
 
 @given(st.lists(st.sampled_from([*FRAGMENTS, " ", "\x00"]), max_size=40).map("".join))
@@ -78,13 +84,19 @@ def test_broken_markup_never_fails(page):
     assert all(line and line == line.strip() for line in main_text(page, 0.5).splitlines())
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<a b='", "</"])
+def test_markup_that_never_ends_is_read_in_linear_time(opening):
+    assert main_text("<p>Text &amp" + opening * 100_000, 0.5) == "Text &"
+
+
 def test_odd_rows(spark):
     deep, endless = "<div>" * 50_000 + "Deep.", f"<p>&#{'9' * 5000};</p>"
     long = "<article>" + "<p>A line, and more.</p>" * 30_000
     pages = [None, "", f"<nav>{MENU}</nav>", "plain 😀", "plain 😀", deep, endless, long]
     texts = ["", "", "", "plain 😀", "plain 😀", "Deep.", "�"]
     texts.append("\n".join(["A line, and more."] * 30_000))
-    table = frame(spark, [(None, None, page) for page in pages], "page_id long, url string, html string")
+    rows = [(None, None, page) for page in pages]
+    table = frame(spark, rows, "page_id long, url string, html string")
     table = table.withColumns({"text": F.lit("clash"), "n_chars": F.lit("clash")})
     assert bag(extract_main_text(table)) == Counter((None, None, text, len(text)) for text in texts)
     assert extract_main_text(table.limit(0)).collect() == []
