@@ -80,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, each reading the Parquet that the last one wrote."""
+    """Apply all stages to a folder's documents, each reading the Parquet of the one before."""
     docs = table(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
