@@ -90,7 +90,7 @@ def calibrated(model: TextModel, table: DataFrame) -> TextModel:
 
 
 def probabilities(requests: DataFrame, model: TextModel) -> DataFrame:
-    """Each request's ``probability`` for every label that has a curve. They need not add up to 1."""
+    """Each request's ``probability`` for every label with a curve. They need not add up to 1."""
     if model.curves is None:
         raise ValueError("the model has not been calibrated")
     log_odds = _log_odds(np.reshape(list(model.curves.values()), (-1, 2)))

@@ -37,7 +37,7 @@ _LEAVES_FIELD_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}
 
 
 class CsvTable(NamedTuple):
-    """The good ``rows`` of some files, and the ``status`` and ``raw_text`` of the ``unreadable``."""
+    """The good ``rows`` of some files, and the status and text of the ``unreadable`` ones."""
 
     rows: DataFrame
     unreadable: DataFrame

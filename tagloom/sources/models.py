@@ -1,8 +1,8 @@
 """Saving and loading text models.
 
 A saved model is self-contained: Parquet tables for its weights, labels, lexicon and search results,
-and a manifest with its settings and with how each label's fit ended. Every save adds a version, so a
-reader never meets half a model and a running stream can move to the next one.
+and a manifest with its settings and with how each label's fit ended. Every save adds a version,
+so a reader never meets half a model and a running stream can move to the next one.
 """
 
 from dataclasses import asdict

@@ -24,7 +24,7 @@ class UpsertTable:
 
     A small upsert costs as much as its own rows, and readers filter the snapshot by its broadcast
     keys. Once the pending changes pass ``max_pending`` writes, ``MAX_PENDING_ROWS`` rows or a
-    quarter of the snapshot's bytes, a fresh snapshot is written. So a read never shuffles the table.
+    quarter of the snapshot's bytes, a fresh snapshot is written. No read shuffles the table.
 
     A stream passes its batch id with every write and asks ``has_batch`` first, so a batch that is
     replayed after a stop counts once. For ``retain``, see ``Versions``.

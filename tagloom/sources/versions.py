@@ -2,7 +2,7 @@
 
 A version is a folder ``version-N``. It counts only once its manifest is written, which happens
 last, so a stopped writer leaves the previous version in force. A hint names a recent version, so
-finding the newest takes a few lookups however long the history. A location has one writer at a time.
+finding the newest takes a few lookups. A location has one writer at a time.
 """
 
 import re

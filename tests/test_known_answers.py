@@ -178,7 +178,8 @@ def test_agreement_in_krippendorffs_example_of_two_observers(spark):
 
 def test_people_against_the_majority_of_the_others(spark):
     votes = [(1, 1, 1, "10"), (1, 2, 1, "10"), (1, 3, 2, "01"), (1, 3, 1, "10"), (2, 4, 1, "11")]
-    assert rows_of(annotators.annotator_scores(annotations(spark, [*votes, (2, 1, 1, "00")]), 2)) == [
+    scores = annotators.annotator_scores(annotations(spark, [*votes, (2, 1, 1, "00")]), 2)
+    assert rows_of(scores) == [
         (1, 2, 1, 0, 0, 1, 1),
         (2, 1, 1, 0, 0, 1, 1),
         (3, 1, 1, 1, 1, 0, 0),

@@ -74,7 +74,8 @@ def test_parquet_inputs_that_lack_a_column_are_refused(spark, awkward_data, tmp_
     good, stored = data.delivery(), data.path("stored_messages")
     before = bag(merge_delivery(spark, good, stored, target))
     for column in ("message", "genre"):
-        write_table(data.table("messages").withColumnRenamed(column, "text"), f"{tmp_path}/{column}")
+        renamed = data.table("messages").withColumnRenamed(column, "text")
+        write_table(renamed, f"{tmp_path}/{column}")
         with pytest.raises(ValueError, match="columns"):
             merge_delivery(spark, replace(good, messages=f"{tmp_path}/{column}"), stored, target)
     assert bag(read_table(spark, target)) == before
