@@ -6,6 +6,7 @@ planned slot that belongs to its rank among the pieces of its length.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
@@ -116,7 +117,7 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
     """Number the pieces of each length from 0 in ``_rank``.
 
     A length is split into shards in proportion to its share, so full pieces, however many, never
-    meet in one task. Both broadcasts have at most ``capacity + n_shards`` rows.
+    meet in one task. There are at most ``capacity + n_shards`` shards to count and broadcast.
     """
     spark, total = pieces.sparkSession, sum(histogram.values())
     n_shards = max(MIN_RANK_SHARDS, 4 * shuffle_partitions(spark))
@@ -124,13 +125,15 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
     shares = small_table(spark, shares, "length long, _n_shards long")
     sharded = pieces.join(F.broadcast(shares), "length")
     sharded = sharded.withColumn("_shard", F.pmod("_hash", "_n_shards"))
-    earlier = Window.partitionBy("length").orderBy("_shard")
-    sizes = sharded.groupBy("length", "_shard").count()
-    before = (F.sum("count").over(earlier) - F.col("count")).alias("_before")
+    starts, so_far = [], Counter()
+    for length, shard, count in sorted(sharded.groupBy("length", "_shard").count().collect()):
+        starts.append((length, shard, so_far[length]))
+        so_far[length] += count
+    starts = small_table(spark, starts, "length long, _shard long, _before long")
     number = F.row_number().over(Window.partitionBy("length", "_shard").orderBy("_hash"))
     return (
         sharded.withColumn("_number", number)
-        .join(F.broadcast(sizes.select("length", "_shard", before)), ["length", "_shard"])
+        .join(F.broadcast(starts), ["length", "_shard"])
         .withColumn("_rank", F.col("_before") + F.col("_number") - 1)
     )
 
