@@ -32,8 +32,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), n_dims)
 
 
-def approximate(vectors: np.ndarray, bits: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The cell numbers, packed to ``bits`` each, and the cells' lowest and highest values."""
+def block_row(ids: np.ndarray, vectors: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A row of an index: cell numbers of ``bits`` each, and the vectors in their narrowest type."""
     n_cells, dims = 2**bits, np.arange(vectors.shape[1])
     ordered = np.sort(vectors, axis=0).T
     lows = ordered[:, np.arange(n_cells) * len(vectors) // n_cells]
@@ -41,17 +41,20 @@ def approximate(vectors: np.ndarray, bits: int) -> tuple[bytes, np.ndarray, np.n
     highs = lows.copy()
     np.maximum.at(highs, (dims, cells), vectors)
     cell_bits = np.unpackbits(cells.astype(np.uint8).reshape(-1, 1), 1, bits, "little")
-    return np.packbits(cell_bits).tobytes(), lows, highs
+    kind = np.min_scalar_type(min(lows.min(), ~highs.max())).newbyteorder("<")
+    values = [part.astype(kind) for part in (lows, highs, vectors)]
+    parts = ids.astype("<i8"), np.packbits(cell_bits), *values
+    return pa.record_batch([[part.tobytes()] for part in parts], list(Block._fields))
 
 
 def read_block(row: pa.RecordBatch, n_dims: int, bits: int) -> Block:
     """The block in a row of an index."""
-    ids, lows, highs, vectors = (
-        row[name].flatten().to_numpy() for name in ("ids", "lows", "highs", "vectors")
-    )
-    packed = np.frombuffer(row["cells"][0].as_buffer(), np.uint8)
-    cell_bits = np.unpackbits(packed, count=len(vectors) * bits).reshape(-1, bits)
-    cells = (cell_bits @ (1 << np.arange(bits, dtype=np.uint8))).reshape(-1, n_dims)
+    ids, cells, *values = (row[name][0].as_buffer() for name in Block._fields)
+    ids = np.frombuffer(ids, "<i8")
+    kind = f"<i{len(values[-1]) // (len(ids) * n_dims)}"
+    lows, highs, vectors = (np.frombuffer(part, kind) for part in values)
+    cell_bits = np.unpackbits(np.frombuffer(cells, np.uint8), count=len(vectors) * bits)
+    cells = cell_bits.reshape(-1, n_dims, bits) @ (1 << np.arange(bits, dtype=np.uint8))
     bounds = lows.reshape(n_dims, -1), highs.reshape(n_dims, -1)
     return Block(ids, cells, *bounds, vectors.reshape(-1, n_dims))
 

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.common import settle
-from tagloom.llm.kernels.approximations import NO_SCORE, Search, approximate, matrix, read_block
-from tagloom.llm.kernels.arrays import lists_from
+from tagloom.llm.kernels.approximations import NO_SCORE, Search, block_row, matrix, read_block
 from tagloom.operators.skew import top_per_group
 
 VALUES_PER_BLOCK = 2**18
@@ -25,9 +24,7 @@ QUERY_VALUES_PER_TASK = 2**22
 BLOCKS_PER_TASK = 256
 MAX_ROWS_PER_BLOCK = 4096
 
-_BLOCK_SCHEMA = (
-    "ids array<long>, cells binary, lows array<long>, highs array<long>, vectors array<long>"
-)
+_BLOCK_SCHEMA = "ids binary, cells binary, lows binary, highs binary, vectors binary"
 
 
 def to_integers(vector: Column, scale: int) -> Column:
@@ -141,14 +138,7 @@ def build_index(
         for batch in batches:
             for start in range(0, len(batch), rows_per_block):
                 rows = batch.slice(start, rows_per_block)
-                exact = matrix(rows["vector"], n_dims)
-                cells, lows, highs = approximate(exact, bits)
-                ids, lows, highs, exact = (
-                    lists_from(part.ravel(), np.array([0, part.size]))
-                    for part in (rows["id"].to_numpy(), lows, highs, exact)
-                )
-                names = ["ids", "cells", "lows", "highs", "vectors"]
-                yield pa.record_batch([ids, [cells], lows, highs, exact], names)
+                yield block_row(rows["id"].to_numpy(), matrix(rows["vector"], n_dims), bits)
 
     blocks = _fitted(usable, n_dims).mapInArrow(make_blocks, _BLOCK_SCHEMA)
     numbered = blocks.withColumn("block_no", F.monotonically_increasing_id())
