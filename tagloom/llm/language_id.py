@@ -41,20 +41,24 @@ class LanguageModel:
     def verdict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of ``lang_pred``, the likeliest language, and ``score``, its probability.
 
-        A tie goes to the first language by name. Text that is null or has no letter is ``und``
-        with a score of 0, and so is every text if the model knows no language.
+        The languages compete with an unknown one, which wins where hardly any piece has been seen,
+        so text in an unlearned script scores near 0. A tie goes to the first language by name.
+        Text that is null or has no letter is ``und`` with a score of 0, and so is every text if
+        the model knows no language.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        scorer = per_worker(spark, TextScorer(self.lattice, self.log_probs))
-        names, log_priors = np.array(self.languages), self.log_priors
+        unknown = np.full(len(self.log_probs), np.log(2 * SMOOTHING / len(self.log_probs)))
+        scorer = per_worker(spark, TextScorer(self.lattice, np.c_[self.log_probs, unknown]))
+        names, log_priors = np.array(self.languages), np.append(self.log_priors, np.log(SMOOTHING))
         target_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(names))
 
         def decide(texts: pa.Array) -> pa.Array:
             joint = scorer.value.log_likelihoods(texts) + log_priors
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            known = joint[:, :-1]
+            posterior = np.exp(known.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
             has_letter = pc.match_substring_regex(texts, r"\pL")
-            language = pc.if_else(has_letter, pa.array(names[joint.argmax(axis=1)]), UNDETERMINED)
+            language = pc.if_else(has_letter, pa.array(names[known.argmax(axis=1)]), UNDETERMINED)
             score = pc.if_else(has_letter, posterior, 0.0)
             return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 

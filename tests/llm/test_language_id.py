@@ -62,9 +62,11 @@ def test_every_odd_row_gets_a_verdict_without_a_shuffle(spark, model):
     rows, found = odd_rows(), model.predict(documents(spark, odd_rows()))
     assert model.languages == ["xa", "xb"]
     assert np.exp(model.log_probs).sum(axis=0) == pytest.approx(1, abs=1e-3)
-    assert Counter((r.doc_id, r.lang_pred == "und", r.score == 0) for r in found.collect()) == Counter(
-        (doc_id, *[not any(map(str.isalpha, text or ""))] * 2) for doc_id, text in rows
+    verdicts = found.collect()
+    assert Counter((row.doc_id, row.lang_pred != "und") for row in verdicts) == Counter(
+        (doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows
     )
+    assert all(0 <= row.score <= (row.lang_pred != "und") for row in verdicts)
     assert "Exchange" not in final_plan(found)
 
 
@@ -75,6 +77,11 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert all(math.isclose(row.score, 1, abs_tol=0.01) for row in found)
 
 
+def test_an_unlearned_script_gets_a_learned_language_with_a_score_near_zero(spark, model):
+    (row,) = model.predict(documents(spark, [(1, "東京は今日も晴れています")])).collect()
+    assert row.lang_pred in model.languages and row.score < 0.01
+
+
 def test_without_examples_every_text_is_undetermined(spark, model):
     blank = fit_languages(frame(spark, [], "text string, lang string"), ["a"])
     assert bag(blank.predict(documents(spark, [(1, "words")]))) == {(1, "und", 0.0): 1}
