@@ -90,7 +90,7 @@ def runs_by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, bytes,
         yield int(shards[start]), pack_sorted(keys[start:stop]), pack(counts[start:stop])
 
 
-def merge_runs(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def merge_runs(runs: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some packed runs, and the sum of each one's counts."""
     if not runs.num_rows:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)

@@ -98,6 +98,26 @@ def _joined(runs: DataFrame, count_table: DataFrame) -> DataFrame:
     return both.applyInArrow(join, "chunk long, shard long, found binary")
 
 
+@dataclass(frozen=True)
+class NgramCounts:
+    """A corpus's stored count tables, from single words upward, each with one run per shard."""
+
+    tables: list[DataFrame]
+    n_shards: int
+    n_words: int
+
+    def rows(self, n: int) -> DataFrame:
+        """The table of n-grams with a row for each: ``shard``, ``key`` and ``count``."""
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                keys, counts = (part.view(np.int64) for part in merge_runs(run))
+                shards = pa.repeat(run["shard"][0], len(keys))
+                yield pa.record_batch({"shard": shards, "key": keys, "count": counts})
+
+        return self.tables[n - 1].mapInArrow(spell_out, "shard long, key long, count long")
+
+
 @dataclass(frozen=True)
 class StupidBackoff:
     """The settings of a model: its longest n-grams, the factor for each backoff, and task sizes."""
@@ -107,14 +127,27 @@ class StupidBackoff:
     chunk_bytes: int = CHUNK_BYTES
     words_per_shard: int = WORDS_PER_SHARD
 
+    def __post_init__(self) -> None:
+        if self.order < 1 or not 0 < self.alpha <= 1:
+            raise ValueError("order must be at least 1, and alpha above 0 and at most 1")
+
+    def count(
+        self, corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> NgramCounts:
+        """Count every n-gram of a corpus, for scoring other tables."""
+        chunks = _chunks(whole_texts(corpus, id_col, text_col), self.chunk_bytes)
+        n_words, n_shards = self._sizes(chunks)
+        runs = (_exploded(chunks, n, n_shards) for n in range(1, self.order + 1))
+        return NgramCounts([settle(_count_table(own, 1)) for own in runs], n_shards, n_words)
+
     def score(
         self,
         docs: DataFrame,
-        corpus: DataFrame | None = None,
+        counts: NgramCounts | None = None,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> DataFrame:
-        """Score every document by the n-grams of ``corpus``, or else by all the other documents.
+        """Score every document by a corpus's ``counts``, or else by all the other documents.
 
         In the second case each document's own n-grams are taken out of the counts, since it would
         otherwise never back off. Its copies, repeated rows included, do count as other documents.
@@ -125,30 +158,28 @@ class StupidBackoff:
         ``perplexity``. A text without words scores 0 and has a null perplexity. Every row is
         scored, also one with a null id.
         """
-        if self.order < 1 or not 0 < self.alpha <= 1:
-            raise ValueError("order must be at least 1, and alpha above 0 and at most 1")
-        scored = counted = _chunks(whole_texts(docs, id_col, text_col), self.chunk_bytes)
-        if corpus is not None:
-            counted = _chunks(whole_texts(corpus, id_col, text_col), self.chunk_bytes)
-        n_words = counted.agg(F.sum("n_words")).first()[0] or 0
-        n_scored = n_words if corpus is None else scored.agg(F.sum("n_words")).first()[0] or 0
-        n_shards = math.ceil(max(n_words, n_scored) / self.words_per_shard)
-        n_shards = max(n_shards, shuffle_partitions(docs.sparkSession))
+        if counts and len(counts.tables) < self.order:
+            raise ValueError(f"the counts only reach order {len(counts.tables)}")
+        chunks = _chunks(whole_texts(docs, id_col, text_col), self.chunk_bytes)
+        n_words, n_shards = (counts.n_words, counts.n_shards) if counts else self._sizes(chunks)
 
         def found(n: int) -> DataFrame:
-            runs = _exploded(scored, n, n_shards)
-            if corpus is None:
-                # An n-gram that occurs once is in no other document, so nothing is lost with it.
-                count_table = _count_table(runs, min_count=2)
-            else:
-                count_table = _count_table(_exploded(counted, n, n_shards), min_count=1)
+            runs = _exploded(chunks, n, n_shards)
+            # An n-gram that occurs once is in no other document, so nothing is lost with it.
+            count_table = counts.tables[n - 1] if counts else _count_table(runs, min_count=2)
             return settle(_joined(runs, count_table)).withColumn("n", F.lit(n))
 
-        counts = reduce(DataFrame.union, map(found, range(1, self.order + 1)))
-        sums = self._sums(scored, counts, n_words, without_own=corpus is None)
+        every_order = reduce(DataFrame.union, map(found, range(1, self.order + 1)))
+        sums = self._sums(chunks, every_order, n_words, without_own=counts is None)
         mean = F.try_divide("log10_score", "n_words")
         return sums.withColumn("perplexity", F.pow(10.0, -mean))
 
+    def _sizes(self, chunks: DataFrame) -> tuple[int, int]:
+        """A corpus's number of words, and the number of shards for its count tables."""
+        n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
+        n_shards = math.ceil(n_words / self.words_per_shard)
+        return n_words, max(n_shards, shuffle_partitions(chunks.sparkSession))
+
     def _sums(
         self, chunks: DataFrame, counts: DataFrame, n_words: int, without_own: bool
     ) -> DataFrame:

@@ -64,8 +64,10 @@ def test_a_very_frequent_ngram_leaves_its_chunk_as_one_entry():
 
 
 def test_a_case_worked_by_hand(spark):
-    corpus = documents(spark, [(1, "the cat sat"), (2, "The cat ran, the dog sat")])
-    (row,) = StupidBackoff().score(documents(spark, [(3, "the cat sat dog sat on")]), corpus).collect()
+    model, corpus = StupidBackoff(), [(1, "the cat sat"), (2, "The cat ran, the dog sat")]
+    counts = model.count(documents(spark, corpus))
+    assert sorted(row["count"] for row in counts.rows(2).collect()) == [1, 1, 1, 1, 1, 2]
+    (row,) = model.score(documents(spark, [(3, "the cat sat dog sat on")]), counts).collect()
     factors = [3 / 9, 2 / 3, 1 / 2, 0.4**2 * 1 / 9, 0.4 * 1 / 1, 0.4**3 * 1 / 10]
     assert row.log10_score == pytest.approx(math.log10(math.prod(factors)))
     assert row.perplexity == pytest.approx(math.prod(factors) ** (-1 / 6))
@@ -83,7 +85,7 @@ def test_odd_rows_are_scored_by_all_the_others_whatever_the_chunks(spark):
 def test_empty_tables_on_either_side(spark):
     model, rows = StupidBackoff(order=1), [(1, "all alone")]
     assert model.score(documents(spark, [])).collect() == []
-    found = model.score(documents(spark, rows), documents(spark, []))
+    found = model.score(documents(spark, rows), model.count(documents(spark, [])))
     assert_scores(found, scores_by_hand(rows, 1, []))
 
 
