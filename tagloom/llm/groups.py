@@ -64,8 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach, for a table of id pairs.
 
     The smallest id of a component has no row. Large and small stars alternate (Kiveris et al.,
-    2014), which never adds edges and takes a number of rounds that is logarithmic in practice.
-    Each round is written to scratch space.
+    2014), which never adds edges and takes a number of steps that is logarithmic in practice.
+    Each step is written to scratch space.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = links.select(*ends).where(F.col("high") > F.col("low"))

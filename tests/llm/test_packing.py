@@ -42,7 +42,7 @@ def gapless_fills(slots) -> list[int]:
 def pieces_by_hand(ids: list[int], capacity: int) -> list[tuple[int, int, bytes]]:
     starts = sorted({0, *range(len(ids) - capacity, 0, -capacity)})
     parts = np.split(np.array(ids, "<u4"), starts[1:])
-    return [(piece, start, part.tobytes()) for piece, (start, part) in enumerate(zip(starts, parts))]
+    return [(piece, starts[piece], part.tobytes()) for piece, part in enumerate(parts)]
 
 
 @given(st.lists(st.integers(1, 24), max_size=120))

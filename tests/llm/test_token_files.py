@@ -11,8 +11,14 @@ from hypothesis import strategies as st
 
 from tagloom.llm import queries
 from tagloom.llm.common import tokenizer_file
-from tagloom.llm.kernels.simple8b import BITS, BLOCK_IDS, COUNTS, encode_segment, pack_words
-from tagloom.llm.kernels.simple8b import parse_segment
+from tagloom.llm.kernels.simple8b import (
+    BITS,
+    BLOCK_IDS,
+    COUNTS,
+    encode_segment,
+    pack_words,
+    parse_segment,
+)
 from tagloom.llm.queries import WORD_TOKENIZER
 from tagloom.llm.token_files import read_token_files, write_token_files
 from tagloom.session import overridden
@@ -22,7 +28,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 @st.composite
 def runs_of_ids(draw) -> np.ndarray:
     random = np.random.default_rng(draw(st.integers(0, 99)))
-    runs = draw(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), min_size=1, max_size=8))
+    bits_and_length = st.tuples(st.integers(0, 32), st.integers(1, 700))
+    runs = draw(st.lists(bits_and_length, min_size=1, max_size=8))
     return np.concatenate([random.integers(0, 2**bits, n, np.uint32) for bits, n in runs])
 
 
@@ -32,7 +39,8 @@ def words_by_hand(values: list[int]) -> list[int]:
         rest = values[at : (at // BLOCK_IDS + 1) * BLOCK_IDS]
         for selector, (count, bits) in enumerate(zip(COUNTS.tolist(), BITS)):
             if count <= len(rest) and max(rest[:count]) < 2**bits:
-                words.append(selector << 60 | sum(v << i * bits for i, v in enumerate(rest[:count])))
+                slots = (value << slot * bits for slot, value in enumerate(rest[:count]))
+                words.append(selector << 60 | sum(slots))
                 at += count
                 break
     return words
@@ -84,7 +92,8 @@ def test_odd_rows_come_back_whole_in_id_order_without_gaps(spark, corpus, librar
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
     expected = Counter((i, (*library_ids(WORD_TOKENIZER, text), 2)) for i, text in rows)
     assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in found) == expected
-    assert [row.doc_id for row in found] == [None, None, *sorted(i for i, _ in rows if i is not None)]
+    in_order = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [None, None, *in_order]
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
     assert len(list(folder.glob("*.s8b"))) > 4
 
@@ -105,8 +114,8 @@ def test_an_empty_table_is_an_empty_corpus_and_no_corpus_is_overwritten(spark, t
 
 
 def test_the_query_describes_the_librarys_ids(spark, small_data, library_ids):
-    expected, start = [], 0
-    for row in pd.read_parquet(f"{small_data}/documents.parquet").sort_values("doc_id").itertuples():
+    table, expected, start = pd.read_parquet(f"{small_data}/documents.parquet"), [], 0
+    for row in table.sort_values("doc_id").itertuples():
         ids = np.array([*library_ids(WORD_TOKENIZER, row.text), 2], "<u4")
         expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
