@@ -12,15 +12,20 @@ from tagloom.llm.kernels.words import SPACE, WordMemo, cut_at
 _WORDS_PER_CALL = 256
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's  one of the 12 3\n \n texts ,  ́é ΟΔΟΣ 東京 .\t "
+_PROBE = "It's  one of the, e.g. a.com.\nOr 12 3\n \n texts ,  ́é ΟΔΟΣ 東京 .\t "
+
+
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
 
 
 class TokenEncoder:
     """A tokenizer, given as the content of its JSON file.
 
-    Usual tokenizers never merge across a space that is followed by a visible character, so texts
-    are cut there and the ids of the parts are remembered. A tokenizer for which that changes the
-    ids of a probe text gets whole texts. The names of special tokens are ordinary text.
+    Usual tokenizers start afresh at a space before a visible character, at a comma or full stop
+    after a letter, and at a letter after a single line break. Texts are cut there, and the ids of
+    the parts are remembered. A tokenizer for which that changes the ids of a probe text gets whole
+    texts. The names of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,6 +65,9 @@ class TokenEncoder:
         for lead in _WIDE_SPACE_LEADS:
             cuts[:-1] &= data[1:] != lead
         cuts[offsets[offsets > 0] - 1] = False
+        is_letter = _between(data, "a", "z") | _between(data, "A", "Z")
+        cuts[1:] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        cuts[2:] |= _between(data[:-2], "!", "~") & (data[1:-1] == ord("\n")) & is_letter[2:]
         return cut_at(data, offsets, cuts)
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:

@@ -10,7 +10,7 @@ import xxhash
 from tagloom.llm.kernels.arrays import list_parts, string_parts, strings_from
 
 SPACE = ord(" ")
-MEMO_BYTES = 2**26
+MEMO_BYTES = 2**25
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
