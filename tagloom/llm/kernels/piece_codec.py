@@ -1,9 +1,9 @@
 """Encoding and decoding batches of texts with the vocabulary of a SentencePiece BPE model."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from tagloom.llm.kernels.arrays import (
     strings_from,
 )
 from tagloom.llm.kernels.backtracking import BacktrackingEncoder
-from tagloom.llm.kernels.words import SPACE, WordMemo, cut_at
+from tagloom.llm.kernels.words import WordMemo, cut_at
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
@@ -36,15 +36,27 @@ class Vocabulary:
     adds_space: bool
 
 
+def _certain_borders(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether a character starts between them and no piece holds both."""
+    borders = np.ones((256, 256), bool)
+    borders[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        borders[pair] = False
+    return borders
+
+
 class PieceCodec:
-    """Turns texts into ids and back. Characters without a piece are written as their bytes."""
+    """Turns texts into ids and back. Characters without a piece are written as their bytes.
+
+    Texts are cut wherever no merge can cross, and each distinct part is encoded once.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._encoder = BacktrackingEncoder(vocabulary.scores)
         self._ids = [vocabulary.ids[piece] for piece in self._encoder.pieces]
         self._alphabet = frozenset(piece for piece in vocabulary.ids if len(piece) == 1)
-        self._keeps_words_apart = not any(" " in piece.lstrip(" ") for piece in vocabulary.ids)
+        self._is_border = _certain_borders(vocabulary.ids)
         self._memo = WordMemo(pa.list_(pa.int32()))
         surfaces = {number: piece.encode() for piece, number in vocabulary.ids.items()}
         every_id = range(vocabulary.size)
@@ -62,8 +74,7 @@ class PieceCodec:
             texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         data, offsets = string_parts(texts)
         cuts = np.zeros(len(data), bool)
-        if self._keeps_words_apart:
-            cuts[1:] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+        cuts[1:] = self._is_border[data[:-1], data[1:]]
         words, word_offsets = cut_at(data, offsets, cuts)
         ids, id_offsets = list_parts(self._memo.apply(self._encode_each, words))
         return lists_from(ids, id_offsets[word_offsets])
