@@ -62,12 +62,15 @@ class BacktrackingEncoder:
 
     def split(self, text: str) -> list[int]:
         """The places in ``pieces`` of the parts of a text whose characters are all pieces."""
-        # Places are counted from the end. The longest match at a place comes first and so wins.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
+        # Places are counted from the end. The longest match at a place is reported first.
+        longest = [-1] * (len(text) + 1)
+        for place, piece in self._automaton.iter(text[::-1]):
+            if longest[place] < 0:
+                longest[place] = piece
         lengths, shorter, known = self._lengths, self._longest_prefix, self._known_pairs.get
         n_pieces, failed = len(lengths), bytearray(len(text) + 1)
         chosen, place = [], len(text) - 1
-        piece = longest.get(place)
+        piece = longest[place]
         while place >= 0:
             end = place - lengths[piece]
             fits = not failed[end]
@@ -77,7 +80,7 @@ class BacktrackingEncoder:
                     fits = self._re_merge(pair)
             if fits:
                 chosen.append(piece)
-                place, piece = end, longest.get(end)
+                place, piece = end, longest[end]
             elif shorter[piece] >= 0:
                 piece = shorter[piece]
             else:
