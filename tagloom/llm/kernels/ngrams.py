@@ -1,6 +1,6 @@
 """Hashed n-grams of a chunk of documents, as compressed sorted runs, and their backoff scores."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -81,13 +81,18 @@ def unpack_chunk(rows: pa.RecordBatch | pa.Table, place: int) -> Chunk:
     return Chunk(vocabulary[words.view(np.int64)], offsets_of(lengths))
 
 
-def runs_by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """The distinct keys and their counts, packed, for each range of hashes that has any."""
-    keys, counts = np.unique(keys, return_counts=True)
-    shards = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-    borders = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1, append=n_shards))
-    for start, stop in pairwise(borders):
-        yield int(shards[start]), pack_sorted(keys[start:stop]), pack(counts[start:stop])
+def cut_into_runs(source: int, keys: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.Table:
+    """Ascending keys and their counts as one packed run per shard, that is, per leading bits."""
+    shards = (keys >> np.uint64(64 - shard_bits)).view(np.int64)
+    borders = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+    spans = [slice(*ends) for ends in pairwise(borders)]
+    columns = {
+        "source": np.full(len(spans), source),
+        "shard": shards[borders[:-1]],
+        "keys": pa.array([pack_sorted(keys[span]) for span in spans], pa.binary()),
+        "counts": pa.array([pack(counts[span]) for span in spans], pa.binary()),
+    }
+    return pa.table(columns)
 
 
 def merge_runs(runs: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +107,20 @@ def merge_runs(runs: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The count of each wanted key in a sorted table, 0 where it has none."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.uint64)
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return counts[places] * (keys[places] == wanted)
+def look_up(runs: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """For each run, what is ``found`` for its keys in a sorted table: their counts, or else 0."""
+    found, keys, counts = [], np.append(keys, ~np.uint64(0)), np.append(counts, np.uint64(0))
+    for run in runs["keys"]:
+        wanted = unpack_sorted(run.as_py())
+        places = np.searchsorted(keys, wanted)
+        found.append(pack(counts[places] * (keys[places] == wanted)))
+    return runs.select(["source", "shard"]).append_column("found", pa.array(found, pa.binary()))
+
+
+def gather(answers: pa.Table) -> np.ndarray:
+    """What was found for all runs of one source, in the order of its keys."""
+    parts = answers.sort_by("shard")["found"].to_pylist()
+    return np.concatenate([np.zeros(0, np.uint64), *map(unpack, parts)])
 
 
 def _counts_at_words(chunk: Chunk, n: int, found: np.ndarray, without_own: bool) -> np.ndarray:

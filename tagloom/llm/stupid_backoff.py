@@ -10,14 +10,19 @@ for one partition travel as one compressed sorted run, which takes a third of th
 rows. The runs are joined to their partition of the count table, the counts found are joined back
 to the chunk, and the scores are summed per document.
 
+A very large table has more partitions than a chunk has n-grams. So that runs stay long, they then
+reach their partition in two or three hops: the runs of many chunks for one range of hashes are
+merged and cut into finer ranges. The counts found return along the same way.
+
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased.
 N-grams are told apart by 64-bit hashes and never span two documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +33,25 @@ from pyspark.sql import functions as F
 from tagloom.llm.common import settle, whole_texts
 from tagloom.llm.kernels.arrays import lists_from, sized_batches
 from tagloom.llm.kernels.ngrams import (
+    cut_into_runs,
+    gather,
     look_up,
     merge_runs,
-    pack,
     pack_chunk,
-    pack_sorted,
-    runs_by_shard,
     score_chunk,
-    unpack,
     unpack_chunk,
-    unpack_sorted,
 )
 from tagloom.session import shuffle_partitions
 
-# A task needs about 25 times the bytes of a chunk, or 50 bytes per word of a shard. Raise both
-# with the corpus as far as memory allows: runs get shorter as the shards grow in number.
-CHUNK_BYTES = 2**23
-WORDS_PER_SHARD = 2**21
+_RUNS = "source long, shard long, keys binary, counts binary"
+_FOUND = "source long, shard long, found binary"
+
+
+class _Hop(NamedTuple):
+    """A step of the way: the ranges of hashes, and the nodes that share the runs of each."""
+
+    shard_bits: int
+    nodes_per_shard: int
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -60,42 +67,58 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def _exploded(chunks: DataFrame, n: int, n_shards: int) -> DataFrame:
+def _exploded(chunks: DataFrame, n: int, shard_bits: int) -> DataFrame:
     """Each chunk's distinct n-grams with their counts, as one run per shard."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, number in enumerate(batch["chunk"].to_pylist()):
-                keys, _ = unpack_chunk(batch, place).ngrams(n)
-                if runs := [(number, *run) for run in runs_by_shard(keys, n_shards)]:
-                    yield pa.record_batch(list(zip(*runs)), ["chunk", "shard", "keys", "counts"])
+                counted = np.unique(unpack_chunk(batch, place).ngrams(n)[0], return_counts=True)
+                yield from cut_into_runs(number, *counted, shard_bits).to_batches()
 
-    schema = "chunk long, shard long, keys binary, counts binary"
-    return chunks.drop("doc_ids").mapInArrow(explode, schema).repartition("shard")
+    return chunks.drop("doc_ids").mapInArrow(explode, _RUNS)
 
 
-def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
-    """One sorted run per shard, with the n-grams that occur at least ``min_count`` times."""
+def _merged(runs: DataFrame, shard_bits: int, min_count: int = 1) -> DataFrame:
+    """Each node's runs added up, without keys that stay below ``min_count``, and cut anew."""
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys, counts = merge_runs(shard)
+    def merge(node: pa.Table) -> pa.Table:
+        keys, counts = merge_runs(node)
         kept = counts >= min_count
-        packed = {"keys": [pack_sorted(keys[kept])], "counts": [pack(counts[kept])]}
-        return pa.table({"shard": shard["shard"][:1], **packed})[: int(kept.any())]
+        return cut_into_runs(node["node"][0].as_py(), keys[kept], counts[kept], shard_bits)
+
+    return runs.groupBy("node").applyInArrow(merge, _RUNS)
+
 
-    return runs.groupBy("shard").applyInArrow(add_up, "shard long, keys binary, counts binary")
+def _on_their_way(chunks: DataFrame, n: int, hops: Sequence[_Hop]) -> list[DataFrame]:
+    """The chunks' n-grams as the runs that arrive at each hop's nodes."""
+    arrivals = []
+    for shard_bits, n_nodes in hops:
+        runs = _merged(arrivals[-1], shard_bits) if arrivals else _exploded(chunks, n, shard_bits)
+        node = F.col("shard") * n_nodes + F.pmod(F.xxhash64("source"), F.lit(n_nodes))
+        arrivals.append(runs.withColumn("node", node).repartition("node"))
+    return arrivals
 
 
-def _joined(runs: DataFrame, count_table: DataFrame) -> DataFrame:
-    """For each run, the corpus counts of its n-grams in their order. The keys stay behind."""
+def _joined(runs: DataFrame, count_table: DataFrame, nodes_per_shard: int) -> DataFrame:
+    """For each run, the table's counts of its n-grams in their order. The keys stay behind."""
+    first = F.col("shard") * nodes_per_shard
+    nodes = F.explode(F.sequence(first, first + nodes_per_shard - 1))
+    both = runs.groupBy("node").cogroup(count_table.withColumn("node", nodes).groupBy("node"))
+    return both.applyInArrow(lambda wanted, table: look_up(wanted, *merge_runs(table)), _FOUND)
 
-    def join(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-        table = merge_runs(counted)
-        found = [pack(look_up(*table, unpack_sorted(run.as_py()))) for run in wanted["keys"]]
-        return wanted.select(["chunk", "shard"]).append_column("found", pa.array(found, "binary"))
 
-    both = runs.groupBy("shard").cogroup(count_table.groupBy("shard"))
-    return both.applyInArrow(join, "chunk long, shard long, found binary")
+def _handed_back(found: DataFrame, runs: DataFrame) -> DataFrame:
+    """What was found for the merged runs of some nodes, for each run that went into them."""
+
+    def hand_back(wanted: pa.Table, answers: pa.Table) -> pa.Table:
+        return look_up(wanted, merge_runs(wanted)[0], gather(answers))
+
+    return runs.groupBy("node").cogroup(found.groupBy("source")).applyInArrow(hand_back, _FOUND)
+
+
+def _n_words(chunks: DataFrame) -> int:
+    return chunks.agg(F.sum("n_words")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -103,7 +126,7 @@ class NgramCounts:
     """A corpus's stored count tables, from single words upward, each with one run per shard."""
 
     tables: list[DataFrame]
-    n_shards: int
+    shard_bits: int
     n_words: int
 
     def rows(self, n: int) -> DataFrame:
@@ -120,12 +143,17 @@ class NgramCounts:
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """The settings of a model: its longest n-grams, the factor for each backoff, and task sizes."""
+    """The settings of a model: its longest n-grams and the factor for each backoff.
+
+    The others change no score. A task needs about 25 times ``chunk_bytes``, or 50 bytes for each of
+    ``words_per_node``, and a hop cuts a range of hashes into at most ``2**bits_per_hop`` parts.
+    """
 
     order: int = 3
     alpha: float = 0.4
-    chunk_bytes: int = CHUNK_BYTES
-    words_per_shard: int = WORDS_PER_SHARD
+    chunk_bytes: int = 2**23
+    words_per_node: int = 2**21
+    bits_per_hop: int = 9
 
     def __post_init__(self) -> None:
         if self.order < 1 or not 0 < self.alpha <= 1:
@@ -136,9 +164,12 @@ class StupidBackoff:
     ) -> NgramCounts:
         """Count every n-gram of a corpus, for scoring other tables."""
         chunks = _chunks(whole_texts(corpus, id_col, text_col), self.chunk_bytes)
-        n_words, n_shards = self._sizes(chunks)
-        runs = (_exploded(chunks, n, n_shards) for n in range(1, self.order + 1))
-        return NgramCounts([settle(_count_table(own, 1)) for own in runs], n_shards, n_words)
+        n_words = _n_words(chunks)
+        bits = self._shard_bits(chunks, n_words)
+        arrivals = (
+            _on_their_way(chunks, n, self._hops(bits, n_words)) for n in range(1, self.order + 1)
+        )
+        return NgramCounts([settle(_merged(runs[-1], bits)) for runs in arrivals], bits, n_words)
 
     def score(
         self,
@@ -161,24 +192,30 @@ class StupidBackoff:
         if counts and len(counts.tables) < self.order:
             raise ValueError(f"the counts only reach order {len(counts.tables)}")
         chunks = _chunks(whole_texts(docs, id_col, text_col), self.chunk_bytes)
-        n_words, n_shards = (counts.n_words, counts.n_shards) if counts else self._sizes(chunks)
+        n_words = _n_words(chunks)
+        bits = counts.shard_bits if counts else self._shard_bits(chunks, n_words)
+        hops = self._hops(bits, n_words)
 
         def found(n: int) -> DataFrame:
-            runs = _exploded(chunks, n, n_shards)
+            *earlier, runs = _on_their_way(chunks, n, hops)
             # An n-gram that occurs once is in no other document, so nothing is lost with it.
-            count_table = counts.tables[n - 1] if counts else _count_table(runs, min_count=2)
-            return settle(_joined(runs, count_table)).withColumn("n", F.lit(n))
+            table = counts.tables[n - 1] if counts else _merged(runs, bits, min_count=2)
+            joined = _joined(runs, table, hops[-1].nodes_per_shard)
+            return settle(reduce(_handed_back, reversed(earlier), joined)).withColumn("n", F.lit(n))
 
         every_order = reduce(DataFrame.union, map(found, range(1, self.order + 1)))
-        sums = self._sums(chunks, every_order, n_words, without_own=counts is None)
+        sums = self._sums(chunks, every_order, counts.n_words if counts else n_words, not counts)
         mean = F.try_divide("log10_score", "n_words")
         return sums.withColumn("perplexity", F.pow(10.0, -mean))
 
-    def _sizes(self, chunks: DataFrame) -> tuple[int, int]:
-        """A corpus's number of words, and the number of shards for its count tables."""
-        n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
-        n_shards = math.ceil(n_words / self.words_per_shard)
-        return n_words, max(n_shards, shuffle_partitions(chunks.sparkSession))
+    def _shard_bits(self, chunks: DataFrame, n_words: int) -> int:
+        n_shards = max(2, n_words / self.words_per_node, shuffle_partitions(chunks.sparkSession))
+        return math.ceil(math.log2(n_shards))
+
+    def _hops(self, shard_bits: int, n_words: int) -> list[_Hop]:
+        n_hops, n_nodes = math.ceil(shard_bits / self.bits_per_hop), n_words / self.words_per_node
+        steps = (math.ceil(shard_bits * hop / n_hops) for hop in range(1, n_hops + 1))
+        return [_Hop(bits, max(1, math.ceil(n_nodes / 2**bits))) for bits in steps]
 
     def _sums(
         self, chunks: DataFrame, counts: DataFrame, n_words: int, without_own: bool
@@ -186,10 +223,8 @@ class StupidBackoff:
         order, alpha = self.order, self.alpha
 
         def add_up(row: pa.Table, runs: pa.Table) -> pa.Table:
-            chunk, runs, found = unpack_chunk(row, 0), runs.sort_by("shard"), []
-            for n in range(1, order + 1):
-                parts = runs.filter(pc.equal(runs["n"], n))["found"].to_pylist()
-                found.append(np.concatenate([np.zeros(0, np.uint64), *map(unpack, parts)]))
+            chunk = unpack_chunk(row, 0)
+            found = [gather(runs.filter(pc.equal(runs["n"], n))) for n in range(1, order + 1)]
             scores, by_order = score_chunk(chunk, found, n_words, alpha, without_own)
             borders = np.arange(0, by_order.size + 1, order + 1)
             columns = {
@@ -201,4 +236,5 @@ class StupidBackoff:
             return pa.table(columns)
 
         schema = "doc_id long, n_words long, log10_score double, words_by_order array<long>"
-        return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(add_up, schema)
+        both = chunks.groupBy("chunk").cogroup(counts.groupBy("source"))
+        return both.applyInArrow(add_up, schema)

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tagloom.llm import queries
-from tagloom.llm.kernels.ngrams import pack, pack_sorted, runs_by_shard, unpack, unpack_sorted
+from tagloom.llm.kernels.ngrams import cut_into_runs, pack, pack_sorted, unpack, unpack_sorted
 from tagloom.llm.stupid_backoff import StupidBackoff
 from tests.llm.corpus import WORDS, documents, odd_rows, prose
 
@@ -57,10 +57,10 @@ def test_runs_are_unpacked_as_they_were(numbers):
     assert unpack_sorted(pack_sorted(np.array(keys, np.uint64))).tolist() == keys
 
 
-def test_a_very_frequent_ngram_leaves_its_chunk_as_one_entry():
-    keys = np.array([2**64 - 1] * 100_000 + [0], np.uint64)
-    runs = [(shard, unpack(counts).tolist()) for shard, _, counts in runs_by_shard(keys, 7)]
-    assert runs == [(0, [1]), (6, [100_000])]
+def test_keys_are_cut_into_runs_by_their_leading_bits():
+    runs = cut_into_runs(5, np.array([0, 1, 2**64 - 1], np.uint64), np.array([1, 2, 10**9]), 3)
+    found = [(run["shard"], unpack(run["counts"]).tolist()) for run in runs.to_pylist()]
+    assert found == [(0, [1, 2]), (7, [10**9])]
 
 
 def test_a_case_worked_by_hand(spark):
@@ -74,9 +74,17 @@ def test_a_case_worked_by_hand(spark):
     assert row.words_by_order == [1, 2, 2, 1]
 
 
-def test_odd_rows_are_scored_by_all_the_others_whatever_the_chunks(spark):
+def test_a_large_table_is_scored_by_a_small_corpus_over_several_hops(spark):
+    model = StupidBackoff(order=2, chunk_bytes=500, words_per_node=40, bits_per_hop=2)
+    rows = [(n, prose(n, n, WORDS[:20])) for n in range(60)]
+    found = model.score(documents(spark, rows), model.count(documents(spark, rows[10:25])))
+    assert_scores(found, scores_by_hand(rows, 2, rows[10:25]))
+
+
+@pytest.mark.parametrize("bits_per_hop", [2, 9])
+def test_odd_rows_are_scored_by_all_the_others_whatever_the_chunks_and_hops(spark, bits_per_hop):
     rows = odd_rows() + [(100 + n, prose(n, n, WORDS[:6])) for n in range(60)]
-    model = StupidBackoff(order=4, chunk_bytes=1500, words_per_shard=3000)
+    model = StupidBackoff(4, chunk_bytes=1500, words_per_node=3000, bits_per_hop=bits_per_hop)
     found = model.score(documents(spark, rows))
     assert_scores(found, scores_by_hand(rows, 4))
     assert found.where("n_words = 0 AND (perplexity IS NOT NULL OR log10_score != 0)").isEmpty()
