@@ -25,7 +25,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.01
-
+# The same for the unknown language, which so explains an unseen piece five times as well.
+_UNKNOWN_SHARE = 5 * SMOOTHING
+_UNKNOWN_LOG_PRIOR = np.log(0.01)
 _SAMPLE_STEPS = 2**40
 
 
@@ -48,9 +50,9 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        unknown = np.full(len(self.log_probs), np.log(2 * SMOOTHING / len(self.log_probs)))
+        unknown = np.full(len(self.log_probs), np.log(_UNKNOWN_SHARE / len(self.log_probs)))
         scorer = per_worker(spark, TextScorer(self.lattice, np.c_[self.log_probs, unknown]))
-        names, log_priors = np.array(self.languages), np.append(self.log_priors, np.log(SMOOTHING))
+        names, log_priors = np.array(self.languages), np.append(self.log_priors, _UNKNOWN_LOG_PRIOR)
         target_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(names))
 
         def decide(texts: pa.Array) -> pa.Array:
@@ -118,18 +120,19 @@ def fit_languages(
     pieces: Iterable[str],
     docs_per_language: int | None = 5000,
     iterations: int = 3,
+    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn the languages of labelled texts over ``pieces``, which begin a word with a space.
 
-    A language with more than ``docs_per_language`` rows learns from a hash sample of that expected
-    size, in which copies of a text stay together; None takes all rows. Rows whose language is null
-    or ``und``, or whose text is null, teach nothing. Without any other row the model has no
-    language. More than ``MAX_LANGUAGES`` languages are refused, since the model is broadcast.
+    A language with more than ``docs_per_language`` rows learns from a sample of that expected size,
+    drawn by a hash of id and text; None takes all rows. Rows whose language is null or ``und``, or
+    whose text is null, teach nothing. Without any other row the model has no language. More than
+    ``MAX_LANGUAGES`` languages are refused, since the model is broadcast.
     """
     spark = docs.sparkSession
-    labelled = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text"))
+    labelled = docs.select(docs[id_col], docs[text_col], docs[lang_col]).toDF("id", "text", "lang")
     labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -139,7 +142,7 @@ def fit_languages(
         for lang_no, (lang, size) in enumerate(sizes.items())
     ]
     shares = small_table(spark, shares, "lang string, lang_no int, share double")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_STEPS)) < F.col("share") * _SAMPLE_STEPS
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(_SAMPLE_STEPS)) < F.col("share") * _SAMPLE_STEPS
     examples = labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang_no", "text")
 
     lattice = Lattice(piece.lower().encode() for piece in pieces if piece.lstrip(" ").isalpha())

@@ -12,13 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagloom.llm import queries
+from tagloom.llm.common import tokenizer_file
 from tagloom.llm.kernels.lattice import Lattice, TextScorer
 from tagloom.llm.language_id import fit_languages
+from tagloom.llm.sentence_pieces import read_vocabulary
 from tests.llm.corpus import WORDS, documents, odd_rows, prose
 from tests.support import bag, final_plan, frame
 
 LATTICE = Lattice(piece.encode() for piece in [" a", "ab", "ba", "aba", " ab", "é", "bé", "aaaa"])
 LOG_PROBS = np.log(np.random.default_rng(0).dirichlet(np.ones(len(LATTICE.pieces)), 3).T)
+EXAMPLES = "text string, lang string, doc_id long"
 OTHER_WORDS = ["улица", "город", "вода", "дом"]
 
 
@@ -54,8 +57,9 @@ def model(spark):
     examples = [(prose(30, n), "xa") for n in range(40)]
     examples += [(prose(30, n, OTHER_WORDS), "xb") for n in range(40)]
     examples += [(None, "xc"), ("unlabelled", None), ("unknown", "und"), ("", "xa"), ("", "xb")]
-    table = frame(spark, examples, "text string, lang string").withColumn("count", F.lit("clash"))
-    return fit_languages(table, [" ka", "lo", "sch", "од", "12", " "], docs_per_language=20)
+    table = frame(spark, examples, EXAMPLES).withColumn("count", F.lit("clash"))
+    pieces = read_vocabulary(tokenizer_file(queries.PIECE_MODEL)).ids
+    return fit_languages(table, pieces, docs_per_language=20)
 
 
 def test_every_odd_row_gets_a_verdict_without_a_shuffle(spark, model):
@@ -83,7 +87,7 @@ def test_an_unlearned_script_gets_a_learned_language_with_a_score_near_zero(spar
 
 
 def test_without_examples_every_text_is_undetermined(spark, model):
-    blank = fit_languages(frame(spark, [], "text string, lang string"), ["a"])
+    blank = fit_languages(frame(spark, [], EXAMPLES), ["a"])
     assert bag(blank.predict(documents(spark, [(1, "words")]))) == {(1, "und", 0.0): 1}
     assert model.predict(documents(spark, [])).collect() == []
 
