@@ -19,7 +19,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import settle, small_table, whole_texts
+from tagloom.functions.literals import array_of
+from tagloom.llm.common import settle, whole_texts
 from tagloom.llm.expressions import lower_ascii
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
 
@@ -93,10 +94,11 @@ def _template_prefixes(
     for label, text in templates:
         ranks = sorted({rank_of[word] for word in _words(text)})
         needed = math.ceil(Fraction(str(threshold)) * len(ranks))
-        prefix = ranks[: len(ranks) - needed + 1]
-        rows += [(rank, place, label, ranks, needed) for place, rank in enumerate(prefix)]
-    schema = "rank int, template_place int, label string, template array<int>, needed int"
-    return small_table(spark, rows, schema)
+        rows.append({"label": label, "template": ranks, "needed": needed})
+    sets = array_of(rows, "struct<label:string,template:array<int>,needed:int>")
+    prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
+    ranked = spark.range(1, numPartitions=1).select(F.inline(sets))
+    return ranked.select("*", F.posexplode(prefix).alias("template_place", "rank"))
 
 
 def _matches(blocks: DataFrame, prefixes: DataFrame, order: list[str]) -> DataFrame:
