@@ -3,6 +3,7 @@
 import os
 import pickle
 from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagloom.llm.kernels.token_ids import TokenEncoder
 from tagloom.session import overridden
 from tagloom.sources.scratch import materialize
 
@@ -53,3 +55,8 @@ class _WithItsCode:
 def per_worker(spark: SparkSession, helper: object) -> Broadcast:
     """Broadcast a kernel object, which each Python worker then keeps from task to task."""
     return spark.sparkContext.broadcast(_WithItsCode(helper))
+
+
+def token_encoder(spark: SparkSession, tokenizer_path: str, plain_specials: bool) -> Broadcast:
+    """The tokenizer in a JSON file, for use in tasks. Executors need no copy of the file."""
+    return per_worker(spark, TokenEncoder(Path(tokenizer_path).read_text("utf-8"), plain_specials))

@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tagloom.llm.kernels.arrays import list_parts, lists_from, offsets_of, string_parts
@@ -25,11 +26,12 @@ class TokenEncoder:
     Usual tokenizers start afresh at a space before a visible character, at a comma or full stop
     after a letter, and at a letter after a single line break. Texts are cut there, and the ids of
     the parts are remembered. A tokenizer for which that changes the ids of a probe text gets whole
-    texts. The names of special tokens are ordinary text.
+    texts, and any tokenizer gets those that name one of its added tokens. As in the library, the
+    name of a special token gives that token, unless ``plain_specials`` makes it ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    def __init__(self, definition: str, plain_specials: bool = False) -> None:
+        self._definition, self._plain_specials = definition, plain_specials
         self._memo = WordMemo(pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ class TokenEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._plain_specials
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -57,8 +59,7 @@ class TokenEncoder:
         in_parts = self._encode_each(self._cut(probe)[0])
         return in_parts.flatten().equals(self._encode_each(probe).flatten())
 
-    @staticmethod
-    def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = string_parts(texts)
         cuts = data == SPACE
         cuts[:-1] &= data[1:] > SPACE
@@ -68,6 +69,10 @@ class TokenEncoder:
         is_letter = _between(data, "a", "z") | _between(data, "A", "Z")
         cuts[1:] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         cuts[2:] |= _between(data[:-2], "!", "~") & (data[1:-1] == ord("\n")) & is_letter[2:]
+        if added := self._tokenizer.get_added_tokens_decoder().values():
+            names = "|".join(rf"\Q{token.content}\E" for token in added)
+            for row in pc.indices_nonzero(pc.match_substring_regex(texts, names)).to_pylist():
+                cuts[offsets[row] : offsets[row + 1]] = False
         return cut_at(data, offsets, cuts)
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:

@@ -8,7 +8,6 @@ planned slot that belongs to its rank among the pieces of its length.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import per_worker, settle, small_table, whole_texts
+from tagloom.llm.common import settle, small_table, token_encoder, whole_texts
 from tagloom.llm.kernels.arrays import (
     offsets_of,
     places_in_row,
@@ -24,7 +23,6 @@ from tagloom.llm.kernels.arrays import (
     sized_batches,
     strings_from,
 )
-from tagloom.llm.kernels.token_ids import TokenEncoder
 from tagloom.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
@@ -80,6 +78,7 @@ def cut_pieces(
     tokenizer_path: str,
     end_id: int,
     capacity: int = SEQUENCE_LENGTH,
+    plain_specials: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -88,9 +87,9 @@ def cut_pieces(
     The result has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). All pieces of a document but
     its first are full. An empty text is its end id alone. Repeated rows and null ids are cut like
-    any other.
+    any other. With ``plain_specials``, a text cannot bring in a special token by its name.
     """
-    encoder = per_worker(docs.sparkSession, TokenEncoder(Path(tokenizer_path).read_text("utf-8")))
+    encoder = token_encoder(docs.sparkSession, tokenizer_path, plain_specials)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text"):

@@ -9,7 +9,6 @@ folder with an index is complete, and what a lost executor left behind is never
 import re
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import per_worker, settle, whole_texts
+from tagloom.llm.common import settle, token_encoder, whole_texts
 from tagloom.llm.kernels.arrays import sized_batches, strings_from
 from tagloom.llm.kernels.simple8b import encode_segment, parse_segment
-from tagloom.llm.kernels.token_ids import TokenEncoder
 from tagloom.session import shuffle_partitions
 from tagloom.sources import files, scratch
 
@@ -50,6 +48,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     escape_bits: int = 15,
+    plain_specials: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> None:
@@ -58,13 +57,14 @@ def write_token_files(
     Texts are shuffled once, into as many id ranges as the session has shuffle partitions. An empty
     text is its end id alone. Repeated rows are all written. Null ids come first, and rows with one
     id are ordered by a hash of their text. ``escape_bits`` should cover about 95% of the ids.
+    With ``plain_specials``, a text cannot bring in a special token by its name.
     """
     spark = docs.sparkSession
     if not 1 <= escape_bits <= 32:
         raise ValueError("escape_bits must be from 1 to 32")
     if files.count_matches(spark, path, "*"):
         raise FileExistsError(f"{path} is not empty")
-    encoder = per_worker(spark, TokenEncoder(Path(tokenizer_path).read_text("utf-8")))
+    encoder = token_encoder(spark, tokenizer_path, plain_specials)
     files.make_folder(spark, path)
     uri = _arrow_uri(spark, path)
 

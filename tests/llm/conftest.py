@@ -20,7 +20,6 @@ def library_ids():
     tokenizers = {name: Tokenizer.from_file(tokenizer_file(name)) for name in names}
 
     def encode(name: str, text: str | None) -> list[int]:
-        tokenizers[name].encode_special_tokens = True
         return tokenizers[name].encode(text or "", add_special_tokens=False).ids
 
     return encode

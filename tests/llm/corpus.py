@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "1984 … !!",
     "It's  spaced   out ,\n\n and 'll wrap \n",
     " lead and trail ",
-    "wide   space   here 　 too \u0085 x \x1c y",
-    "ΟΔΟΣ İstanbul é ́ ǅ ß K",
+    "wide \u00a0 space \u2003 here \u3000 too \u0085 x \x1c y",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301 ǅ ß K",
     "東京は晴れ 😀 \U00020000 \x00 �",
     "▁marked▁ <s> <unk> <0x41> <|endoftext|> <|startoftext|>",
     " " * 75 + "deep" + " " * 33,

@@ -24,7 +24,7 @@ def groups_by_hand(rows) -> Counter:
 
 
 def test_odd_rows_and_letters_beyond_ascii_with_built_in_functions_only(spark):
-    texts = ["Straße É", "STRAßE É", "straße é", "Same", "sAME", "same ", "K", "k", "NO ID"]
+    texts = ["Straße É", "STRAßE É", "straße é", "Same", "sAME", "same ", "\u212a", "k", "NO ID"]
     rows = odd_rows() + list(enumerate(texts, 100)) + [(None, "alone")]
     with recorded_plans() as plans:
         assert bag(exact_duplicates(documents(spark, rows))) == groups_by_hand(rows)

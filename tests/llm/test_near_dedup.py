@@ -40,7 +40,7 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-TEXTS = st.text("aAbÉé \t\n\x0b ", max_size=30)
+TEXTS = st.text("aAbÉé \t\n\x0b\u00a0", max_size=30)
 
 
 @given(TEXTS, TEXTS)
