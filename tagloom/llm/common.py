@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagloom.llm.kernels.arrays import BATCH_BYTES
 from tagloom.llm.kernels.token_ids import TokenEncoder
 from tagloom.session import overridden
 from tagloom.sources.scratch import materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The columns ``doc_id`` and ``text`` alone, with null text made empty."""
@@ -37,10 +41,18 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, schema)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let Spark send Python no more text at once than the kernels work on.
+
+    Its default batches cost a task some 200 MB outside the heap and gain nothing.
+    """
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows to scratch space and free the shuffle files that led to them at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(rows.sparkSession, cleanup):
+    settings = {_CLEANUP_SETTING: "true", _BATCH_SETTING: str(BATCH_BYTES)}
+    with overridden(rows.sparkSession, settings):
         return materialize(rows, folder)
 
 

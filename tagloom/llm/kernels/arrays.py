@@ -69,6 +69,7 @@ def sized_batches(
     """The same rows in batches that end with the row that brings ``columns`` to the target size.
 
     Each row also counts for its share of ``max_rows``, which bounds batches of very short texts.
+    After the last batch, Arrow gives back its free memory, which an idle worker would else keep.
     """
     held, room = [], target_bytes
     for batch in batches:
@@ -83,3 +84,4 @@ def sized_batches(
                 held, room = [], target_bytes
     if held:
         yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()

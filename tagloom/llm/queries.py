@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import sentence_pieces
-from tagloom.llm.common import tokenizer_file
+from tagloom.llm.common import tokenizer_file, use_small_batches
 from tagloom.llm.exact_dedup import exact_duplicates
 from tagloom.llm.expressions import sha256
 from tagloom.llm.html_text import extract_main_text
@@ -28,7 +28,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A whole table of a data folder, laid out so that all cores have work."""
+    """A whole table of a data folder, laid out for all cores and read in small batches."""
+    use_small_batches(spark)
     return read_texts(spark, files.join(data_dir, f"{name}.parquet"))
 
 
