@@ -37,7 +37,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     That also holds for repeated rows, and for ids that are null or come with several texts.
     """
-    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version")).alias("key")
+    # Typed as it is once stored, the key lets the join and the last step share one shuffle.
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
+    key = key.cast("struct<doc_id:long,version:long>").alias("key")
     verdicts = exact_duplicates(docs.select(key, docs["text"]), id_col="key")
     winners = verdicts.where("kept").select(F.col("doc_id").alias("key")).distinct()
     rows = docs.select(key, F.struct("*").alias("row"))
