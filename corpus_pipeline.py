@@ -8,7 +8,7 @@ empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.common import settle, tokenizer_file
+from tagloom.llm.common import settle, tokenizer_file, use_small_batches
 from tagloom.llm.exact_dedup import exact_duplicates
 from tagloom.llm.language_id import fit_languages
 from tagloom.llm.near_dedup import NearDuplicates
@@ -29,6 +29,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = fit_languages(docs.where(~is_held_out(docs["doc_id"])), pieces)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
+    use_small_batches(spark)
     return docs.where(model.verdict(spark, docs["text"])["score"] >= MIN_LANGUAGE_SCORE)
 
 
