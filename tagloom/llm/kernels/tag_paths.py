@@ -53,18 +53,30 @@ def _standings(paths: list[Path]) -> dict[Path, int]:
     return standings
 
 
+def _wrappers(paths: list[Path], standings: dict[Path, int]) -> set[Path]:
+    """The elements around the main part, and around the first title that heads a text."""
+    with_prose = {path.parent for path in paths if path.tag == "p"}
+    named_texts = {path for path in with_prose if path.words & MAIN_WORDS}
+    titles = (
+        path
+        for path in paths
+        if path.tag == "h1" and (standings[path] == _IN_ARTICLE or path.parent in named_texts)
+    )
+    wrappers = set()
+    for path in (next(filter(_is_main, paths), None), next(titles, None)):
+        while path:
+            wrappers.add(path)
+            path = path.parent
+    return wrappers
+
+
 def _furniture(paths: list[Path], standings: dict[Path, int]) -> set[Path]:
     """The paths that the markup places outside the article.
 
-    A form or a telling class name around the main part or the article's title is only a wrapper.
-    An article's own header keeps its headings. An article within an article is a comment.
+    A form or a telling class name says nothing on an element that wraps the article. An article's
+    own header keeps its headings. An article within an article is a comment.
     """
-    titles = (path for path in paths if path.tag == "h1" and standings[path] == _IN_ARTICLE)
-    wrappers, path = set(), next(filter(_is_main, paths), None) or next(titles, None)
-    while path:
-        wrappers.add(path)
-        path = path.parent
-    furniture, headers = set(), set()
+    wrappers, furniture, headers = _wrappers(paths, standings), set(), set()
     for path in paths:
         declared = path.tag in FURNITURE_TAGS or path.role in FURNITURE_ROLES
         hinted = path.tag == "form" or path.words & FURNITURE_WORDS

@@ -47,6 +47,11 @@ LAYOUTS = {
     "wrapped": f"""
         <form><div class="sidebar-left"><main>{TITLE}{BODY}</main>
         <div class="sidebar">{CHATTER}</div></div></form>""",
+    "misleading names": f"""
+        <main><article class="post comments-open">{TITLE}{BODY}</article></main>""",
+    "wrapped without a main part": f"""
+        <div class="sidebar-right"><div class="story">{TITLE}{BODY}</div>
+        <div class="sidebar">{CHATTER}</div></div>""",
     "unnamed comments": f"""
         <div class="a1"><h1>Site</h1>Daily.</div><div class="b2">{TITLE}{BODY}</div>
         <div class="c3"><h3>Six answers</h3>{CHATTER}</div><div>{sentences(3, 5)}</div>""",
