@@ -13,7 +13,7 @@ from tagloom.llm.kernels.words import SPACE, WordMemo, cut_at
 _WORDS_PER_CALL = 256
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's  one of the, e.g. a.com.\nOr 12 3\n \n texts ,  ́é ΟΔΟΣ 東京 .\t "
+_PROBE = "It's  one of the, e.g. a.com.\nOr 12 3\n \n texts ,\xa0 \u0301é ΟΔΟΣ 東京 .\t "
 
 
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:

@@ -6,9 +6,9 @@ nothing but one count table per order, partitioned by hash, so it can be as larg
 
 Documents are handled in chunks of some megabytes. A chunk's exploded n-grams are counted on the
 spot, so the most frequent n-gram sends one entry per chunk and no partition is hot. The entries
-for one partition travel as one compressed sorted run, which takes a third of the bytes of single
-rows. The runs are joined to their partition of the count table, the counts found are joined back
-to the chunk, and the scores are summed per document.
+for one partition travel as one compressed sorted run, at about six bytes each. The runs are
+joined to their partition of the count table, the counts found are joined back to the chunk, and
+the scores are summed per document.
 
 A very large table has more partitions than a chunk has n-grams. So that runs stay long, they then
 reach their partition in two or three hops: the runs of many chunks for one range of hashes are
