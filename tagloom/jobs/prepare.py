@@ -122,6 +122,8 @@ def merge_delivery(
     """
     inputs = [delivery.messages, delivery.categories, stored]
     quarantine = _quarantine(spark, inputs, target, quarantine)
+    if files.count_matches(spark, location(spark, target), "*.parquet"):
+        raise FileExistsError(f"{target} is a plain table; merge into a copy of it")
     table = UpsertTable(spark, location(spark, target))
     with scratch.scope(spark, "delivery"):
         rows = _clean_rows(spark, delivery, quarantine)

@@ -71,6 +71,30 @@ def check_apart(spark: SparkSession, inputs: Iterable[str], outputs: Sequence[st
                 raise ValueError(f"writing {target} would replace the input {source}")
 
 
+def _put_in_place(spark: SparkSession, written: str, path: str, stamp: str) -> None:
+    aside = files.join(files.hidden_beside(path, "replaced"), stamp)
+    if replaces := files.exists(spark, path):
+        files.move(spark, path, aside)
+    try:
+        files.move(spark, written, path)
+    except Exception:
+        if replaces:
+            files.move(spark, aside, path)
+        raise
+    spark.catalog.refreshByPath(path)
+
+
+def _free_name(spark: SparkSession, name: str, stamp: str) -> None:
+    """Take a name out of the catalog. A managed table is renamed, since dropping it deletes it."""
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        names = {"old": name, "new": f"{name}_replaced_{stamp}"}
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", names)
+    else:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
 def write_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the written copy.
 
@@ -82,17 +106,14 @@ def write_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -
     path = location(spark, table)
     if files.count_matches(spark, path, "*") > files.count_matches(spark, path, _TABLE_ENTRIES):
         raise FileExistsError(f"{path} holds something other than a plain table")
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    stamp = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:12]}"
     with files.draft_folder(spark, files.hidden_beside(path, f"draft-{stamp}")) as draft:
         rows.write.partitionBy(*partition_by).parquet(files.join(draft, "rows"))
-        if files.exists(spark, path):
-            files.move(spark, path, files.join(files.hidden_beside(path, "replaced"), stamp))
-        files.move(spark, files.join(draft, "rows"), path)
-    spark.catalog.refreshByPath(path)
+        _put_in_place(spark, files.join(draft, "rows"), path, stamp)
     if not table.startswith(NAMED):
         return spark.read.schema(rows.schema).parquet(path)
     name = table.removeprefix(NAMED)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    _free_name(spark, name, stamp)
     spark.catalog.createTable(name, path, "parquet", None if partition_by else rows.schema)
     if partition_by:
         spark.catalog.recoverPartitions(name)

@@ -95,6 +95,14 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["t"]
 
 
+def test_a_named_table_replaces_a_managed_one_without_deleting_it(spark, tmp_path):
+    spark.sql(f"CREATE SCHEMA storage LOCATION '{tmp_path}'")
+    spark.range(2).write.saveAsTable("storage.numbers")
+    write_table(spark.range(5).withColumn("odd", F.col("id") % 2), "table:storage.numbers", ["odd"])
+    names = sorted(f"table:storage.{table.name}" for table in spark.catalog.listTables("storage"))
+    assert [read_table(spark, name).count() for name in names] == [5, 2]
+
+
 def test_a_table_replaces_an_earlier_table_and_nothing_else(spark, tmp_path):
     write_table(spark.range(5).withColumn("odd", F.col("id") % 2), f"{tmp_path}/t", ["odd"])
     assert bag(write_table(spark.range(1), f"{tmp_path}/t")) == {(0,): 1}
