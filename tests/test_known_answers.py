@@ -118,6 +118,15 @@ def test_terms_behind_answers_and_weights(requests, stored, model):
     assert rows_of(heaviest, "category", "term", "effect") == [("a", "rain", 2), ("b", "wind", 3)]
 
 
+def test_daily_shares_against_those_of_the_stored_messages(requests, stored, model):
+    shares = drift.label_drift(requests, stored, model).where("day = '2025-01-01'").drop("day")
+    assert rows_of(shares) == [
+        approx(("a", 3, 2, 2 / 3, 2 / 5, 5 / 3)),
+        approx(("b", 3, 1, 1 / 3, 2 / 5, 5 / 6)),
+        ("c", 3, 0, 0, 0, None),
+    ]
+
+
 def test_words_that_the_stored_messages_lack(requests, stored, model):
     rates = drift.unseen_lemmas(requests, stored, model.featurizer).orderBy("day").collect()
     assert [row[-1] for row in rates] == [0, approx(2 / 6), 0]
