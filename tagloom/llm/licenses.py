@@ -6,6 +6,11 @@ overlap enough if their first few words meet (prefix filter), if the block has e
 filter), and if enough words follow the first common one (positional filter). The pairs that
 pass are counted in full, so no match is lost and none is guessed. Only built-in functions are used.
 
+Blocks are the lines, and overlapping windows of words that run across line breaks. A window is
+twice as long as the longest template and starts one such length after the last, so a notice lies
+whole in some window however it is wrapped. The few words of a short template can meet in a window
+by chance, as a German "mit" does near an Apache notice, so there they must also stand in order.
+
 The texts are read once and never shuffled. Later steps see only the template words of each block.
 """
 
@@ -28,6 +33,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 MAX_TEMPLATE_WORDS = 100_000
+LONG_TEMPLATE_WORDS = 10
 
 LabelledTexts = Sequence[tuple[str, str]]
 
@@ -50,9 +56,19 @@ def _phrase_places(words: Column, phrase: Sequence[str]) -> Column:
 
 
 def _reduce_texts(
-    texts: DataFrame, phrases: LabelledTexts, vocabulary: list[str], block_end: str
+    texts: DataFrame, phrases: LabelledTexts, vocabulary: list[str], block_end: str, stride: int
 ) -> DataFrame:
-    """Per document: where its phrases stand, and the distinct template words of each block."""
+    """Per document: where its phrases stand, and the template words of each block and window.
+
+    A block has each word once. A window has them as they stand in the text.
+    """
+
+    def known(words: Column) -> Column:
+        return F.filter(words, lambda word: word.isin(vocabulary))
+
+    def window(start: Column) -> Column:
+        return known(F.slice("words", start, 2 * stride))
+
     blocks = F.transform(
         F.split(lower_ascii(F.col("text")), block_end),
         lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
@@ -64,9 +80,7 @@ def _reduce_texts(
         )
         for label, phrase in phrases
     )
-    known = F.transform(
-        "blocks", lambda block: F.array_distinct(F.filter(block, lambda w: w.isin(vocabulary)))
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
     return (
         texts.select("doc_id", blocks.alias("blocks"))
         .withColumn("words", F.flatten("blocks"))
@@ -75,7 +89,8 @@ def _reduce_texts(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.array(*found).cast("array<struct<label:string,places:array<long>>>").alias("phrases"),
-            known.alias("blocks"),
+            F.transform("blocks", lambda block: F.array_distinct(known(block))).alias("blocks"),
+            F.transform(starts, window).alias("windows"),
         )
     )
 
@@ -92,35 +107,50 @@ def _template_prefixes(
     """One row for each word of each template's prefix, with the template's sorted word ranks."""
     rank_of, rows = {word: rank for rank, word in enumerate(order)}, []
     for label, text in templates:
-        ranks = sorted({rank_of[word] for word in _words(text)})
+        ranks = [rank_of[word] for word in dict.fromkeys(_words(text))]
         needed = math.ceil(Fraction(str(threshold)) * len(ranks))
-        rows.append({"label": label, "template": ranks, "needed": needed})
-    sets = array_of(rows, "struct<label:string,template:array<int>,needed:int>")
+        rows.append({"label": label, "template": sorted(ranks), "wording": ranks, "needed": needed})
+    sets = array_of(rows, "struct<label:string,template:array<int>,wording:array<int>,needed:int>")
     prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
     ranked = spark.range(1, numPartitions=1).select(F.inline(sets))
     return ranked.select("*", F.posexplode(prefix).alias("template_place", "rank"))
 
 
+def _n_in_order(ranks: Column, wording: Column) -> Column:
+    """The length of the longest common subsequence, for a ``wording`` without repeats."""
+
+    def extend(ends: Column, place: Column) -> Column:
+        """``ends`` has the lowest place at which a rising subsequence of each length ends."""
+        lower = F.filter(ends, lambda end: end < place)
+        return F.concat(lower, F.array(place), F.slice(ends, F.size(lower) + 2, F.size(ends)))
+
+    places = F.array_remove(F.transform(ranks, lambda rank: F.array_position(wording, rank)), 0)
+    return F.size(F.aggregate(places, F.array().cast("array<long>"), extend))
+
+
 def _matches(blocks: DataFrame, prefixes: DataFrame, order: list[str]) -> DataFrame:
     """Per document, the labels of the templates that its blocks contain and the best share."""
     least_needed = prefixes.agg(F.min("needed")).first()[0]
     frequent_first = F.lit(order[::-1])
     ranks = F.transform("words", lambda word: len(order) - F.array_position(frequent_first, word))
-    prefix = F.slice("block", 1, F.size("block") - least_needed + 1)
+    prefix = F.slice("block", 1, F.greatest(F.size("block") - least_needed + 1, F.lit(0)))
     block_prefixes = (
         blocks.where(F.size("words") >= least_needed)
-        .select("row_no", F.sort_array(ranks.cast("array<int>")).alias("block"))
-        .select("row_no", "block", F.posexplode(prefix).alias("block_place", "rank"))
+        .select("row_no", "is_window", ranks.cast("array<int>").alias("ranks"))
+        .withColumn("block", F.sort_array(F.array_distinct("ranks")))
+        .select("*", F.posexplode(prefix).alias("block_place", "rank"))
     )
     long_enough = F.size("block") >= F.col("needed")
     words_left = F.least(
         F.size("block") - F.col("block_place"), F.size("template") - F.col("template_place")
     )
+    any_order = ~F.col("is_window") | (F.size("template") >= LONG_TEMPLATE_WORDS)
+    in_order = _n_in_order(F.col("ranks"), F.col("wording")) >= F.col("needed")
     return (
         block_prefixes.join(F.broadcast(prefixes), "rank")
         .where(long_enough & (words_left >= F.col("needed")))
         .withColumn("overlap", F.size(F.array_intersect("block", "template")))
-        .where(F.col("overlap") >= F.col("needed"))
+        .where((F.col("overlap") >= F.col("needed")) & (any_order | in_order))
         .groupBy("row_no")
         .agg(
             F.collect_set("label").alias("template_labels"),
@@ -145,7 +175,9 @@ def scan_licenses(
     """The license labels of every document.
 
     Words are runs of anything but ASCII punctuation, spaces and controls, with A-Z lower-cased.
-    Blocks end at the pattern ``block_end``; use ``PARAGRAPHS`` for text with wrapped lines.
+    Blocks end at the pattern ``block_end``, such as ``LINES`` or ``PARAGRAPHS``. Notices that run
+    across blocks are found in windows of words, where a template of fewer than
+    ``LONG_TEMPLATE_WORDS`` distinct words must reach the threshold with words in its own order.
 
     The result has ``doc_id`` and ``n_words``; ``n_base``, ``first_word``, ``last_word`` and
     ``base_labels`` for the places where a phrase stands, also across blocks; ``labels``, which adds
@@ -160,14 +192,19 @@ def scan_licenses(
         raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_WORDS} words in all")
     vocabulary = sorted(set(template_words))
     texts = whole_texts(docs, id_col, text_col)
-    reduced = settle(_reduce_texts(texts, phrases, vocabulary, block_end))
-    blocks = reduced.select("row_no", F.explode("blocks").alias("words"))
+    stride = max(len(_words(text)) for _, text in templates)
+    reduced = settle(_reduce_texts(texts, phrases, vocabulary, block_end, stride))
+    blocks, windows = (
+        reduced.select("row_no", F.explode(name).alias("words"), F.lit(flag).alias("is_window"))
+        for name, flag in (("blocks", False), ("windows", True))
+    )
     order = _frequency_order(blocks, vocabulary)
     prefixes = _template_prefixes(docs.sparkSession, templates, order, threshold)
+    matches = _matches(blocks.union(windows), prefixes, order)
 
     places = F.flatten("phrases.places")
     base_labels = F.filter("phrases", lambda phrase: F.size(phrase["places"]) > 0)["label"]
-    return reduced.join(_matches(blocks, prefixes, order), "row_no", "left").select(
+    return reduced.join(matches, "row_no", "left").select(
         "doc_id",
         "n_words",
         F.size(places).cast("long").alias("n_base"),

@@ -1,7 +1,7 @@
 """What the queries of ``queries`` return, by brute force, in DuckDB's dialect."""
 
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
-from tagloom.llm.licenses import WORD, LabelledTexts
+from tagloom.llm.licenses import LONG_TEMPLATE_WORDS, WORD, LabelledTexts
 
 _LOWERED = """
 lowered AS (
@@ -62,16 +62,30 @@ phrases AS (
     SELECT label, string_split(text, ' ') AS phrase FROM (VALUES {_values(PHRASES)}) t(label, text)
 ),
 templates AS (
-    SELECT label, list_distinct(regexp_extract_all(text, '{WORD}')) AS template
-    FROM (VALUES {_values(TEMPLATES)}) t(label, text)
+    SELECT label, len(words) AS n_words,
+        list_filter(words, lambda word, i: list_position(words, word) = i) AS template
+    FROM (
+        SELECT label, regexp_extract_all(text, '{WORD}') AS words
+        FROM (VALUES {_values(TEMPLATES)}) t(label, text)
+    )
 ),
 blocks AS (
     SELECT doc_id, regexp_extract_all(unnest(string_split(text, chr(10))), '{WORD}') AS block
     FROM lowered
 ),
+windows AS (
+    SELECT doc_id, unnest(list_transform(
+        range(0, len(words), stride), lambda i: words[i + 1 : i + 2 * stride]
+    )) AS block
+    FROM split, (SELECT max(n_words) AS stride FROM templates)
+),
 shares AS (
     SELECT doc_id, label, len(list_intersect(block, template)) AS n, len(template) AS size
     FROM blocks, templates
+    UNION ALL SELECT doc_id, label, len(list_intersect(block, template)), len(template)
+    FROM windows, templates
+    WHERE len(template) >= {LONG_TEMPLATE_WORDS} OR (' ' || array_to_string(block, '  ') || ' ')
+        LIKE ('% ' || array_to_string(template, ' % ') || ' %')
 ),
 found AS (
     SELECT doc_id, label, 1::DOUBLE AS score, unnest(list_filter(

@@ -1,13 +1,16 @@
 """The filtered join finds what comparing every block with every template finds."""
 
 import re
+import textwrap
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import pytest
 
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
 from tagloom.llm.licenses import PARAGRAPHS, scan_licenses
+from tagloom.llm.queries_sql import LICENSE_LABELS
 from tests.llm.corpus import WORDS, documents, odd_rows, prose
 from tests.llm.plans import recorded_plans
 from tests.support import bag
@@ -17,6 +20,24 @@ def words_of(text: str) -> list[bytes]:
     return re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
 
 
+def n_in_order(window: list[bytes], template: list[bytes]) -> int:
+    longest = [0] * len(template)
+    for place in (template.index(word) for word in window if word in template):
+        longest[place] = 1 + max(longest[:place], default=0)
+    return max(longest)
+
+
+def window_shares(words: list[bytes], templates, threshold: str) -> list[tuple[Fraction, str]]:
+    stride, shares = max(len(words_of(text)) for _, text in templates), []
+    for label, text in templates:
+        template = list(dict.fromkeys(words_of(text)))
+        size = len(template)
+        for window in (words[at : at + 2 * stride] for at in range(0, len(words), stride)):
+            if size >= 10 or n_in_order(window, template) >= Fraction(threshold) * size:
+                shares.append((Fraction(len(set(window) & set(template)), size), label))
+    return shares
+
+
 def scan_by_hand(doc_id, text, templates=TEMPLATES, threshold="0.9") -> tuple:
     words = words_of(text or "")
     base = [
@@ -30,6 +51,7 @@ def scan_by_hand(doc_id, text, templates=TEMPLATES, threshold="0.9") -> tuple:
         for block in (set(words_of(line)) for line in (text or "").split("\n"))
         for label, template in ((label, set(words_of(text))) for label, text in templates)
     ]
+    shares += window_shares(words, templates, threshold)
     matched = [(1, label) for _, label in base] + [s for s in shares if s[0] >= Fraction(threshold)]
     places = [place for place, _ in base]
     labels = (",".join(sorted({label for _, label in found})) for found in (base, matched))
@@ -48,13 +70,52 @@ def test_cases_worked_by_hand(spark):
     assert sorted(scan_licenses(documents(spark, rows)).collect()) == [
         (1, 8, 3, 1, 6, "cc-by,reserved", "cc-by,reserved", 1.0),
         (2, 6, 0, None, None, "", "mit", 1.0),
-        (3, 13, 0, None, None, "", "", 0.0),
+        (3, 13, 0, None, None, "", "mit", 1.0),
         (4, 8, 1, 3, 3, "gpl", "gpl,gpl-3.0", 1.0),
     ]
     wrapped = scan_licenses(documents(spark, rows[2:3]), phrases=[], block_end=PARAGRAPHS)
     assert wrapped.first().labels == "mit"
 
 
+@pytest.mark.parametrize("label", ["mit", "bsd"])
+def test_a_notice_wrapped_at_80_columns_is_found_wherever_it_starts(spark, label):
+    notice = max((text for name, text in TEMPLATES if name == label), key=len)
+    texts = [
+        f"{prose(n, n)}\n{line_end.join(textwrap.wrap(notice, 80))}\n{prose(n_after, n)}"
+        for n in range(70)
+        for line_end, n_after in (("\n", 0), ("\r\n * ", 5), ("\n\n", 100))
+    ]
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert bag(found.select("labels", "score")) == {(label, 1.0): len(texts)}
+
+
+def test_every_template_is_found_with_one_word_on_each_line(spark):
+    rows = [(n, text.replace(" ", "\n")) for n, (_, text) in enumerate(TEMPLATES)]
+    found = sorted(scan_licenses(documents(spark, rows), phrases=[]).collect())
+    for row, (label, _) in zip(found, TEMPLATES, strict=True):
+        assert label in row.labels.split(",") and row.score == 1
+
+
+def test_stray_words_on_other_lines_do_not_complete_a_short_template(spark):
+    # The notices and the text around them are made up for the test.
+    rows = [
+        (1, "Licensed under the Apache License, Version 2.0.\nMit freundlichen Grüßen"),
+        (2, "Chapter 2\nSee the GNU General Public\nLicense, version 3."),
+    ]
+    found = sorted(scan_licenses(documents(spark, rows)).collect())
+    assert [row.labels for row in found] == ["apache-2.0", "gpl,gpl-3.0"]
+
+
+def test_the_sql_states_the_same_for_wrapped_notices(spark):
+    whole = [text.split() for _, text in TEMPLATES]
+    notices = [form for words in whole for form in (words, words[1:], words[::-1])]
+    rows = [(n, "\n".join([prose(n, n), *words])) for n, words in enumerate(notices)]
+    docs = documents(spark, rows)
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        assert bag(scan_licenses(docs)) == Counter(connection.sql(LICENSE_LABELS).fetchall())
+
+
 def test_odd_rows_and_notices_with_words_missing(spark):
     cut = [" ".join(text.split()[n:]) for _, text in TEMPLATES for n in range(5)]
     rows = odd_rows() + list(enumerate([*cut, prose(50_000, 3) + " all rights reserved"], 100))
