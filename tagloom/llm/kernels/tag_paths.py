@@ -10,8 +10,10 @@ one-word paragraph stays with its longer siblings.
 4. Threshold: a path is content if it reaches a share of the page's best.
 
 Paths that are mostly links, or that the markup itself declares to be a menu, form, advert or the
-like, take no part. Paths outside a declared article or main part count for much less, and
-paths away from the title for somewhat less.
+like, take no part. A declared article or main part is only a mild prior, since teasers and comments
+are declared so too: it decides between texts that are about as rich, and a much richer text
+outside it wins. Paths away from the title also count for less. Where the signs disagree, as when
+the declared part has the title and another text is much richer, both are kept.
 """
 
 import math
@@ -32,7 +34,9 @@ from tagloom.llm.kernels.markup import (
 
 # Gaussian weights, by the containers that must be left to get from one path to another.
 _WEIGHTS = [math.exp(-(levels**2) / (2 * 0.5**2)) for levels in range(3)] + [0.0]
-_OUTSIDE_WEIGHT = 0.02
+# For each step from an article down to a main part, and from there to the rest of the page.
+_OUTSIDE_WEIGHT = 0.6
+_MUCH_RICHER = 4
 _AWAY_FROM_TITLE_WEIGHT = 0.2
 _LEAST_SHARE_UNDER_TITLE = 0.15
 _MAX_LINK_SHARE = 0.6
@@ -153,6 +157,29 @@ def _smoothed(
     return sums
 
 
+def _priors(
+    paths: list[Path], standings: dict[Path, int], ratios: dict[Path, tuple[float, float]]
+) -> dict[Path, float]:
+    """Each path's weight by its place. Markup and title together weigh no more than a title."""
+    richness = {path: math.sqrt(math.prod(pair)) for path, pair in ratios.items()}
+    highest, declared = max((standings[path], richness[path]) for path in ratios)
+    titled, weights = _under_a_title(paths, ratios), {}
+    for path in ratios:
+        steps = 0 if richness[path] >= _MUCH_RICHER * declared else highest - standings[path]
+        weights[path] = _OUTSIDE_WEIGHT**steps * (1 if path in titled else _AWAY_FROM_TITLE_WEIGHT)
+    least = _AWAY_FROM_TITLE_WEIGHT * max(weights.values())
+    return {path: max(weight, least) for path, weight in weights.items()}
+
+
+def _chosen(scores: dict[Path, float], threshold: float) -> set[Path]:
+    """The paths that reach ``threshold`` times the best of the scores, and their title."""
+    least = threshold * max(scores.values())
+    content = {path for path, score in scores.items() if score >= least}
+    # A title often stands one container away from the text that it heads.
+    titles = [path for path in scores if path.tag == "h1" and scores[path] >= least * _WEIGHTS[1]]
+    return content | {max(titles, key=scores.get)} if titles else content
+
+
 def main_text(html: str, threshold: float) -> str:
     """The blocks of the paths that reach ``threshold`` times the best score, one on each line."""
     paths, blocks = read_blocks(html)
@@ -160,19 +187,15 @@ def main_text(html: str, threshold: float) -> str:
     ratios = _ratios(blocks, standings, _furniture(paths, standings))
     if not ratios:
         return ""
-    highest = max(standings[path] for path in ratios)
-    weights = {path: _OUTSIDE_WEIGHT ** (highest - standings[path]) for path in ratios}
-    for path in weights.keys() - _under_a_title(paths, ratios):
-        weights[path] *= _AWAY_FROM_TITLE_WEIGHT
-    containers = _containers(paths, standings)
+    weights, containers = _priors(paths, standings, ratios), _containers(paths, standings)
     by_text, by_marks = (
         _smoothed(paths, containers, {path: weights[path] * ratios[path][kind] for path in ratios})
         for kind in range(2)
     )
     scores = {path: math.sqrt(by_text[path] * by_marks[path]) for path in ratios}
-    least = threshold * max(scores.values())
-    content = {path for path, score in scores.items() if score >= least}
-    # A title often stands one container away from the text that it heads.
-    titles = [path for path in scores if path.tag == "h1" and scores[path] >= least * _WEIGHTS[1]]
-    content.add(max(titles, key=scores.get, default=None))
+    content, highest = _chosen(scores, threshold), max(standings[path] for path in scores)
+    if not any(path.tag == "h1" and standings[path] < highest for path in content):
+        declared = {path: score for path, score in scores.items() if standings[path] == highest}
+        if any(path.tag == "h1" for path in declared):
+            content |= _chosen(declared, threshold)
     return "\n".join(block.text for block in blocks if block.path in content)

@@ -73,6 +73,43 @@ def test_the_ratios_decide_where_the_markup_says_nothing():
     assert "Buy now!" in main_text(LAYOUTS["meaningless names"], 0.1)
 
 
+@pytest.mark.parametrize("title", [[], [LINES[0]]], ids=["untitled", "titled"])
+@pytest.mark.parametrize(
+    "teaser",
+    [
+        "<article><p>{}</p></article>",
+        "<article><h2>Read on</h2><p>{}</p></article>",
+        "<main><p>{}</p></main>",
+        "<main><article><p>{}</p></article></main>",
+    ],
+)
+def test_a_story_in_a_plain_div_wins_over_a_declared_teaser(teaser, title):
+    paragraphs, teaser = [sentences(4, 10 * n) for n in range(7)], teaser.format(sentences(1, 99))
+    parts = [f"<h1>{line}</h1>" for line in title] + [f"<p>{line}</p>" for line in paragraphs]
+    story = f"<div>{''.join(parts)}</div>"
+    for page in (story + teaser, teaser + story, teaser * 3 + story):
+        assert main_text(page, 0.5).split("\n") == title + paragraphs
+
+
+def test_a_story_in_a_plain_div_is_whole_beside_comments_that_are_articles():
+    story, short = f"<div>{TITLE}{BODY}</div>", f"<article><p>{sentences(3, 7)}</p></article>"
+    assert main_text(story + short * 6, 0.5).split("\n") == LINES
+    assert main_text(story + CHATTER.replace("div>", "article>"), 0.5).startswith("\n".join(LINES))
+
+
+@pytest.mark.parametrize("n_sentences", [1, 2])
+def test_a_short_article_stays_beside_a_richer_text_only_if_it_has_the_one_title(n_sentences):
+    brief = ["In brief", sentences(n_sentences, 99)]
+    article = "<article><h1>{}</h1><p>{}</p></article>".format(*brief)
+    assert main_text(f"{article}<div>{BODY * 3}</div>", 0.5).split("\n") == brief + LINES[1:] * 3
+    titled = main_text(f"{article}<div>{TITLE}{BODY * 3}</div>", 0.5)
+    assert titled.split("\n") == LINES[:1] + LINES[1:] * 3
+
+
+def test_a_declared_article_wins_over_text_that_is_just_as_rich():
+    assert main_text(f"<article>{BODY}</article><div>{BODY}</div>", 0.5).split("\n") == LINES[1:]
+
+
 def test_blocks_references_and_white_space():
     page = f"""<div><h2>A &amp; B</h2><script>var s = "</p>";</script><!-- <p>no</p> -->
         <p> One\n\t<b>bo</b>ld&nbsp;&#8364;&#x41; &lt;i&gt; <a href="x">link</a>. {LINES[1]}<br>Two
