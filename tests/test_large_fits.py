@@ -12,6 +12,7 @@ from tagloom.learning.problems import Fit
 from tagloom.learning.settings import PENALTIES, SvmSettings
 from tagloom.learning.solutions import to_model
 from tagloom.learning.training_set import TrainingSet, training_set
+from tagloom.operators.features import vector_cells
 from tagloom.operators.labelled import with_flag_list
 from tagloom.plans.dataset import Dataset
 from tests.support import assert_same_table
@@ -32,6 +33,21 @@ def training(examples):
         yield held
 
 
+@pytest.fixture
+def gathered(spark, monkeypatch) -> list[int]:
+    """The row count of every table that is gathered from now on."""
+    kind, sizes = type(spark.range(0)), []
+    to_arrow = kind.toArrow
+
+    def recording(rows):
+        table = to_arrow(rows)
+        sizes.append(len(table))
+        return table
+
+    monkeypatch.setattr(kind, "toArrow", recording)
+    return sizes
+
+
 def treat_as_large(monkeypatch):
     monkeypatch.setattr(solver, "MAX_CELLS_GATHERED", 0)
     monkeypatch.setattr(
@@ -44,16 +60,16 @@ def test_steps_in_tasks_equal_steps_on_gathered_gradients(training, monkeypatch,
     fits = [Fit(SvmSettings(c, penalty, max_iter=14), fold) for c, fold in ((0.1, 0), (10, 1))]
     for kind in (solver.DenseDescent, solver.SparseDescent):
         monkeypatch.setattr(kind, "CELLS", 2 * training.n_columns)
-    [gathered] = solver.solve(training, fits)
+    [here] = solver.solve(training, fits)
     treat_as_large(monkeypatch)
     [shuffled] = solver.solve(training, fits)
-    for found, expected in zip(shuffled, gathered, strict=True):
+    for found, expected in zip(shuffled, here, strict=True):
         np.testing.assert_allclose(found.weight_matrix(), expected.weight_matrix(), atol=1e-6)
         for one, other in zip(found.problems, expected.problems, strict=True):
             assert isinstance(one.weights, StoredVector)
             assert (one.iterations, one.converged) == (other.iterations, other.converged)
             assert one.objective == pytest.approx(other.objective)
-    models = (to_model(training, lot[0]) for lot in (shuffled, gathered))
+    models = (to_model(training, lot[0]) for lot in (shuffled, here))
     assert_same_table(*(model.weights_and_intercepts().toArrow() for model in models))
 
 
@@ -65,3 +81,13 @@ def test_a_finished_search_leaves_only_its_weights(training, monkeypatch):
     solver.advance(training, problems, after_pass=lambda running: None)
     weights = {os.path.basename(p.weights.path) for p in problems if p.objective is not None}
     assert weights and set(os.listdir(training.folder)) - before == weights
+
+
+def test_what_is_gathered_does_not_grow_with_the_folds(examples, gathered):
+    with training_set(examples, LABELS) as held:
+        summary = held.summary(1)
+    assert max(gathered) <= held.n_used_buckets
+    cells = vector_cells(examples.where("fold != 1")).groupBy("bucket_no").sum("value")
+    sums = dict(cells.collect())
+    means = [sums.get(bucket, 0) / summary.n_rows for bucket in held.buckets]
+    np.testing.assert_allclose(summary.means, [0, *means], atol=1e-6)
