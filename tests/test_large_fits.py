@@ -91,3 +91,14 @@ def test_what_is_gathered_does_not_grow_with_the_folds(examples, gathered):
     sums = dict(cells.collect())
     means = [sums.get(bucket, 0) / summary.n_rows for bucket in held.buckets]
     np.testing.assert_allclose(summary.means, [0, *means], atol=1e-6)
+
+
+def test_wide_gradients_are_not_sent_by_more_tasks_than_the_rows_are_worth(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.learning.training_set.MIN_CELLS_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    rows = spark.range(1300).selectExpr(
+        "struct(array(int(id % 100)) AS buckets, array(1) AS counts, 1D AS norm) AS vector",
+        "array(int(id % 2)) AS actual",
+    )
+    with training_set(rows, ["odd"]) as held:
+        assert (held.n_columns, held.partitions) == (101, 3)
