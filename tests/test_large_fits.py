@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.kernels.stored import StoredVector
-from tagloom.learning import solver
+from tagloom.learning import linear_model, solver
 from tagloom.learning.problems import Fit
 from tagloom.learning.settings import PENALTIES, SvmSettings
 from tagloom.learning.solutions import to_model
 from tagloom.learning.training_set import TrainingSet, training_set
+from tagloom.operators import answers
 from tagloom.operators.features import vector_cells
 from tagloom.operators.labelled import with_flag_list
 from tagloom.plans.dataset import Dataset
@@ -102,3 +103,17 @@ def test_wide_gradients_are_not_sent_by_more_tasks_than_the_rows_are_worth(spark
     )
     with training_set(rows, ["odd"]) as held:
         assert (held.n_columns, held.partitions) == (101, 3)
+
+
+def test_a_large_model_scores_without_being_gathered(spark, awkward_data, gathered, monkeypatch):
+    data = Dataset(spark, awkward_data)
+    expected = answers.label_margins(data.requests(), data.model()).toArrow()
+    monkeypatch.setattr(linear_model, "MAX_GATHERED_WEIGHTS", 0)
+    model = data.model()
+    gathered.clear()
+    model.linear.preload()
+    assert gathered == [model.linear.coefficients.select("bucket_no").distinct().count()]
+    assert_same_table(answers.label_margins(data.requests(), model).toArrow(), expected)
+    paths = [row.path for row in model.linear.lookup.rows if row.path]
+    model.linear.release()
+    assert paths and not any(map(os.path.exists, paths))
