@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.kernels.stored import StoredVector
-from tagloom.learning import linear_model, solver
+from tagloom.learning import continued, linear_model, solver
 from tagloom.learning.problems import Fit
 from tagloom.learning.settings import PENALTIES, SvmSettings
 from tagloom.learning.solutions import to_model
@@ -16,6 +16,7 @@ from tagloom.operators import answers
 from tagloom.operators.features import vector_cells
 from tagloom.operators.labelled import with_flag_list
 from tagloom.plans.dataset import Dataset
+from tagloom.schema import MESSAGE_COLUMNS
 from tests.support import assert_same_table
 
 LABELS = ["relevant", "aid_request", "fuel", "sea_ice"]
@@ -117,3 +118,25 @@ def test_a_large_model_scores_without_being_gathered(spark, awkward_data, gather
     paths = [row.path for row in model.linear.lookup.rows if row.path]
     model.linear.release()
     assert paths and not any(map(os.path.exists, paths))
+
+
+def test_a_large_fit_is_saved_and_resumed_by_tasks(spark, awkward_data, tmp_path, monkeypatch):
+    data, starts, real_pass = Dataset(spark, awkward_data), [], solver.step_in_tasks
+    table = data.texts().select(*MESSAGE_COLUMNS, "aid_request")
+    arguments = data.model(), table, str(tmp_path), SvmSettings(c=10, max_iter=4)
+
+    def stops_once(held, group):
+        [problem] = group[0].problems
+        assert isinstance(problem.weights, StoredVector)
+        starts.append((problem.iterations, np.asarray(problem.weights).tolist()))
+        if len(starts) == 4:
+            raise RuntimeError("stopped")
+        real_pass(held, group)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(solver, "step_in_tasks", stops_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        continued.resume(*arguments, save_every=2)
+    _, solution = continued.resume(*arguments)
+    assert starts[4] == starts[3] and starts[4][0] == 2
+    assert solution.problems[0].iterations == 4
