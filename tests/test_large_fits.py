@@ -140,3 +140,18 @@ def test_a_large_fit_is_saved_and_resumed_by_tasks(spark, awkward_data, tmp_path
     _, solution = continued.resume(*arguments)
     assert starts[4] == starts[3] and starts[4][0] == 2
     assert solution.problems[0].iterations == 4
+
+
+def test_problems_share_their_passes_once_the_rows_keep_every_core_busy(training, monkeypatch):
+    sizes, real_pass = [], training.loss_and_gradient
+
+    def recording(points, problems):
+        sizes.append(len(problems.c))
+        return real_pass(points, problems)
+
+    monkeypatch.setattr(training, "loss_and_gradient", recording)
+    monkeypatch.setattr(training, "n_cells", 10**8)
+    monkeypatch.setattr(type(training.spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(solver, "MIN_CELLS_PER_GROUP", 1)
+    list(solver.solve(training, [Fit(SvmSettings(c, max_iter=1)) for c in (1, 10)]))
+    assert sizes == [6, 6]
