@@ -1,11 +1,14 @@
 """Large fits keep their weights with the executors, and reach what small ones reach."""
 
 import os
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.kernels.gradients import DensePoints, evaluate
 from tagloom.kernels.stored import StoredVector
 from tagloom.learning import continued, linear_model, solver
 from tagloom.learning.problems import Fit
@@ -155,3 +158,17 @@ def test_problems_share_their_passes_once_the_rows_keep_every_core_busy(training
     monkeypatch.setattr(solver, "MIN_CELLS_PER_GROUP", 1)
     list(solver.solve(training, [Fit(SvmSettings(c, max_iter=1)) for c in (1, 10)]))
     assert sizes == [6, 6]
+
+
+def test_a_task_adds_its_gradients_in_place_and_in_double_precision():
+    def block(value: float) -> SimpleNamespace:
+        return SimpleNamespace(add_loss=lambda *given: np.add(given[-1], value, out=given[-1]))
+
+    parts = [DensePoints(np.zeros((4, 50_000), np.float32)) for _ in range(2)]
+    points, blocks = DensePoints.joined(parts), [block(2**21)] * 8 + [block(1 / 16)] * 32
+    tracemalloc.start()
+    _, gradient = evaluate(blocks, points, SimpleNamespace(c=np.ones(8)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert gradient.shape == (8, 50_000) and (gradient == 2**24 + 2).all()
+    assert peak < 3.5 * points.weights.nbytes
