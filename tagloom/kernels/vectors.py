@@ -1,5 +1,6 @@
 """Lookups over batches of word lists and sparse vectors."""
 
+from collections.abc import Iterable, Iterator
 from hashlib import md5
 
 import numpy as np
@@ -107,6 +108,22 @@ def margins(
     return matrix_rows(result)
 
 
+def nearest_to_zero(
+    batches: Iterable[pa.RecordBatch], k: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows that have one of the ``k`` rounded ``margins`` nearest 0 for some label.
+
+    Ties go to the smaller ``id``, null first. Only those rows and one batch are held at a time.
+    """
+    leaders = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*leaders, batch]).sort_by("id", null_placement="at_start")
+        scores = rows["margins"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        nearness = np.rint(abs(scores) * 10**decimals)
+        leaders = [rows.take(np.unique(nearness.argsort(axis=0, kind="stable")[:k]))]
+    yield from leaders
+
+
 def decisive_terms(
     lists: pa.Array, ngram_max: int, width: int, lookup: tuple, k: int
 ) -> pa.ListArray:

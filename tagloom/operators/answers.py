@@ -1,12 +1,14 @@
 """A model's answers to requests, in the shapes that their readers need."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import flags
 from tagloom.functions.text import display_name
+from tagloom.kernels.vectors import nearest_to_zero
 from tagloom.learning.classifier import TextModel
 from tagloom.operators.skew import top_per_group
 from tagloom.schema import N_LABELS
@@ -39,15 +41,22 @@ def label_margins(
 ) -> DataFrame:
     """Each row once per label, with its ``place``, ``category``, ``margin`` and ``prediction``.
 
-    ``labels`` picks and orders some of the model's labels. The outer generator keeps Spark from
-    adding a test for empty lists, which would score every row a second time.
+    ``labels`` picks and orders some of the model's labels.
     """
     labels = model.labels if labels is None else labels
     margins = flags.aligned("margins", model.labels, labels)
+    return _per_label(model.transform(rows).select(*rows.columns, margins.alias("margins")), labels)
+
+
+def _per_label(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row for each of the ``margins``.
+
+    The outer generator keeps Spark from adding a test for empty lists, which would score every row
+    a second time.
+    """
     return (
-        model.transform(rows)
-        .select(*rows.columns, margins.alias("margins"))
-        .select(*rows.columns, F.posexplode_outer("margins").alias("place", "margin"))
+        scored.select("*", F.posexplode_outer("margins").alias("place", "margin"))
+        .drop("margins")
         .where(F.col("place").isNotNull())
         .withColumn("category", flags.label_at(labels, F.col("place")))
         .withColumn("prediction", (F.col("margin") > 0).cast("int"))
@@ -85,7 +94,10 @@ def least_certain(
         .where(F.col("n_reviewed") == 0)
     )
     nearness = F.rint(F.abs("margin") * 10**MARGIN_DECIMALS)
-    margins = label_margins(open_texts, model).drop("message")
+    scored = model.transform(open_texts).select("id", "n_requests", "margins")
+    # A ranking sorts all of a task's rows, so texts that lead for no label are dropped before it.
+    leading = partial(nearest_to_zero, k=k, decimals=MARGIN_DECIMALS)
+    margins = _per_label(scored.mapInArrow(leading, scored.schema), model.labels)
     queue = top_per_group(margins, ["category"], [nearness, "id"], k)
     return queue.select("category", "position", "id", "n_requests", "margin")
 

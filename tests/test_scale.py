@@ -10,7 +10,7 @@ from tagloom.learning.linear_model import LinearModel
 from tagloom.operators import answers, explain, prepare
 from tagloom.operators.features import TextFeaturizer
 from tagloom.operators.lemmas import Lexicon
-from tagloom.operators.skew import hot_keys, salted_join
+from tagloom.operators.skew import hot_keys, salted_join, top_per_group
 from tagloom.plans import overview, preparation, quality, scoring, text
 from tagloom.plans.dataset import Dataset
 from tagloom.session import overridden
@@ -134,3 +134,19 @@ def test_scans_read_only_the_columns_in_use(spark, awkward_data, query, columns)
 @pytest.mark.parametrize("query", [text.label_top_terms, quality.worst_errors])
 def test_rankings_are_cut_before_their_shuffle(spark, awkward_data, query):
     assert re.search("WindowGroupLimit.*Partial", final_plan(query(spark, awkward_data)))
+
+
+def test_the_review_queue_sorts_only_the_leading_texts(spark, awkward_data, monkeypatch):
+    model, ranked = Dataset(spark, awkward_data).model(), []
+    words = F.concat_ws(" ", F.repeat(F.lit("water "), (F.col("id") % 5).cast("int")), "id")
+    requests = spark.range(3000).withColumns({"id": F.nullif("id", F.lit(77)), "message": words})
+    reviews = spark.createDataFrame([], "id BIGINT, actual ARRAY<INT>")
+    monkeypatch.setattr(
+        answers, "top_per_group", lambda rows, *by: ranked.append(rows) or top_per_group(rows, *by)
+    )
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        queue = bag(answers.least_certain(requests, reviews, model, k=2).drop("n_requests"))
+    order = [F.rint(F.abs("margin") * 10**answers.MARGIN_DECIMALS), "id"]
+    expected = top_per_group(answers.label_margins(requests, model), ["category"], order, 2)
+    assert queue == bag(expected.select("category", "position", "id", "margin"))
+    assert ranked[0].select("id").distinct().count() <= 8 * 2 * len(model.labels)
