@@ -16,7 +16,7 @@ from tagloom.kernels.gradients import SUMS, Points, add_up, evaluate, settle_wor
 from tagloom.kernels.stored import PiecedVector, save
 from tagloom.kernels.vectors import places_in
 from tagloom.learning.problems import Summary
-from tagloom.operators.features import vector_cells
+from tagloom.operators.features import distinct_buckets, vector_cells
 from tagloom.operators.profile import label_counts
 from tagloom.session import concurrently, overridden
 from tagloom.sources import scratch
@@ -64,9 +64,13 @@ class TrainingSet:
         )
         self._summaries, self._stored_summaries, self._lock = {}, {}, threading.RLock()
         self.n_gathered, self.allowance = 0, allowance
-        buckets, uses = _per_bucket(self._sums, "n_rows")
-        self.n_used_buckets, self.n_cells = len(buckets), int(uses.sum())
-        self.buckets = np.sort(buckets[uses > 1])
+        sizes = self._sums.agg(F.count_distinct("bucket_no"), F.zeroifnull(F.sum("n_rows")))
+        self.n_used_buckets, self.n_cells = sizes.first()
+        if self.n_used_buckets > MAX_BUCKET_SUMS:
+            raise ValueError(
+                f"{self.n_used_buckets} used buckets are too many; use a smaller width"
+            )
+        self.buckets = distinct_buckets(_per_shared_bucket(self._sums))
         self.partitions = partitions or self._partitions_for(self.n_cells)
         self._shared = self.spark.sparkContext.broadcast(self.buckets)
         self.blocks = _packed(examples.repartition(self.partitions), self._shared).persist()
@@ -215,11 +219,7 @@ def _bucket_sums(examples: DataFrame, folder: str) -> DataFrame:
             F.sum(value * value).alias("squares"),
         )
     )
-    sums = scratch.materialize(sums, folder)
-    if sums.count() > MAX_BUCKET_SUMS:
-        if (n_buckets := sums.select("bucket_no").distinct().count()) > MAX_BUCKET_SUMS:
-            raise ValueError(f"{n_buckets} used buckets are too many; use a smaller width")
-    return sums
+    return scratch.materialize(sums, folder)
 
 
 def _per_bucket(sums: DataFrame, *names: str) -> list[np.ndarray]:

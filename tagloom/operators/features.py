@@ -1,5 +1,6 @@
 """From text to hashed feature vectors."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
@@ -101,3 +102,18 @@ def vector_cells(rows: DataFrame, *keys: str) -> DataFrame:
             *keys, "bucket_no", count.alias("signed_count"), (count / F.col("norm")).alias("value")
         )
     )
+
+
+def distinct_buckets(rows: DataFrame) -> np.ndarray:
+    """The values of ``bucket_no`` in rising order, without null.
+
+    They are gathered as one bit each, which is at most 192 KiB at the default width.
+    """
+    bitmap = (
+        rows.dropna(subset="bucket_no")
+        .groupBy(F.shiftright("bucket_no", 6))
+        .agg(F.bit_or(F.expr("shiftleft(1L, bucket_no & 63)")))
+    )
+    words, bits = map(np.asarray, bitmap.toArrow().columns)
+    found = [64 * words[(bits >> bit) & 1 == 1] + bit for bit in range(64)]
+    return np.sort(np.concatenate(found))
