@@ -37,8 +37,8 @@ class TrainingSet:
     """Labelled vectors, packed into cached blocks that many fits can share.
 
     The rows stay on the executors. What is gathered here is bounded by the feature width and the
-    numbers of labels and folds: sums per bucket, for one fit's rows at a time, and counts per
-    label. ``training_set`` makes one.
+    numbers of labels and folds: a bit per bucket and counts per label. Only a fit that takes its
+    steps here also gathers statistics, one row per weight. ``training_set`` makes one.
 
     Fits keep their large vectors in its scratch ``folder``, which lasts as long as it does.
     ``n_gathered`` counts the gradient values that all their passes have sent here, and
@@ -194,16 +194,14 @@ class TrainingSet:
 
     def _summarize(self, held_out: int) -> Summary:
         n_rows, shares = self.label_shares(held_out)
-        used = self._sums.where(~F.col("fold").eqNullSafe(held_out))
-        buckets, *totals = _per_bucket(used, "sum", "squares")
-        columns = places_in(self.buckets, buckets) + 1
-        sums, squares = (np.bincount(columns, total, self.n_columns)[1:] for total in totals)
         divisor = max(n_rows, 1)
+        scales = self._column_scales(held_out, divisor).toArrow().sort_by("bucket_no")
+        _, means, spreads, squares = map(np.asarray, scales.columns)
         return Summary(
             n_rows,
             shares,
-            means=np.append(0, sums / divisor).astype(np.float32),
-            spreads=np.append(n_rows, squares - sums**2 / divisor).clip(0).astype(np.float32),
+            means=np.append(0, means).astype(np.float32),
+            spreads=np.append(n_rows, spreads).astype(np.float32),
             private_share=max(1 - float(squares.sum()) / divisor, 0),
         )
 
@@ -222,12 +220,6 @@ def _bucket_sums(examples: DataFrame, folder: str) -> DataFrame:
     return scratch.materialize(sums, folder)
 
 
-def _per_bucket(sums: DataFrame, *names: str) -> list[np.ndarray]:
-    """The buckets, and the named sums added up over the folds."""
-    totals = sums.groupBy("bucket_no").agg(*map(F.sum, names))
-    return [column.to_numpy() for column in totals.toArrow().columns]
-
-
 def _per_shared_bucket(sums: DataFrame, *totals: Column) -> DataFrame:
     """The buckets that several rows use, with these totals over the folds."""
     per_bucket = sums.groupBy("bucket_no").agg(F.sum("n_rows").alias("uses"), *totals)
