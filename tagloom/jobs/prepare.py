@@ -83,7 +83,7 @@ def _clean_rows(spark: SparkSession, delivery: Delivery, quarantine: str) -> Dat
     n_labels = n_labels or prepare.usual_item_count(inputs[1]) or schema.N_LABELS
     actions = [
         partial(_label_names, delivery, *inputs, n_labels),
-        partial(write_table, prepare.rejected_pairs(*inputs, n_labels), quarantine),
+        lambda: write_table(prepare.rejected_pairs(*inputs, n_labels), quarantine),
     ]
     if unreadable is not None:
         actions.append(partial(write_table, unreadable, files.beside(quarantine, "records")))

@@ -8,7 +8,7 @@ times reaches the join as its few distinct answers.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagloom.functions import packed
@@ -16,9 +16,13 @@ from tagloom.functions.missing import null_if_missing
 from tagloom.operators.labelled import label_values
 from tagloom.operators.skew import salted_join
 from tagloom.schema import MESSAGE_COLUMNS, N_LABELS, quoted
+from tagloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+IDS_TRIED_FIRST = 100
+MAX_BROADCAST_IDS = 250_000
+
 
 def join_labels(messages: DataFrame, categories: DataFrame) -> DataFrame:
     """Every pair of a message row and a label row with the same non-null id, untouched."""
@@ -87,16 +91,22 @@ def discover_labels(
 ) -> list[str]:
     """The label names in the first valid string that has a message; none if there is no such.
 
-    Tables have no row order, so "first" means the smallest id and then the smallest string.
+    Tables have no row order, so "first" means the smallest id and then the smallest string. The
+    smallest message ids are looked up, and the tables are joined only if none of them has labels.
     """
-    valid = valid_rows(categories, n_labels)
-    message_ids = messages.select("id").distinct()
-    matched_ids = valid.select("id").distinct().join(message_ids, "id", "left_semi")
+
+    def first_names(ids: list) -> list[str]:
+        valid = valid_rows(categories.where(F.col("id").isin(ids)), n_labels)
+        first = valid.orderBy("id", "categories").select(packed.names(F.col("categories"))).first()
+        return first[0].split(packed.SEPARATOR) if first else []
+
+    message_ids = messages.select("id").where(F.col("id").isNotNull())
+    if names := first_names([row.id for row in message_ids.orderBy("id").take(IDS_TRIED_FIRST)]):
+        return names
+    labelled_ids = valid_rows(categories, n_labels).select("id").distinct()
+    matched_ids = labelled_ids.join(message_ids.distinct(), "id", "left_semi")
     (first_id,) = matched_ids.agg(F.min("id")).first()
-    if first_id is None:
-        return []
-    (names,) = valid.where(F.col("id") == first_id).agg(packed.names(F.min("categories"))).first()
-    return names.split(packed.SEPARATOR)
+    return [] if first_id is None else first_names([first_id])
 
 
 def usable_column_names(labels: Sequence[str], leading: Sequence[str] = ()) -> list[str]:
@@ -143,12 +153,20 @@ def clean_rows(messages: DataFrame, categories: DataFrame, labels: Sequence[str]
 def rejected_pairs(
     messages: DataFrame, categories: DataFrame, n_labels: int = N_LABELS
 ) -> DataFrame:
-    """The pairs that ``clean_rows`` sets aside, each once with its reason and its ``copies``."""
+    """The pairs that ``clean_rows`` sets aside, each once with its reason and its ``copies``.
+
+    The rejected strings are found at once and kept in scratch space. Up to ``MAX_BROADCAST_IDS``
+    of them pick out their messages during the scan, so that no other message is folded or shuffled.
+    """
     usual = messages.select([name for name in MESSAGE_COLUMNS if name in messages.columns])
+    rejected, written = count_copies(invalid_rows(categories, n_labels)), Observation()
+    rejected = materialize(rejected.observe(written, F.count("*").alias("rows")))
+    if written.get["rows"] <= MAX_BROADCAST_IDS:
+        usual = usual.join(F.broadcast(rejected.select("id")), "id", "left_semi")
     texts = count_copies(clean_messages(usual), "message_copies")
-    rejected = count_copies(invalid_rows(categories, n_labels))
+    # Packed strings compress so well that their size on disk would invite too large a broadcast.
     return (
-        texts.join(rejected, "id")
+        texts.join(rejected.hint("merge"), "id")
         .withColumn("copies", F.col("copies") * F.col("message_copies"))
         .drop("message_copies")
     )

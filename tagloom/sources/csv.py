@@ -120,13 +120,19 @@ def _across_borders(parts: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
-    """The records with their values. Only those that are not plainly good keep their text."""
+    """The records with a column per field, named by its place, so that each can be read alone.
+
+    Only the records that are not plainly good keep their text.
+    """
     raw, is_part = F.col("raw_text"), F.col("kind").isin("start", "rest")
     without_return = F.when(raw.endswith("\r") & ~is_part, F.left(raw, F.length(raw) - 1))
     filled = records.withColumn("raw_text", without_return.otherwise(raw))
     filled = filled.where(is_part | ~raw.isin("", header))
     is_good = (F.col("kind") == "whole") & (F.col("status") == "ok")
-    return _with_values(filled, columns).withColumn("raw_text", F.when(~is_good, raw))
+    fields = (field.alias(f"_{place}") for place, field in enumerate(_typed(columns)))
+    return _with_values(filled, columns).select(
+        "file", "split", "kind", F.when(~is_good, raw).alias("raw_text"), "status", *fields
+    )
 
 
 def scan_csv(spark: SparkSession, path: str, required: Sequence[str] = ("id",)) -> CsvTable:
@@ -155,7 +161,8 @@ def scan_csv(spark: SparkSession, path: str, required: Sequence[str] = ("id",))
         whole = whole.union(materialize(_parsed(_across_borders(others), header, columns)))
     is_good = F.col("status") == "ok"
     unreadable = whole.where(~is_good).select("status", "raw_text")
-    return CsvTable(whole.where(is_good).select(_typed(columns)), unreadable)
+    fields = (F.col(f"_{place}").alias(name) for place, name in enumerate(columns))
+    return CsvTable(whole.where(is_good).select(*fields), unreadable)
 
 
 def refuse_unreadable(table: CsvTable, path: str) -> None:
