prepare_any_delivery: read each CSV input once

Symptom: Every line of both CSV inputs was read and matched for quotes twice, also in files that were never split.
Evidence: A pass of its own found the splits that begin inside a quoted field (611,042 rows in two scans), and two more scans looked for records cut by a border.
Fix: Each split guesses how it begins, and the parse itself yields the per-split summary that proves or disproves the guess. Only files with a wrong guess are read again, and cut records are looked for only if there may be any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 541 -> 424 s, shuffle 1.35 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.22 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2077 -> 1504 s, shuffle 11.00 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 21.99 -> 13.32 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 671 -> 415 s, shuffle 1.34 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 320 -> 320 MB.

@@ -4,16 +4,18 @@ The dialect is RFC 4180: a field with a comma, quote or line break is wholly quo
 are doubled, and backslashes and spaces are plain text.
 
 Spark's own reader gives a file with quoted line breaks to a single task. Here a file is read as
-lines by many tasks. A first pass tells for each split whether it begins inside a quoted field, the
-second joins lines into records, and only the records that cross a border are shuffled.
+lines by many tasks. Each guesses whether its split begins inside a quoted field, joins lines into
+records and sums the split up. The sums give the true starts, and a split that guessed wrong is
+parsed again. Only the records that cross a border are shuffled.
 """
 
 import csv
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.missing import null_if_missing
@@ -23,6 +25,10 @@ from tagloom.session import overridden
 from tagloom.sources.scratch import materialize
 
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_RECORDS = (
+    "file BIGINT, split BIGINT, kind STRING, raw_text STRING, "
+    "summary STRUCT<file BIGINT, split BIGINT, opens BOOLEAN, stays BOOLEAN, assumed BOOLEAN>"
+)
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -96,13 +102,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _splits_begun_inside(lines: DataFrame) -> set[tuple[int, int]]:
-    """The splits that begin inside a quoted field. One row per split is gathered to find them."""
-    answers = lines.where("is_split").select("file", "split", "opens", "stays")
-    splits, inside = answers.mapInArrow(sum_up_splits, answers.schema).toArrow().to_pandas(), set()
-    for file, own in splits.sort_values("split").groupby("file"):
-        states = ends_inside(own.opens.to_numpy(), own.stays.to_numpy(), False)
-        inside.update((file, split) for split in own["split"].to_numpy()[1:][states[:-1]].tolist())
+def _splits_begun_inside(summaries: Sequence[Row]) -> set[tuple[int, int]]:
+    """The splits that truly begin inside a quoted field, from one summary per split."""
+    inside = set()
+    for file, own in groupby(sorted(summaries), lambda summary: summary.file):
+        _, splits, opens, stays, _ = zip(*own)
+        states = ends_inside(opens, stays, False)
+        inside.update((file, split) for split in compress(splits[1:], states))
     return inside
 
 
@@ -135,6 +141,24 @@ def _parsed(records: DataFrame, header: str, columns: Sequence[str]) -> DataFram
     )
 
 
+def _parse_splits(lines: DataFrame, header: str, columns: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The stored records of all splits, and whether all of them are known to be ``whole``."""
+    sums, kinds = Observation(), Observation()
+    records = lines.mapInArrow(join_lines, _RECORDS)
+    parsed = _parsed(records.observe(sums, F.collect_set("summary").alias("all")), header, columns)
+    stored = materialize(parsed.observe(kinds, F.count_if(F.col("kind") != "whole").alias("other")))
+    summaries = sums.get["all"]
+    inside = _splits_begun_inside(summaries)
+    wrong = inside ^ {(summary.file, summary.split) for summary in summaries if summary.assumed}
+    if not wrong:
+        return stored, not kinds.get["other"]
+    # With a test of its own for the file, Spark does not open the others.
+    files, splits = map(set, zip(*wrong))
+    again = F.col("file").isin(files) & F.col("split").isin(splits)
+    records = lines.where(again).mapInArrow(partial(join_lines, begin_inside=inside), _RECORDS)
+    return stored.where(~again).union(materialize(_parsed(records, header, columns))), False
+
+
 def scan_csv(spark: SparkSession, path: str, required: Sequence[str] = ("id",)) -> CsvTable:
     """Parse headed CSV files once, into scratch space. ``id`` is a number and all else is text.
 
@@ -148,14 +172,13 @@ def scan_csv(spark: SparkSession, path: str, required: Sequence[str] = ("id",))
     check_columns(columns, required, path)
     if len({name.lower() for name in columns}) < len(columns):
         raise InputError(f"{path} has a column twice: {header}")
-    # Both passes must see the same splits, also if the number of executors changes between them.
+    # A second reading must see the same splits, also if the number of executors has changed.
     least_splits = spark.conf.get(_LEAST_SPLITS, str(spark.sparkContext.defaultParallelism))
     with overridden(spark, {_LEAST_SPLITS: least_splits}):
-        join = partial(join_lines, begin_inside=_splits_begun_inside(lines))
-        records = lines.mapInArrow(join, "file BIGINT, split BIGINT, kind STRING, raw_text STRING")
-        stored = materialize(_parsed(records, header, columns))
+        stored, all_whole = _parse_splits(lines, header, columns)
     whole, others = (stored.where(f"kind {test} 'whole'") for test in ("=", "!="))
-    if other := others.orderBy("kind").select("kind", F.left("raw_text", F.lit(1000))).first():
+    headers_first = others.orderBy("kind").select("kind", F.left("raw_text", F.lit(1000)))
+    if not all_whole and (other := headers_first.first()):
         if other.kind == "header":
             raise InputError(f"{path} has two headers: {header} and {other[1]}")
         whole = whole.union(materialize(_parsed(_across_borders(others), header, columns)))
