license_scan: split texts into words for less CPU

Symptom: The license scan took 300 CPU seconds a GB, four fifths of it in the stage that reads the texts.
Evidence: Splitting into words was most of that stage. The pattern tried three ranges on every character, the line pattern was compiled for every text, and any text beyond ASCII was lower-cased character by character.
Fix: List the same separators singly, split at a plain line feed, and use the built-in lower case where only ASCII words are looked for. Other templates, custom block ends and texts with a Kelvin sign or dotted I are lowered as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 717 -> 233 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5540 -> 810 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.35 GB, longest task 117 -> 21 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 312 -> 184 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. Pure ASCII text takes the much faster ``lower``."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
+def lower_ascii(text: Column, keep_others: bool = True) -> Column:
+    """Lower-case A-Z and nothing else. Pure ASCII text takes the much faster ``lower``.
+
+    Without ``keep_others`` nearly all text does. Other letters may then be lowered too, but never
+    into ASCII ones.
+    """
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    if keep_others:
+        return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    # The collation keeps the machine's locale from deciding what becomes of "I".
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    lowers_into_ascii = text.contains("\N{KELVIN SIGN}") | text.contains("İ")
+    return F.when(lowers_into_ascii, translated).otherwise(lowered)
 
 
 def sha256(text: Column) -> Column:

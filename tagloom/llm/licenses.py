@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ from tagloom.llm.common import settle, whole_texts
 from tagloom.llm.expressions import lower_ascii
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LINES = r"\n"
+_SEPARATORS = [code for code in range(128) if chr(code) not in ascii_lowercase + digits]
+# Java looks listed characters up in a table, whereas it tries ranges one after the other.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
+# At a single plain character, Spark splits without compiling a pattern.
+LINES = "\n"
 PARAGRAPHS = r"\n\s*\n"
 MAX_TEMPLATE_WORDS = 100_000
 LONG_TEMPLATE_WORDS = 10
@@ -69,8 +73,10 @@ def _reduce_texts(
     def window(start: Column) -> Column:
         return known(F.slice("words", start, 2 * stride))
 
+    wanted = sorted({*vocabulary, *(word for _, phrase in phrases for word in _words(phrase))})
+    only_ascii_counts = block_end in (LINES, PARAGRAPHS) and all(map(str.isascii, wanted))
     blocks = F.transform(
-        F.split(lower_ascii(F.col("text")), block_end),
+        F.split(lower_ascii(F.col("text"), keep_others=not only_ascii_counts), block_end),
         lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
     )
     found = (

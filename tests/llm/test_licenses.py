@@ -7,9 +7,11 @@ from fractions import Fraction
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tagloom.llm.expressions import lower_ascii
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
-from tagloom.llm.licenses import PARAGRAPHS, scan_licenses
+from tagloom.llm.licenses import PARAGRAPHS, WORD, scan_licenses
 from tagloom.llm.queries_sql import LICENSE_LABELS
 from tests.llm.corpus import WORDS, documents, odd_rows, prose
 from tests.llm.plans import recorded_plans
@@ -142,3 +144,31 @@ def test_an_empty_table_and_a_template_without_words(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="no words"):
         scan_licenses(documents(spark, []), [("dashes", "---")])
+
+
+def test_the_word_pattern_lists_every_separator_without_ranges():
+    every_character = "".join(map(chr, range(0x3000))).encode().lower().decode()
+    found = re.findall(WORD, "a".join(every_character))
+    assert [word.encode() for word in found] == words_of("a".join(every_character))
+    assert "-" not in WORD
+
+
+def test_no_other_letter_is_lowered_into_ascii(spark):
+    rows = [(code, f"I{chr(code)}") for code in range(128, 0x20000) if chr(code).isprintable()]
+    lowered = lower_ascii(F.col("text"), keep_others=False)
+    assert documents(spark, rows).where(~lowered.rlike(r"\Ai\P{ASCII}+\z")).collect() == []
+
+
+@pytest.mark.parametrize("notice", ["Kept in the kit", "Œuvre libre à Élodie"])
+def test_only_the_case_of_ascii_letters_is_ignored(spark, notice):
+    # The notices are made up for the test.
+    look_alikes = [notice.replace("K", "\N{KELVIN SIGN}"), notice.replace("i", "İ")]
+    texts = [notice, notice.upper(), notice.lower(), *look_alikes]
+    rows = list(enumerate(text + end for text in texts for end in ("", " É", " \N{KELVIN SIGN}")))
+    found = scan_licenses(documents(spark, rows), [("own", notice)])
+    assert bag(found) == Counter(scan_by_hand(*row, [("own", notice)]) for row in rows)
+
+
+def test_blocks_can_end_at_a_capital_beyond_ascii(spark):
+    found = scan_licenses(documents(spark, [(1, "oneÉtwoéstill")]), block_end="É")
+    assert found.first().n_words == 2
