license_scan: drop words and texts that cannot match before working on them

Symptom: Every text was cut into windows, and lines and windows of nothing but common words were ranked and sorted for the join.
Evidence: Each word was looked up three times and carried whole through the text stage, which stored 47 MB. The join stage took over a fifth of the CPU to yield 16,778 rows from 256,410 texts.
Fix: Filter earlier. Words in no template or phrase become null at once, only texts with a word of some template's prefix get windows, and blocks without a prefix word stop before the join. The prefix filter loses no match under any word order, and the join is unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 717 -> 233 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.64 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5540 -> 810 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.35 GB, longest task 117 -> 21 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 312 -> 184 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,8 @@ whole in some window however it is wrapped. The few words of a short template ca
 by chance, as a German "mit" does near an Apache notice, so there they must also stand in order.
 
 The texts are read once and never shuffled. Later steps see only the template words of each block.
+The prefix filter is exact under any order of the words. So before their frequencies are known, it
+is applied to whole texts with the longest words first, and only texts that pass it get windows.
 """
 
 import math
@@ -49,23 +51,52 @@ def _words(text: str) -> list[str]:
     return words
 
 
-def _phrase_places(words: Column, phrase: Sequence[str]) -> Column:
-    """The places, from 0, at which the words of a phrase stand in a row."""
+def _n_needed(n_words: int, threshold: float) -> int:
+    return math.ceil(Fraction(str(threshold)) * n_words)
+
+
+def _key_words(templates: LabelledTexts, order: Sequence[str], threshold: float) -> list[str]:
+    """The words of the templates' prefixes under an order. Every match has at least one of them."""
+    rank_of, keys = {word: rank for rank, word in enumerate(order)}, set()
+    for _, text in templates:
+        words = sorted(set(_words(text)), key=rank_of.get)
+        keys.update(words[: len(words) - _n_needed(len(words), threshold) + 1])
+    return sorted(keys)
+
+
+def _has_any(words: Column, wanted: list[str]) -> Column:
+    return F.exists(words, lambda word: word.isin(wanted))
+
+
+def _phrase_places(words: Column, present: Column, phrase: Sequence[str]) -> Column:
+    """The places, from 0, at which a phrase's words stand in a row, if all are ``present``."""
 
     def starts_at(place: Column) -> Column:
         return reduce(and_, (F.get(words, place + i) == word for i, word in enumerate(phrase)))
 
     places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts_at)
-    return F.when(F.array_contains(words, phrase[0]), places).otherwise(F.array())
+    has_all = reduce(and_, (F.array_contains(present, word) for word in phrase))
+    return F.when(has_all, places).otherwise(F.array())
 
 
 def _reduce_texts(
-    texts: DataFrame, phrases: LabelledTexts, vocabulary: list[str], block_end: str, stride: int
+    texts: DataFrame,
+    phrases: LabelledTexts,
+    vocabulary: list[str],
+    key_words: list[str],
+    block_end: str,
+    stride: int,
 ) -> DataFrame:
     """Per document: where its phrases stand, and the template words of each block and window.
 
-    A block has each word once. A window has them as they stand in the text.
+    A block has each word once. A window has them as they stand in the text. The windows of a text
+    that has none of the ``key_words`` are null.
     """
+    wanted = sorted({*vocabulary, *(word for _, phrase in phrases for word in _words(phrase))})
+
+    def wanted_or_null(block: Column) -> Column:
+        words = F.regexp_extract_all(block, F.lit(WORD), 0)
+        return F.transform(words, lambda word: F.when(word.isin(wanted), word))
 
     def known(words: Column) -> Column:
         return F.filter(words, lambda word: word.isin(vocabulary))
@@ -73,30 +104,30 @@ def _reduce_texts(
     def window(start: Column) -> Column:
         return known(F.slice("words", start, 2 * stride))
 
-    wanted = sorted({*vocabulary, *(word for _, phrase in phrases for word in _words(phrase))})
     only_ascii_counts = block_end in (LINES, PARAGRAPHS) and all(map(str.isascii, wanted))
-    blocks = F.transform(
-        F.split(lower_ascii(F.col("text"), keep_others=not only_ascii_counts), block_end),
-        lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
-    )
+    lowered = lower_ascii(F.col("text"), keep_others=not only_ascii_counts)
+    blocks = F.transform(F.split(lowered, block_end), wanted_or_null)
+    sets = F.transform("blocks", lambda block: F.array_compact(F.array_distinct(block)))
+    present = F.flatten("sets")
     found = (
         F.struct(
             F.lit(label).alias("label"),
-            _phrase_places(F.col("words"), _words(phrase)).alias("places"),
+            _phrase_places(F.col("words"), present, _words(phrase)).alias("places"),
         )
         for label, phrase in phrases
     )
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
+    windows = F.when(_has_any(present, key_words), F.transform(starts, window))
     return (
         texts.select("doc_id", blocks.alias("blocks"))
-        .withColumn("words", F.flatten("blocks"))
+        .select("doc_id", F.flatten("blocks").alias("words"), sets.alias("sets"))
         .select(
             F.monotonically_increasing_id().alias("row_no"),
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.array(*found).cast("array<struct<label:string,places:array<long>>>").alias("phrases"),
-            F.transform("blocks", lambda block: F.array_distinct(known(block))).alias("blocks"),
-            F.transform(starts, window).alias("windows"),
+            F.transform("sets", known).alias("blocks"),
+            windows.alias("windows"),
         )
     )
 
@@ -114,7 +145,7 @@ def _template_prefixes(
     rank_of, rows = {word: rank for rank, word in enumerate(order)}, []
     for label, text in templates:
         ranks = [rank_of[word] for word in dict.fromkeys(_words(text))]
-        needed = math.ceil(Fraction(str(threshold)) * len(ranks))
+        needed = _n_needed(len(ranks), threshold)
         rows.append({"label": label, "template": sorted(ranks), "wording": ranks, "needed": needed})
     sets = array_of(rows, "struct<label:string,template:array<int>,wording:array<int>,needed:int>")
     prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
@@ -199,14 +230,16 @@ def scan_licenses(
     vocabulary = sorted(set(template_words))
     texts = whole_texts(docs, id_col, text_col)
     stride = max(len(_words(text)) for _, text in templates)
-    reduced = settle(_reduce_texts(texts, phrases, vocabulary, block_end, stride))
+    longest = _key_words(templates, sorted(vocabulary, key=len, reverse=True), threshold)
+    reduced = settle(_reduce_texts(texts, phrases, vocabulary, longest, block_end, stride))
     blocks, windows = (
         reduced.select("row_no", F.explode(name).alias("words"), F.lit(flag).alias("is_window"))
         for name, flag in (("blocks", False), ("windows", True))
     )
     order = _frequency_order(blocks, vocabulary)
     prefixes = _template_prefixes(docs.sparkSession, templates, order, threshold)
-    matches = _matches(blocks.union(windows), prefixes, order)
+    can_match = _has_any(F.col("words"), _key_words(templates, order, threshold))
+    matches = _matches(blocks.union(windows).where(can_match), prefixes, order)
 
     places = F.flatten("phrases.places")
     base_labels = F.filter("phrases", lambda phrase: F.size(phrase["places"]) > 0)["label"]

@@ -4,11 +4,13 @@ import re
 import textwrap
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.llm import licenses
 from tagloom.llm.expressions import lower_ascii
 from tagloom.llm.license_texts import PHRASES, TEMPLATES
 from tagloom.llm.licenses import PARAGRAPHS, WORD, scan_licenses
@@ -172,3 +174,29 @@ def test_only_the_case_of_ascii_letters_is_ignored(spark, notice):
 def test_blocks_can_end_at_a_capital_beyond_ascii(spark):
     found = scan_licenses(documents(spark, [(1, "oneÉtwoéstill")]), block_end="É")
     assert found.first().n_words == 2
+
+
+def test_texts_of_common_template_words_get_no_windows_and_never_reach_the_join(spark):
+    # The texts are made up for the test.
+    common = "\n".join(prose(50, n, "the of and to in is a this rain".split()) for n in range(3))
+    rows = [(0, f"{common}\nReleased under the\nMIT License"), (1, None), (2, "")]
+    rows += [(3, common), (3, common), (None, common)]
+    with (
+        patch.object(licenses, "settle", wraps=licenses.settle) as stored,
+        patch.object(licenses, "_matches", wraps=licenses._matches) as joined,
+    ):
+        found = bag(scan_licenses(documents(spark, rows)))
+    assert found == Counter(scan_by_hand(*row) for row in rows)
+    assert [row.doc_id for row in stored.call_args.args[0].collect() if row.windows] == [0]
+    assert all({"released", "mit"} & set(row.words) for row in joined.call_args.args[0].collect())
+
+
+def test_a_notice_is_found_without_its_longest_words(spark):
+    rows = []
+    for words in (words_of(text) for _, text in TEMPLATES):
+        longest = sorted(set(words), key=lambda word: (-len(word), word))
+        cuts = ([word for word in words if word not in longest[:n]] for n in range(4))
+        rows += [(len(rows), b"\n".join(cut).decode()) for cut in cuts]
+    found = bag(scan_licenses(documents(spark, rows)))
+    assert found == Counter(scan_by_hand(*row) for row in rows)
+    assert any(0.9 <= row[-1] < 1 for row in found)
