@@ -55,7 +55,7 @@ def _as_id(text: Column) -> Column:
 
 def _field_value(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return null_if_missing(F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +69,9 @@ def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(key.isNotNull() & _as_id(key).isNull(), "bad_id")
         .otherwise("ok")
     )
-    parsed = records.withColumn("_values", F.transform(fields, _field_value))
+    # Inside one lambda, Spark would unquote a field again for each use of its value.
+    unquoted = F.transform(fields, _field_value)
+    parsed = records.withColumn("_values", F.transform(unquoted, null_if_missing))
     return parsed.withColumn("status", status)
 
 
@@ -90,6 +92,13 @@ def parse_records(records: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS)
     return _with_values(filled, columns).select(*records.columns, "status", *_typed(columns))
 
 
+def _leaves_field_open(line: Column) -> Column:
+    """The pattern is tried only if the last quote may open a field or is the second of a pair."""
+    around_last = F.substring_index(line, '"', -2)
+    may_be_open = around_last.startswith('"') | around_last.contains(',"')
+    return may_be_open & line.rlike(_LEAVES_FIELD_OPEN)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     line = F.col("value")
     return spark.read.text(path, lineSep="\n").select(
@@ -97,8 +106,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
         line,
-        (line.contains('"') & line.rlike(_LEAVES_FIELD_OPEN)).alias("opens"),
-        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_LEAVES_FIELD_OPEN)).alias("stays"),
+        (line.contains('"') & _leaves_field_open(line)).alias("opens"),
+        (~line.contains('"') | _leaves_field_open(F.concat(F.lit('"'), line))).alias("stays"),
     )
 
 
